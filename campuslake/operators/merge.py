@@ -276,6 +276,6 @@ def upsert_by_opeid_delivery(snapshot: DataFrame, rows: DataFrame, load_date: Co
             v = F.when(in_s, F.col("o_created_at")).otherwise(load_date)
         else:
             v = F.when(in_d, load_date).otherwise(F.col("o_updated_at"))
-        out.append(v.cast(t).alias(c))
+        out.append(v.try_cast(t).alias(c))
     rejected_rows = r.where(rejected).select(*S.LINEAGE, "unitid", "opeid")
     return j.select(*out), rejected_rows

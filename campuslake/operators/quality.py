@@ -76,10 +76,11 @@ def check_domains(scorecard_kept: DataFrame) -> DataFrame:
     checks = [(c, C.domain_invalid(F.col(c), lo, hi)) for c, (lo, hi) in S.DOMAINS.items()]
     checks.append(("main", C.flag_invalid(F.col("t_main"), F.col("d_main"))))
     entries = [
-        F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").alias("raw_value")))
+        F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(f"t_{c}").alias("raw_value")))
         for c, cond in checks
     ]
-    raw = [F.col(c).alias(f"raw_{c}") for c in ("control", "region", "preddeg", "highdeg", "main")]
+    # A cell that breaks its rule is present and no null token, so its token-cleaned text is its raw text.
+    raw = [f"t_{c}" for c in ("control", "region", "preddeg", "highdeg")]
     df = scorecard_kept.select(*S.LINEAGE, *S.DOMAINS, "t_main", "d_main", *raw)
     return (
         df.select(*S.LINEAGE, F.explode(F.array_compact(F.array(*entries))).alias("_bad"))

@@ -46,3 +46,29 @@ def dense_positions(df: DataFrame, order: list[str], name: str, start: int = 0,
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     out = ranged.withColumn(name, (offset + local + F.lit(1)).cast("bigint")).drop("_pid", "_mid")
     return out, ranged, total - start
+
+
+def global_rank(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = SQL ``rank()`` over the whole frame in ``order`` (ties share the lowest rank).
+
+    Range partitioning keeps equal ordering keys in one partition, so a rank
+    within a partition plus the number of rows in earlier partitions is the
+    global rank. Only one count per partition reaches the driver.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(max(1, n), *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, cnt in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += cnt
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    from pyspark.sql.window import Window
+
+    local = F.rank().over(Window.partitionBy("_pid").orderBy(*order))
+    return ranged.withColumn(name, (offset + local).cast("int")).drop("_pid")

@@ -36,7 +36,6 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from campuslake import schemas as S
@@ -50,12 +49,12 @@ from campuslake.sources import tables
 
 FEED_RANK = {"scorecard": 0, "ipeds": 1}
 
-PROGRESS_SCHEMA = T.StructType.fromDDL(
-    "delivery INT, feed STRING, arrived_at TIMESTAMP, source_file STRING, data_year INT, status STRING, "
-    "lines BIGINT, rows_kept BIGINT, rows_inserted BIGINT, rows_updated BIGINT, rows_rejected BIGINT, "
-    "rows_superseded BIGINT, facts_written BIGINT, orphans BIGINT, next_id BIGINT, "
-    "snapshot_version INT, referenced_version INT"
-)
+PROGRESS_SCHEMA = S.struct_of({
+    "delivery": "int", "feed": "string", "arrived_at": "timestamp", "source_file": "string", "data_year": "int",
+    "status": "string", "lines": "bigint", "rows_kept": "bigint", "rows_inserted": "bigint",
+    "rows_updated": "bigint", "rows_rejected": "bigint", "rows_superseded": "bigint", "facts_written": "bigint",
+    "orphans": "bigint", "next_id": "bigint", "snapshot_version": "int", "referenced_version": "int",
+})
 QUARANTINE_COLUMNS = ["feed", *S.LINEAGE, "target_table", "rule"]
 
 

@@ -154,9 +154,23 @@ REGION_LABELS = {
 }
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+}
+
+
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a type name used in this module (``decimal(p,s)`` included)."""
+    if name.startswith("decimal("):
+        p, s = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(p), int(s))
+    return _SIMPLE_TYPES[name]
+
+
 def struct_of(types: dict[str, str]) -> T.StructType:
-    """A StructType from a name -> DDL type mapping."""
-    return T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in types.items()))
+    """A nullable StructType from a name -> type name mapping."""
+    return T.StructType([T.StructField(c, spark_type(t), True) for c, t in types.items()])
 
 
 INSTITUTION_SCHEMA = struct_of(INSTITUTION_TYPES)
