@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 
 from campuslake import schemas as S
 
-# A plain decimal number, optionally signed, with an optional exponent.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# Infinity or NaN spelled as a number.
-_NON_FINITE_TEXT = r"^\s*[+-]?(?i)(inf|infinity|nan)\s*$"
-
 _SCORECARD_YEAR = r"MERGED_?(\d{4})_\d{2}_"
 _CALENDAR_YEAR = r"(\d{4})"
 
@@ -73,9 +68,14 @@ def clean_text(raw: str | Column, suppressed: bool = True) -> Column:
 
 
 def parsed_double(text: str | Column) -> Column:
-    """The number a token-cleaned text spells, before the numeric null rules."""
-    c = _col(text)
-    return F.when(c.rlike(_DECIMAL_TEXT) | c.rlike(_NON_FINITE_TEXT), c.try_cast("double"))
+    """The number a token-cleaned text spells (Spark's string-to-double rules), before the numeric null rules."""
+    return _col(text).try_cast("double")
+
+
+def _usable(d: Column) -> Column:
+    # Finite, inside signed 64-bit range and not the -999 sentinel. NaN compares above every number in
+    # Spark, so the upper bound also rules it out.
+    return (d >= F.lit(S.INT64_MIN_F)) & (d < F.lit(S.INT64_LIMIT_F)) & (d != F.lit(S.NUMERIC_SENTINEL))
 
 
 def numeric_null_cause(text: str | Column, parsed: Column | None = None) -> Column:
@@ -86,37 +86,38 @@ def numeric_null_cause(text: str | Column, parsed: Column | None = None) -> Colu
     c = _col(text)
     d = parsed_double(c) if parsed is None else parsed
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
+        F.when(c.isNull() | _usable(d), F.lit(None).cast("string"))
         .when(d.isNull(), F.lit("unparseable"))
         .when(d == F.lit(S.NUMERIC_SENTINEL), F.lit("sentinel"))
         .when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit("non_finite"))
-        .when((d < F.lit(S.INT64_MIN_F)) | (d >= F.lit(S.INT64_LIMIT_F)), F.lit("out_of_range"))
+        .otherwise(F.lit("out_of_range"))
     )
 
 
 def clean_double(text: str | Column, parsed: Column | None = None) -> Column:
     """A finite number in signed 64-bit range other than -999, else null."""
-    c = _col(text)
-    d = parsed_double(c) if parsed is None else parsed
-    return F.when(numeric_null_cause(c, d).isNull(), d)
+    d = parsed_double(text) if parsed is None else parsed
+    return F.when(_usable(d), d)
 
 
 def clean_long(text: str | Column, parsed: Column | None = None) -> Column:
     """Whole-number value as BIGINT: exact for integer text (leading zeros dropped), else truncated."""
     c = _col(text)
-    d = clean_double(c, parsed)
-    return F.when(d.isNotNull(), F.coalesce(F.trim(c).try_cast("bigint"), d.try_cast("bigint")))
+    d = parsed_double(c) if parsed is None else parsed
+    return F.when(_usable(d), F.coalesce(F.trim(c).try_cast("bigint"), d.try_cast("bigint")))
 
 
 def clean_decimal(text: str | Column, dtype: str = "decimal(20,10)", parsed: Column | None = None) -> Column:
     """The decimal value of the text, when it passes the numeric rules."""
     c = _col(text)
-    return F.when(clean_double(c, parsed).isNotNull(), F.trim(c).try_cast(dtype))
+    d = parsed_double(c) if parsed is None else parsed
+    return F.when(_usable(d), F.trim(c).try_cast(dtype))
 
 
 def zero_filled_long(text: str | Column, parsed: Column | None = None) -> Column:
     """Missing becomes 0, then the value is truncated toward zero."""
-    return F.coalesce(clean_double(text, parsed), F.lit(0.0)).try_cast("bigint")
+    d = parsed_double(text) if parsed is None else parsed
+    return F.when(_usable(d), d).otherwise(F.lit(0.0)).try_cast("bigint")
 
 
 def to_int32(value: Column) -> Column:
@@ -130,7 +131,7 @@ def outside_int32(value: Column) -> Column:
 
 def flag_value(text: str | Column, parsed: Column | None = None) -> Column:
     """1 -> true, 0 -> false, anything else null."""
-    d = clean_double(text, parsed)
+    d = parsed_double(text) if parsed is None else parsed
     return F.when(d == 1.0, F.lit(True)).when(d == 0.0, F.lit(False))
 
 

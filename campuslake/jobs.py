@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake import schemas as S
-from campuslake.operators import dedupe, merge, quality
+from campuslake.operators import dedupe, quality
 from campuslake.plans import analytics as A
 from campuslake.plans import clean as CL
 from campuslake.plans import profiling as P
@@ -34,11 +34,13 @@ def _facts(wh: WH.Warehouse, lineage: bool = False) -> dict[str, DataFrame]:
 # -- cleaning and parsing ----------------------------------------------------
 
 def clean_scorecard_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.clean_scorecard_rows(T.scorecard_extract(spark, folder))
+    """Cleaned Scorecard rows, as stored by the warehouse's staging pass."""
+    return _wh(spark, folder).clean_scorecard()
 
 
 def clean_ipeds_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.clean_ipeds_rows(T.ipeds_lines(spark, folder))
+    """Cleaned IPEDS rows, as stored by the warehouse's staging pass."""
+    return _wh(spark, folder).clean_ipeds()
 
 
 def parse_ipeds_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,8 @@ def file_year_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_composite_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return CL.sat_composite_scores(T.scorecard_extract(spark, folder))
+    return _wh(spark, folder).staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull()) \
+        .select(*S.LINEAGE, "opeid", "year", "satcmmid", "parts_present")
 
 
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +99,12 @@ def late_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
 # -- validation --------------------------------------------------------------
 
 def _kept(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    sc = CL.scorecard_kept(CL.scorecard_staged(T.scorecard_extract(spark, folder)))
-    ip = CL.ipeds_kept(CL.ipeds_staged(T.ipeds_lines(spark, folder)))
-    return sc, ip
+    """Staged rows that cleaning keeps, with their precomputed checks."""
+    wh = _wh(spark, folder)
+    sc = wh.staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull())
+    ip = wh.staged_ipeds().where(F.col("year").isNotNull() & F.col("unitid").isNotNull()
+                                 & F.col("opeid").isNotNull())
+    return sc.withColumn("feed", F.lit("scorecard")), ip.withColumn("feed", F.lit("ipeds"))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,17 +113,21 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     sc, ip = _kept(spark, folder)
-    return quality.check_required(sc, ip)
+    keep = ["feed", *S.LINEAGE]
+    return sc.select(*keep, F.explode("required_bad").alias("column_name")).unionByName(
+        ip.select(*keep, F.explode("required_bad").alias("column_name")))
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
     sc, _ = _kept(spark, folder)
-    return quality.check_domains(sc)
+    return quality.explode_entries(sc, list(S.LINEAGE), "domain_bad", ["column_name", "raw_value"])
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     sc, ip = _kept(spark, folder)
-    return quality.check_type_bounds(sc, ip)
+    keep = ["feed", *S.LINEAGE]
+    return quality.explode_entries(sc, keep, "bounds_bad", ["column_name", "detail"]).unionByName(
+        quality.explode_entries(ip, keep, "bounds_bad", ["column_name", "detail"]))
 
 
 def check_orphan_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,35 @@ def check_required(scorecard_kept: DataFrame, ipeds_kept: DataFrame) -> DataFram
     return exploded
 
 
+def domain_entries() -> Column:
+    """Per staged Scorecard row: (column_name, raw_value) of each coded cell outside its allowed values."""
+    checks = [(c, C.domain_invalid(F.col(c), lo, hi)) for c, (lo, hi) in S.DOMAINS.items()]
+    checks.append(("main", C.flag_invalid(F.col("t_main"), F.col("d_main"))))
+    # A cell that breaks its rule is present and no null token, so its token-cleaned text is its raw text.
+    return F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(f"t_{c}").alias("raw_value")))
+        for c, cond in checks
+    ]))
+
+
+def scorecard_bounds_entries() -> Column:
+    """Per staged Scorecard row: (column_name, detail) of each value the warehouse types cannot hold."""
+    return _bounds_entries(list(S.TEXT_LIMITS), S.SCORECARD_INT_COLUMNS)
+
+
+def ipeds_bounds_entries() -> Column:
+    return _bounds_entries(["instnm"], S.IPEDS_INT_COLUMNS)
+
+
+def required_entries() -> Column:
+    return rule_array([("unitid", F.col("unitid").isNull()), ("instnm", F.col("instnm").isNull())])
+
+
+def explode_entries(df: DataFrame, keep: list[str], column: str, fields: list[str]) -> DataFrame:
+    """One row per entry of an array-of-struct column."""
+    return df.select(*keep, F.explode(column).alias("_e")).select(*keep, *[F.col(f"_e.{f}").alias(f) for f in fields])
+
+
 def check_domains(scorecard_kept: DataFrame) -> DataFrame:
     """Scorecard rows whose coded columns fall outside their allowed values; raw text of the cell."""
     checks = [(c, C.domain_invalid(F.col(c), lo, hi)) for c, (lo, hi) in S.DOMAINS.items()]

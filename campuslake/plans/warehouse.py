@@ -142,6 +142,25 @@ class Warehouse:
     def history(self) -> DataFrame:
         return self.spark.read.parquet(self.p("history"))
 
+    # -- cleaned rows, stored once by the staging pass -----------------------
+    def staged_scorecard(self) -> DataFrame:
+        """Every distinct Scorecard line, cleaned, with its delivery and precomputed checks."""
+        return self.spark.read.parquet(self.p("staging", "scorecard"))
+
+    def staged_ipeds(self) -> DataFrame:
+        """Every IPEDS data line, parsed and cleaned, with its delivery and precomputed checks."""
+        return self.spark.read.parquet(self.p("staging", "ipeds"))
+
+    def clean_scorecard(self) -> DataFrame:
+        """Rows of the Scorecard cleaning: deliveries with a data year, rows with a federal aid id."""
+        return self.staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull()) \
+            .select(*CL.SCORECARD_OUT)
+
+    def clean_ipeds(self) -> DataFrame:
+        """Rows of the IPEDS cleaning: files with a data year, rows with both ids."""
+        keep = F.col("year").isNotNull() & F.col("unitid").isNotNull() & F.col("opeid").isNotNull()
+        return self.staged_ipeds().where(keep).select(*CL.IPEDS_OUT)
+
 
 # ---------------------------------------------------------------------------
 # Staging
@@ -190,14 +209,24 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     listed = deliveries.orderBy("delivery").collect()
 
     sc = CL.scorecard_staged(extract)
-    sc_final = CL.finish_scorecard(sc.withColumn("row_rules", Q.scorecard_row_rules(sc)), carry=("row_rules",))
+    checks = sc.select(
+        "*",
+        Q.scorecard_row_rules(sc).alias("row_rules"),
+        Q.domain_entries().alias("domain_bad"),
+        Q.scorecard_bounds_entries().alias("bounds_bad"),
+        Q.required_entries().alias("required_bad"),
+        CL.sat_parts_present().alias("parts_present"),
+    )
+    sc_final = CL.finish_scorecard(
+        checks, carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present"))
     keys = F.broadcast(_delivery_keys(deliveries, "scorecard")) if len(listed) < 100_000 else \
         _delivery_keys(deliveries, "scorecard")
     sc_final.join(keys, ["source_file", "arrived_at"]).write.mode("overwrite") \
         .partitionBy("delivery").parquet(wh.p("staging", "scorecard"))
 
     ip = CL.ipeds_staged(lines)
-    ip_final = ip.select(*CL.IPEDS_OUT, Q.ipeds_row_rules(ip).alias("row_rules"))
+    ip_final = ip.select(*CL.IPEDS_OUT, Q.ipeds_row_rules(ip).alias("row_rules"),
+                         Q.ipeds_bounds_entries().alias("bounds_bad"), Q.required_entries().alias("required_bad"))
     ikeys = F.broadcast(_delivery_keys(deliveries, "ipeds")) if len(listed) < 100_000 else \
         _delivery_keys(deliveries, "ipeds")
     ip_final.join(ikeys, ["arrived_at"]).write.mode("overwrite") \
