@@ -405,11 +405,6 @@ def incremental_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_load_restart(spark, folder)
 
 
-def yearly_trend_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    from campuslake.streaming import incremental
-    return incremental.yearly_trend_streaming(spark, folder)
-
-
 def export_to_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     from campuslake.sources import jdbc
     return jdbc.export_warehouse(_wh(spark, folder))

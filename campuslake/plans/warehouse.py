@@ -187,7 +187,9 @@ def delivery_list(extract: DataFrame, lines: DataFrame) -> DataFrame:
         "_rank", F.when(F.col("feed") == "scorecard", 0).otherwise(1))
     # The delivery list holds one row per landed delivery: small by construction.
     w = Window.orderBy("arrived_at", "_rank", "source_file")
-    return both.withColumn("delivery", F.row_number().over(w).cast("int")).drop("_rank")
+    return both.withColumn("delivery", F.row_number().over(w).cast("int")).select(
+        "feed", "arrived_at", "source_file", F.col("data_year").cast("int"), F.col("lines").cast("bigint"),
+        "delivery")
 
 
 def _delivery_keys(deliveries: DataFrame, feed: str) -> DataFrame:
@@ -197,18 +199,33 @@ def _delivery_keys(deliveries: DataFrame, feed: str) -> DataFrame:
     return d.select("delivery", "arrived_at")
 
 
+def _same_delivery(a, b) -> bool:
+    return (a["feed"], a["arrived_at"], a["source_file"]) == (b["feed"], b["arrived_at"], b["source_file"])
+
+
 def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
-    """Clean both feeds in one pass each and write them partitioned by delivery.
+    """Clean the deliveries not staged yet and store them partitioned by delivery.
 
     Returns the ordered delivery list as driver-side rows (one per delivery).
+    Deliveries land in arrival order, so new ones extend the list; only
+    their rows are read past the arrival filter and cleaned.
     """
     spark = wh.spark
-    deliveries = delivery_list(extract, lines)
-    deliveries.write.mode("overwrite").parquet(wh.p("deliveries"))
-    deliveries = wh.deliveries()
-    listed = deliveries.orderBy("delivery").collect()
-
-    sc = CL.scorecard_staged(extract)
+    listed = delivery_list(extract, lines).orderBy("delivery").collect()
+    before = wh.deliveries().orderBy("delivery").collect() if _exists(spark, wh.p("deliveries")) else []
+    if len(before) > len(listed) or not all(_same_delivery(a, b) for a, b in zip(before, listed)):
+        raise ValueError("landed deliveries do not extend the staged ones in arrival order")
+    new = listed[len(before):]
+    if not new:
+        return listed
+    first_new = min(d["arrived_at"] for d in new)
+    # One row per new delivery, so broadcasting the keys is bounded by the number of deliveries.
+    keys = spark.createDataFrame([r.asDict() for r in new], schema=_delivery_schema())
+
+    sc_new = extract.where(F.col("arrived_at") >= F.lit(first_new)).join(
+        F.broadcast(_delivery_keys(keys, "scorecard").drop("delivery")), ["source_file", "arrived_at"], "left_semi")
+    sc = CL.scorecard_staged(sc_new).join(
+        F.broadcast(_delivery_keys(keys, "scorecard")), ["source_file", "arrived_at"])
     checks = sc.select(
         "*",
         Q.scorecard_row_rules(sc).alias("row_rules"),
@@ -218,22 +235,27 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
         CL.sat_parts_present().alias("parts_present"),
     )
     sc_final = CL.finish_scorecard(
-        checks, carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present"))
-    keys = F.broadcast(_delivery_keys(deliveries, "scorecard")) if len(listed) < 100_000 else \
-        _delivery_keys(deliveries, "scorecard")
-    sc_final.join(keys, ["source_file", "arrived_at"]).write.mode("overwrite") \
-        .partitionBy("delivery").parquet(wh.p("staging", "scorecard"))
+        checks, carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "delivery"))
+    _write(sc_final, wh.p("staging", "scorecard"), ["delivery"])
 
-    ip = CL.ipeds_staged(lines)
+    ip_new = lines.where(F.col("arrived_at") >= F.lit(first_new)).join(
+        F.broadcast(_delivery_keys(keys, "ipeds").select("arrived_at")), ["arrived_at"], "left_semi")
+    ip = CL.ipeds_staged(ip_new).join(F.broadcast(_delivery_keys(keys, "ipeds")), ["arrived_at"])
     ip_final = ip.select(*CL.IPEDS_OUT, Q.ipeds_row_rules(ip).alias("row_rules"),
-                         Q.ipeds_bounds_entries().alias("bounds_bad"), Q.required_entries().alias("required_bad"))
-    ikeys = F.broadcast(_delivery_keys(deliveries, "ipeds")) if len(listed) < 100_000 else \
-        _delivery_keys(deliveries, "ipeds")
-    ip_final.join(ikeys, ["arrived_at"]).write.mode("overwrite") \
-        .partitionBy("delivery").parquet(wh.p("staging", "ipeds"))
+                         Q.ipeds_bounds_entries().alias("bounds_bad"), Q.required_entries().alias("required_bad"),
+                         "delivery")
+    _write(ip_final, wh.p("staging", "ipeds"), ["delivery"])
+    # Written last: a stop before this point re-stages the same deliveries, replacing their partitions.
+    spark.createDataFrame([r.asDict() for r in listed], schema=_delivery_schema()) \
+        .write.mode("overwrite").parquet(wh.p("deliveries"))
     return listed
 
 
+def _delivery_schema():
+    return S.struct_of({"feed": "string", "arrived_at": "timestamp", "source_file": "string",
+                        "data_year": "int", "lines": "bigint", "delivery": "int"})
+
+
 # ---------------------------------------------------------------------------
 # Applying one delivery
 # ---------------------------------------------------------------------------

@@ -174,3 +174,12 @@ def struct_of(types: dict[str, str]) -> T.StructType:
 
 
 INSTITUTION_SCHEMA = struct_of(INSTITUTION_TYPES)
+
+
+# Landed tables, as a stream source needs them declared up front.
+SCORECARD_EXTRACT_SCHEMA = struct_of({"source_file": "string", "arrived_at": "timestamp", "line_no": "bigint",
+                                      **{c: "string" for c in SCORECARD_COLUMNS}})
+IPEDS_LINES_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType(), True), T.StructField("arrived_at", T.TimestampType(), True),
+    T.StructField("line_no", T.LongType(), True), T.StructField("line", T.BinaryType(), True),
+])
