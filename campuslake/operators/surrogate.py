@@ -1,11 +1,18 @@
-"""Dense, ordered surrogate ids without a single-partition window.
+"""Dense, ordered surrogate ids and global ranks without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead rows are range-partitioned on the ordering key and sorted within
-each partition; ``monotonically_increasing_id`` then numbers rows in sorted
-order inside a partition, and a tiny per-partition count (one number per
-partition) turns those local numbers into global positions. This is the
-DataFrame form of ``zipWithIndex``: two passes, both fully parallel.
+Both operators here split the ordering key into bounded groups instead:
+
+* ``dense_positions`` numbers rows ordered by (file, line). Lines are
+  grouped into buckets of consecutive line numbers; one small aggregation
+  counts rows per bucket, a running sum over those counts (one row per
+  bucket) gives each bucket's offset, and a window partitioned by bucket
+  numbers rows inside it. A bucket never holds more rows than its width, so
+  no task grows with the data, and the ids depend only on the data, not on
+  how Spark split it: a recomputed partition gets the same ids.
+* ``global_rank`` ranks by a value: rows are range-partitioned on it (equal
+  values land in one partition), ranked within each partition, and shifted
+  by the number of rows in earlier partitions.
 """
 
 from __future__ import annotations
@@ -13,48 +20,36 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+BUCKET_WIDTH = 1 << 16
 
-def dense_positions(df: DataFrame, order: list[str], name: str, start: int = 0,
-                    partitions: int | None = None) -> tuple[DataFrame, DataFrame, int]:
-    """Add ``name`` = start + 1-based position of each row in ``order``; no gaps.
 
-    Returns the numbered frame, the persisted sorted frame behind it (which
-    the caller unpersists once the numbered frame has been written) and the
-    number of rows.
+def dense_positions(df: DataFrame, group: str, seq: str, name: str, start: int = 0,
+                    width: int = BUCKET_WIDTH) -> tuple[DataFrame, int]:
+    """Add ``name`` = start + 1-based position of each row ordered by (``group``, ``seq``); no gaps.
 
-    ``order`` must identify rows uniquely so that positions are reproducible.
-    The sorted frame is persisted while the offsets are computed, so both
-    passes see the same partitioning; a lost block is recomputed from the
-    same range bounds and sort, giving the same numbers.
+    (``group``, ``seq``) must identify rows (a file and a line number); ``group``
+    is a string column. Returns the numbered frame and its row count.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(max(1, n), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
-    offsets, total = [], start
-    for pid, cnt in counts:
-        offsets += [F.lit(pid), F.lit(total)]
-        total += cnt
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(start)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    out = ranged.withColumn(name, (offset + local + F.lit(1)).cast("bigint")).drop("_pid", "_mid")
-    return out, ranged, total - start
+    bucketed = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(width)))
+    counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket of line numbers: the running sum runs over a table far smaller than the data.
+    running = Window.orderBy(group, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+                            "_n").collect()
+    total = sum(r["_n"] for r in offsets)
+    table = df.sparkSession.createDataFrame(
+        [(r[group], r["_bucket"], r["_offset"]) for r in offsets],
+        f"`{group}` STRING, _bucket BIGINT, _offset BIGINT")
+    within = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(seq))
+    numbered = bucketed.join(F.broadcast(table), [group, "_bucket"]).withColumn(
+        name, (F.lit(start) + F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
+    return numbered, total
 
 
 def global_rank(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = SQL ``rank()`` over the whole frame in ``order`` (ties share the lowest rank).
-
-    Range partitioning keeps equal ordering keys in one partition, so a rank
-    within a partition plus the number of rows in earlier partitions is the
-    global rank. Only one count per partition reaches the driver.
-    """
+    """Add ``name`` = SQL ``rank()`` over the whole frame in ``order`` (ties share the lowest rank)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -68,7 +63,5 @@ def global_rank(df: DataFrame, order: list, name: str, partitions: int | None =
         offsets += [F.lit(pid), F.lit(total)]
         total += cnt
     offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
-    from pyspark.sql.window import Window
-
     local = F.rank().over(Window.partitionBy("_pid").orderBy(*order))
     return ranged.withColumn(name, (offset + local).cast("int")).drop("_pid")

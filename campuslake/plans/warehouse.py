@@ -297,39 +297,39 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
     if d["data_year"] is None:
         q = _quarantine_rows(staged, "scorecard", "all", "no_year")
         _write(q, wh.p("quarantine", f"delivery={n}"))
-        _progress_row(wh, {**base, "status": "rejected", "rows_kept": 0, "rows_inserted": 0, "rows_updated": 0,
-                           "rows_rejected": 0, "rows_superseded": 0, "facts_written": 0, "orphans": 0,
-                           "next_id": next_id, "snapshot_version": snap_v, "referenced_version": ref_v})
-        return {}
+        result = {**base, "status": "rejected", "rows_kept": 0, "rows_inserted": 0, "rows_updated": 0,
+                  "rows_rejected": 0, "rows_superseded": 0, "facts_written": 0, "orphans": 0,
+                  "next_id": next_id, "snapshot_version": snap_v, "referenced_version": ref_v}
+        _progress_row(wh, result)
+        return result
 
     snapshot = wh.snapshot(snap_v)
     rows = staged.where(F.col("opeid").isNotNull()).drop("delivery").persist(StorageLevel.MEMORY_AND_DISK)
     kept_cols = ["opeid", "line_no", *S.LINEAGE[:2], "unitid", *S.SCORECARD_DIMENSION_COLUMNS, "row_rules"]
     kept = keep_first(rows.select(*dict.fromkeys(kept_cols)), ["opeid"], ["line_no"])
     judged = M.judge_scorecard(snapshot, kept).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = judged.agg(F.count(F.lit(1)).alias("kept"),
-                       F.count_if(F.size("rules") > 0).alias("rejected")).collect()[0]
-    accepted = judged.where(F.size("rules") == 0)
+    judged_obs = Observation(f"judged_{n}")
+    accepted = judged.observe(judged_obs, F.count(F.lit(1)).alias("kept"),
+                              F.count_if(F.size("rules") > 0).alias("rejected")).where(F.size("rules") == 0)
 
     merged = M.merge_scorecard(snapshot, accepted).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"merge_{n}")
     _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
            .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
     _write(_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
-    merge_counts = obs.get
+    merge_counts, stats = obs.get, judged_obs.get
     merged.unpersist()
 
     new_snapshot = wh.snapshot(n)
     held = new_snapshot.select("opeid").where(F.col("opeid").isNotNull())
     facts = rows.join(held, "opeid", "left_semi")
     orphans = rows.join(held, "opeid", "left_anti")
-    numbered, sorted_rows, facts_written = dense_positions(
-        facts, ["source_file", "line_no"], "_fact_id", start=next_id)
-    numbered = numbered.withColumn("load", F.lit(n))
+    numbered, facts_written = dense_positions(facts, "source_file", "line_no", "_fact_id", start=next_id)
+    numbered = numbered.withColumn("load", F.lit(n)).persist(StorageLevel.MEMORY_AND_DISK)
     for table, (id_col, measures) in S.FACT_TABLES.items():
         out = numbered.select(F.col("_fact_id").alias(id_col), "opeid", "year", *measures, *S.LINEAGE, "load")
         _write(out, wh.p("facts", table), ["year", "load"])
-    sorted_rows.unpersist()
+    numbered.unpersist()
 
     refs = wh.referenced(ref_v).unionByName(facts.select("opeid")).distinct()
     _write(refs, wh.p("referenced", f"v={n}"))
@@ -375,18 +375,18 @@ def apply_ipeds(wh: Warehouse, d, prev) -> dict:
     snapshot = wh.snapshot(snap_v)
     kept = M.keep_first_ipeds(rows.select(*CL.IPEDS_OUT, "row_rules"))
     judged = M.judge_ipeds(snapshot, wh.referenced(ref_v), kept).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = judged.agg(
-        F.count(F.lit(1)).alias("kept"), F.sum("_rows").alias("rows"),
+    judged_obs = Observation(f"judged_{n}")
+    accepted = judged.observe(
+        judged_obs, F.count(F.lit(1)).alias("kept"), F.sum("_rows").alias("rows"),
         F.count_if(F.size("rules") > 0).alias("rejected"),
-    ).collect()[0]
-    accepted = judged.where(F.size("rules") == 0)
+    ).where(F.size("rules") == 0)
     load_date = C.load_date(F.lit(d["arrived_at"]).cast("timestamp"))
     merged = M.merge_ipeds(snapshot, accepted, load_date).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"merge_{n}")
     _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
            .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
     _write(_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
-    merge_counts = obs.get
+    merge_counts, stats = obs.get, judged_obs.get
     merged.unpersist()
 
     missing = with_year.where(F.col("unitid").isNull() | F.col("opeid").isNull())
@@ -420,8 +420,7 @@ def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        (apply_scorecard if d["feed"] == "scorecard" else apply_ipeds)(wh, d, prev)
-        prev = wh.progress().where(F.col("delivery") == n).collect()[0]
+        prev = (apply_scorecard if d["feed"] == "scorecard" else apply_ipeds)(wh, d, prev)
         applied += 1
     return applied
 
