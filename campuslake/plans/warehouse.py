@@ -30,6 +30,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -66,9 +67,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+ROOT_SETTING = "campuslake.warehouse.root"
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; warehouses are built under it."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """Where warehouses are built: the session's ``campuslake.warehouse.root`` if set, else the shared
+    folder the cluster names for checkpoints."""
+    root = (spark.conf.get(ROOT_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         raise ValueError("set spark.checkpoint.dir (a folder every executor can reach) or pass a folder")
     return root.rstrip("/")
@@ -236,7 +242,6 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     )
     sc_final = CL.finish_scorecard(
         checks, carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "delivery"))
-    _write(sc_final, wh.p("staging", "scorecard"), ["delivery"])
 
     ip_new = lines.where(F.col("arrived_at") >= F.lit(first_new)).join(
         F.broadcast(_delivery_keys(keys, "ipeds").select("arrived_at")), ["arrived_at"], "left_semi")
@@ -244,7 +249,8 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     ip_final = ip.select(*CL.IPEDS_OUT, Q.ipeds_row_rules(ip).alias("row_rules"),
                          Q.ipeds_bounds_entries().alias("bounds_bad"), Q.required_entries().alias("required_bad"),
                          "delivery")
-    _write(ip_final, wh.p("staging", "ipeds"), ["delivery"])
+    _write_all([(sc_final, wh.p("staging", "scorecard"), ["delivery"]),
+                (ip_final, wh.p("staging", "ipeds"), ["delivery"])])
     # Written last: a stop before this point re-stages the same deliveries, replacing their partitions.
     spark.createDataFrame([r.asDict() for r in listed], schema=_delivery_schema()) \
         .write.mode("overwrite").parquet(wh.p("deliveries"))
@@ -260,6 +266,17 @@ def _delivery_schema():
 # Applying one delivery
 # ---------------------------------------------------------------------------
 
+def _write_all(writes: list[tuple]) -> None:
+    """Run independent writes of one delivery as concurrent Spark jobs.
+
+    They read frames persisted just before, so running them side by side
+    only overlaps job scheduling and file commits; any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for f in [pool.submit(_write, *w) for w in writes]:
+            f.result()
+
+
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -316,9 +333,8 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
     obs = Observation(f"merge_{n}")
     _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
            .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
-    _write(_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
     merge_counts, stats = obs.get, judged_obs.get
-    merged.unpersist()
+    history = (_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
 
     new_snapshot = wh.snapshot(n)
     held = new_snapshot.select("opeid").where(F.col("opeid").isNotNull())
@@ -326,13 +342,12 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
     orphans = rows.join(held, "opeid", "left_anti")
     numbered, facts_written = dense_positions(facts, "source_file", "line_no", "_fact_id", start=next_id)
     numbered = numbered.withColumn("load", F.lit(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    writes = [history]
     for table, (id_col, measures) in S.FACT_TABLES.items():
         out = numbered.select(F.col("_fact_id").alias(id_col), "opeid", "year", *measures, *S.LINEAGE, "load")
-        _write(out, wh.p("facts", table), ["year", "load"])
-    numbered.unpersist()
-
-    refs = wh.referenced(ref_v).unionByName(facts.select("opeid")).distinct()
-    _write(refs, wh.p("referenced", f"v={n}"))
+        writes.append((out, wh.p("facts", table), ["year", "load"]))
+    refs = wh.referenced(ref_v).unionByName(numbered.select("opeid")).distinct()
+    writes.append((refs, wh.p("referenced", f"v={n}")))
 
     missing = staged.where(F.col("opeid").isNull())
     rejected = judged.where(F.size("rules") > 0).select(*S.LINEAGE, F.explode("rules").alias("_rule"))
@@ -347,8 +362,11 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
                                F.lit("orphan").alias("rule"))
         )
     )
-    _write(q, wh.p("quarantine", f"delivery={n}"))
+    writes.append((q, wh.p("quarantine", f"delivery={n}")))
+    _write_all(writes)
     orphan_count = oobs.get["rows"]
+    numbered.unpersist()
+    merged.unpersist()
     judged.unpersist()
     rows.unpersist()
     result = {**base, "status": "applied", "rows_kept": stats["kept"], "rows_inserted": merge_counts["ins"],
@@ -385,15 +403,15 @@ def apply_ipeds(wh: Warehouse, d, prev) -> dict:
     obs = Observation(f"merge_{n}")
     _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
            .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
-    _write(_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
     merge_counts, stats = obs.get, judged_obs.get
-    merged.unpersist()
 
     missing = with_year.where(F.col("unitid").isNull() | F.col("opeid").isNull())
     rejected = judged.where(F.size("rules") > 0).select(*S.LINEAGE, F.explode("rules").alias("_rule"))
     q = _quarantine_rows(missing, "ipeds", "institution", "missing_key").unionByName(
         _quarantine_rows(rejected, "ipeds", "institution", F.col("_rule")))
-    _write(q, wh.p("quarantine", f"delivery={n}"))
+    _write_all([(q, wh.p("quarantine", f"delivery={n}")),
+                (_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))])
+    merged.unpersist()
     judged.unpersist()
     kept_n, rows_n = stats["kept"], stats["rows"] or 0
     result = {**base, "status": "applied", "rows_kept": rows_n, "rows_inserted": merge_counts["ins"],
@@ -429,7 +447,12 @@ def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after:
 # Building once per input
 # ---------------------------------------------------------------------------
 
+_CODE_FINGERPRINT: list[str] = []
+
+
 def _code_fingerprint() -> str:
+    if _CODE_FINGERPRINT:
+        return _CODE_FINGERPRINT[0]
     h = hashlib.sha256()
     base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     for dirpath, _, files in sorted(os.walk(base)):
@@ -438,7 +461,8 @@ def _code_fingerprint() -> str:
                 with open(os.path.join(dirpath, f), "rb") as fh:
                     h.update(f.encode())
                     h.update(fh.read())
-    return h.hexdigest()
+    _CODE_FINGERPRINT.append(h.hexdigest())
+    return _CODE_FINGERPRINT[0]
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
