@@ -69,7 +69,8 @@ def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return P.load_profile(T.scorecard_extract(spark, folder), T.ipeds_lines(spark, folder))
+    wh = _wh(spark, folder)
+    return P.load_profile(wh.staged_scorecard(), wh.staged_ipeds())
 
 
 def null_cause_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,6 +217,9 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     their rows are read past the arrival filter and cleaned.
     """
     spark = wh.spark
+    absent = [c for c in S.SCORECARD_COLUMNS if c not in extract.columns]
+    if absent:
+        raise ValueError(f"Scorecard deliveries lack wanted columns: {', '.join(absent)}")
     listed = delivery_list(extract, lines).orderBy("delivery").collect()
     before = wh.deliveries().orderBy("delivery").collect() if _exists(spark, wh.p("deliveries")) else []
     if len(before) > len(listed) or not all(_same_delivery(a, b) for a, b in zip(before, listed)):
