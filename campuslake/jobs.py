@@ -74,7 +74,8 @@ def load_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_cause_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return P.null_cause_profile(T.scorecard_extract(spark, folder), T.ipeds_lines(spark, folder))
+    wh = _wh(spark, folder)
+    return P.null_cause_profile(wh.staged_scorecard(), wh.staged_ipeds())
 
 
 def duplicate_delivery_detection(spark: SparkSession, folder: str) -> DataFrame:

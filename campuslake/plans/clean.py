@@ -47,18 +47,29 @@ def staged_values(df: DataFrame, keep: list, columns: dict[str, str], text_colum
     Output: ``keep``, ``t_<c>`` (token-cleaned text), ``d_<c>`` (parsed number,
     numeric columns only), then the typed value under the column's own name.
     Integer values are BIGINT here, so range checks still see values an INT
-    column could not hold.
+    column could not hold. ``null_causes`` lists, per row, each cell that
+    cleaning turns into null with the first rule that does it (``missing``
+    for a cell absent from the raw row).
     """
     numeric = [c for c in columns if c not in text_columns]
-    step1 = df.select(*keep, *[C.clean_text(c, suppressed).alias(f"t_{c}") for c in columns])
+    step1 = df.select(
+        *keep,
+        *[C.clean_text(c, suppressed).alias(f"t_{c}") for c in columns],
+        *[F.when(F.col(c).isNull(), F.lit("missing")).otherwise(C.text_null_cause(c, suppressed)).alias(f"n_{c}")
+          for c in columns],
+    )
     step2 = step1.select(*step1.columns, *[C.parsed_double(f"t_{c}").alias(f"d_{c}") for c in numeric])
-    values = []
+    values, causes = [], []
     for c, typ in columns.items():
         if c in text_columns:
             values.append(F.col(f"t_{c}").alias(c))
+            cause = F.col(f"n_{c}")
         else:
             values.append(_typed_value(c, typ, f"t_{c}", f"d_{c}").alias(c))
-    return step2.select(*step2.columns, *values, *extra)
+            cause = F.coalesce(F.col(f"n_{c}"), C.numeric_null_cause(F.col(f"t_{c}"), F.col(f"d_{c}")))
+        causes.append(F.when(cause.isNotNull(), F.struct(F.lit(c).alias("column_name"), cause.alias("cause"))))
+    null_causes = F.array_compact(F.array(*causes)).alias("null_causes")
+    return step2.select(*step2.columns, *values, null_causes, *extra)
 
 
 def scorecard_staged(extract: DataFrame) -> DataFrame:

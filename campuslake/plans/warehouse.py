@@ -244,14 +244,15 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
         CL.sat_parts_present().alias("parts_present"),
     )
     sc_final = CL.finish_scorecard(
-        checks, carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "delivery"))
+        checks,
+        carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "null_causes", "delivery"))
 
     ip_new = lines.where(F.col("arrived_at") >= F.lit(first_new)).join(
         F.broadcast(_delivery_keys(keys, "ipeds").select("arrived_at")), ["arrived_at"], "left_semi")
     ip = CL.ipeds_staged(ip_new).join(F.broadcast(_delivery_keys(keys, "ipeds")), ["arrived_at"])
     ip_final = ip.select(*CL.IPEDS_OUT, Q.ipeds_row_rules(ip).alias("row_rules"),
                          Q.ipeds_bounds_entries().alias("bounds_bad"), Q.required_entries().alias("required_bad"),
-                         "delivery")
+                         "null_causes", "delivery")
     _write_all([(sc_final, wh.p("staging", "scorecard"), ["delivery"]),
                 (ip_final, wh.p("staging", "ipeds"), ["delivery"])])
     # Written last: a stop before this point re-stages the same deliveries, replacing their partitions.
