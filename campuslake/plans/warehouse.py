@@ -31,6 +31,7 @@ import hashlib
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -425,12 +426,39 @@ def apply_ipeds(wh: Warehouse, d, prev) -> dict:
     return result
 
 
+# The loader persists a delivery's intermediate frames and reads them in several writes. Letting
+# adaptive execution coalesce their partitions keeps those writes from running one task per
+# configured shuffle partition when a delivery is small.
+LOAD_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block and restore the caller's values after it."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None = None) -> int:
     """Apply every landed delivery without a progress row, in arrival order.
 
     ``stop_after`` applies at most that many deliveries, as a stopped job
     would. Returns how many deliveries were applied.
     """
+    with session_settings(wh.spark, LOAD_SETTINGS):
+        return _run_pending(wh, extract, lines, stop_after)
+
+
+def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None) -> int:
     listed = stage(wh, extract, lines)
     done = {r["delivery"]: r for r in wh.progress().collect()}
     prev = None
