@@ -306,8 +306,24 @@ def _history_rows(merged: DataFrame, arrived_at: dt.datetime, delivery: int) ->
         *S.INSTITUTION_COLUMNS)
 
 
-def apply_scorecard(wh: Warehouse, d, prev) -> dict:
-    """Merge one Scorecard delivery into the dimension, then append its facts."""
+class RejectedRows(ValueError):
+    """Raised in fail-fast mode when a delivery holds rows the warehouse would set aside."""
+
+
+def _fail_fast(judged: DataFrame, orphans: DataFrame | None, n: int) -> None:
+    bad = judged.where(F.size("rules") > 0).select(*S.LINEAGE, "rules").limit(5).collect()
+    if bad:
+        raise RejectedRows(f"delivery {n}: rows break rules, e.g. {[(r.line_no, r.rules) for r in bad]}")
+    if orphans is not None and orphans.limit(1).count():
+        raise RejectedRows(f"delivery {n}: fact rows reference federal aid ids the dimension does not hold")
+
+
+def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
+    """Merge one Scorecard delivery into the dimension, then append its facts.
+
+    ``on_error='quarantine'`` sets bad rows aside and loads the rest;
+    ``'raise'`` checks first and writes nothing when any row would be set aside.
+    """
     spark = wh.spark
     n = d["delivery"]
     snap_v = prev["snapshot_version"] if prev else None
@@ -317,6 +333,8 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
                 data_year=d["data_year"], lines=d["lines"])
     staged = spark.read.parquet(wh.p("staging", "scorecard")).where(F.col("delivery") == n)
     if d["data_year"] is None:
+        if on_error == "raise":
+            raise RejectedRows(f"{d['source_file']}: the file name carries no data year")
         q = _quarantine_rows(staged, "scorecard", "all", "no_year")
         _write(q, wh.p("quarantine", f"delivery={n}"))
         result = {**base, "status": "rejected", "rows_kept": 0, "rows_inserted": 0, "rows_updated": 0,
@@ -330,6 +348,12 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
     kept_cols = ["opeid", "line_no", *S.LINEAGE[:2], "unitid", *S.SCORECARD_DIMENSION_COLUMNS, "row_rules"]
     kept = keep_first(rows.select(*dict.fromkeys(kept_cols)), ["opeid"], ["line_no"])
     judged = M.judge_scorecard(snapshot, kept).persist(StorageLevel.MEMORY_AND_DISK)
+    if on_error == "raise":
+        # Orphans are judged against the snapshot this delivery would produce; ids the delivery
+        # inserts count as held.
+        inserted = judged.where((F.size("rules") == 0)).select("opeid")
+        would_hold = snapshot.select("opeid").unionByName(inserted)
+        _fail_fast(judged, rows.join(would_hold, "opeid", "left_anti"), n)
     judged_obs = Observation(f"judged_{n}")
     accepted = judged.observe(judged_obs, F.count(F.lit(1)).alias("kept"),
                               F.count_if(F.size("rules") > 0).alias("rejected")).where(F.size("rules") == 0)
@@ -382,7 +406,7 @@ def apply_scorecard(wh: Warehouse, d, prev) -> dict:
     return result
 
 
-def apply_ipeds(wh: Warehouse, d, prev) -> dict:
+def apply_ipeds(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
     """Merge one IPEDS delivery (every shard of one arrival) into the dimension."""
     spark = wh.spark
     n = d["delivery"]
@@ -398,6 +422,8 @@ def apply_ipeds(wh: Warehouse, d, prev) -> dict:
     snapshot = wh.snapshot(snap_v)
     kept = M.keep_first_ipeds(rows.select(*CL.IPEDS_OUT, "row_rules"))
     judged = M.judge_ipeds(snapshot, wh.referenced(ref_v), kept).persist(StorageLevel.MEMORY_AND_DISK)
+    if on_error == "raise":
+        _fail_fast(judged, None, n)
     judged_obs = Observation(f"judged_{n}")
     accepted = judged.observe(
         judged_obs, F.count(F.lit(1)).alias("kept"), F.sum("_rows").alias("rows"),
@@ -448,17 +474,23 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None = None) -> int:
+def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None = None,
+                on_error: str = "quarantine") -> int:
     """Apply every landed delivery without a progress row, in arrival order.
 
     ``stop_after`` applies at most that many deliveries, as a stopped job
-    would. Returns how many deliveries were applied.
+    would. ``on_error='raise'`` stops at the first delivery holding a row that
+    would be set aside, before that delivery writes anything. Returns how
+    many deliveries were applied.
     """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
     with session_settings(wh.spark, LOAD_SETTINGS):
-        return _run_pending(wh, extract, lines, stop_after)
+        return _run_pending(wh, extract, lines, stop_after, on_error)
 
 
-def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None) -> int:
+def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None,
+                 on_error: str = "quarantine") -> int:
     listed = stage(wh, extract, lines)
     done = {r["delivery"]: r for r in wh.progress().collect()}
     prev = None
@@ -470,7 +502,7 @@ def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        prev = (apply_scorecard if d["feed"] == "scorecard" else apply_ipeds)(wh, d, prev)
+        prev = (apply_scorecard if d["feed"] == "scorecard" else apply_ipeds)(wh, d, prev, on_error)
         applied += 1
     return applied
 

@@ -70,3 +70,12 @@ def test_as_of_before_first_delivery_is_empty(built):
     import datetime as dt
     assert built.institution_as_of(dt.datetime(2000, 1, 1)).count() == 0
     assert _rows(built.institution_as_of(dt.datetime(2100, 1, 1))) == _rows(built.institution())
+
+
+def test_fail_fast_mode_stops_before_writing(spark, sf0001, tmp_path):
+    wh = WH.Warehouse(spark, str(tmp_path / "strict"))
+    with pytest.raises(WH.RejectedRows):
+        WH.run_pending(wh, T.scorecard_extract(spark, sf0001), T.ipeds_lines(spark, sf0001), on_error="raise")
+    applied = wh.progress().count()
+    # The failing delivery wrote no progress row, snapshot or facts of its own.
+    assert not WH._exists(spark, wh.p("institution", f"v={applied + 1}"))
