@@ -29,7 +29,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -546,9 +545,11 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
 def built_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """The warehouse built from every delivery in ``folder``, building it on first use.
 
-    Builds are keyed by the input fingerprint; each build writes its own run
-    folder and publishes it only when complete, so concurrent or interrupted
-    builds never expose a partial warehouse.
+    Builds are keyed by the input fingerprint and run in one folder per
+    fingerprint. Loading resumes from the progress log, so a build stopped
+    part-way (a killed job, a lost driver) continues where it stopped the
+    next time any job needs it. The build is published only when every
+    delivery is applied; jobs never read an unpublished warehouse.
     """
     base = f"{(root or warehouse_root(spark))}/campuslake/{input_fingerprint(spark, folder)}"
     published = f"{base}/_published"
@@ -556,9 +557,8 @@ def built_warehouse(spark: SparkSession, folder: str, root: str | None = None) -
         run = spark.read.parquet(published).orderBy("published_at", "run").first()
         if run is not None:
             return Warehouse(spark, f"{base}/{run['run']}")
-    run_id = f"run-{uuid.uuid4().hex[:12]}"
-    wh = Warehouse(spark, f"{base}/{run_id}")
+    wh = Warehouse(spark, f"{base}/build")
     run_pending(wh, tables.scorecard_extract(spark, folder), tables.ipeds_lines(spark, folder))
-    spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc))], "run STRING, published_at TIMESTAMP") \
+    spark.createDataFrame([("build", dt.datetime.now(dt.timezone.utc))], "run STRING, published_at TIMESTAMP") \
         .write.mode("append").parquet(published)
     return wh
