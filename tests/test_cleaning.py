@@ -92,3 +92,29 @@ def test_clean_scorecard_rows_end_to_end(spark):
     assert (r.main, r.satcmmid, r.tuitionfee_in, r.adm_rate, r.actcmmid) == (True, 1250, 2, None, 21.0)
     assert float(r.cdr2) == 0.125
     assert r.ugnonds == 0 and r.avgfacsal == 0
+
+
+def test_null_cause_profile_counts_first_cause_per_cell(spark):
+    from campuslake.plans import profiling as P
+
+    t = dt.datetime(2021, 10, 11, 6, 3)
+    f = "landing/scorecard/2021-10-11/MERGED2019_20_PP.csv"
+    # Made-up lines: suppressed and sentinel measures, an infinite rate and a copy of the first line.
+    rows = [
+        {"source_file": f, "arrived_at": t, "line_no": 2, "unitid": "1", "opeid": "100", "instnm": "A",
+         "grads": "PrivacySuppressed", "avgfacsal": "-999", "adm_rate": "inf", "city": " "},
+        {"source_file": f, "arrived_at": t, "line_no": 2, "unitid": "1", "opeid": "100", "instnm": "A",
+         "grads": "PrivacySuppressed", "avgfacsal": "-999", "adm_rate": "inf", "city": " "},
+        {"source_file": f, "arrived_at": t, "line_no": 3, "unitid": "2", "opeid": "abc", "instnm": "NULL",
+         "grads": "12"},
+    ]
+    staged = CL.scorecard_staged(_extract(spark, rows))
+    empty_ipeds = CL.ipeds_staged(spark.createDataFrame([], S.IPEDS_LINES_SCHEMA))
+    got = {(r.column_name, r.cause): r.cells for r in P.null_cause_profile(staged, empty_ipeds).collect()}
+    assert got[("grads", "suppressed")] == 1
+    assert got[("avgfacsal", "sentinel")] == 1
+    assert got[("adm_rate", "non_finite")] == 1
+    assert got[("city", "blank")] == 1
+    assert got[("opeid", "unparseable")] == 1
+    assert got[("instnm", "token")] == 1
+    assert got[("zip", "missing")] == 2
