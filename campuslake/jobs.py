@@ -208,7 +208,8 @@ def load_scorecard_delivery(spark: SparkSession, folder: str, source_file: str |
     r = rows[0]
     if r["status"] != "applied":
         raise ValueError(f"{r['source_file']}: the file name carries no data year; nothing was loaded")
-    data = [("institution", r["rows_inserted"] + r["rows_updated"], r["rows_rejected"])]
+    # Institution: kept rows (first per federal aid id) that were accepted, and those rejected.
+    data = [("institution", r["rows_kept"] - r["rows_rejected"], r["rows_rejected"])]
     data += [(t, r["facts_written"], r["orphans"]) for t in S.FACT_NAMES]
     return spark.createDataFrame(data, "table_name STRING, rows_written BIGINT, rows_rejected BIGINT")
 
