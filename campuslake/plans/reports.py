@@ -40,10 +40,14 @@ def institution_overview(inst: DataFrame, tuition: DataFrame, admission: DataFra
                          watch_list: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Watched institutions with the year's tuition rows, each paired with that year's admission
     and graduation rows of the same id (none gives nulls)."""
-    dim = inst.join(watch_ids(watch_list), "opeid", "left_semi")
-    t = tuition.where(F.col("year") == year).select("opeid", "year", "tuitionfee_in", "tuitionfee_out")
-    a = admission.where(F.col("year") == year).select("opeid", "year", "adm_rate")
-    g = graduation.where(F.col("year") == year).select("opeid", "year", "ugnonds", "grads")
+    # Every side is cut to the watched ids before the joins, so no fact table is shuffled whole.
+    ids = watch_ids(watch_list)
+    dim = inst.join(ids, "opeid", "left_semi")
+    t = tuition.where(F.col("year") == year).join(ids, "opeid", "left_semi") \
+        .select("opeid", "year", "tuitionfee_in", "tuitionfee_out")
+    a = admission.where(F.col("year") == year).join(ids, "opeid", "left_semi").select("opeid", "year", "adm_rate")
+    g = graduation.where(F.col("year") == year).join(ids, "opeid", "left_semi") \
+        .select("opeid", "year", "ugnonds", "grads")
     return (
         dim.join(t, "opeid")
         .join(a, ["opeid", "year"], "left")
