@@ -51,3 +51,17 @@ def test_encoding_bom_quotes_and_header_binding(spark):
     c = clean[("shard-000", 2)]
     assert (c.year, c.opeid, float(c.latitude), c.created_at) == (2021, 100100, 42.5, dt.date(2022, 10, 4))
     assert clean[("shard-001", 2)].csa == -2
+
+
+def test_append_available_columns_fills_only_carried_columns(spark):
+    from campuslake.plans import alternate
+
+    # Made-up files: the first lacks CSA, the second carries a Carnegie code that must never be written.
+    files = {
+        "landing/ipeds/2022-10-04/shard-000/HD_2021.csv": [b"UNITID,OPEID,INSTNM,CBSA", b"1,100,Alder,123"],
+        "landing/ipeds/2022-10-04/shard-001/HD_2021.csv": [b"UNITID,OPEID,INSTNM,CSA,C21BASIC", b"2,200,Birch,7,15"],
+    }
+    rows = {r.unitid: r for r in alternate.append_available_columns(_lines(spark, files)).collect()}
+    assert (rows[1].cbsa, rows[1].csa, rows[1].c21basic) == (123, None, None)
+    assert (rows[2].cbsa, rows[2].csa, rows[2].c21basic) == (None, 7, None)
+    assert rows[1].year == 2021
