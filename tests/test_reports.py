@@ -123,3 +123,11 @@ def test_institution_year_panel_has_no_blowup(wh):
     rows = {(r.opeid, r.year): r for r in A.institution_year_panel(wh["inst"], facts).collect()}
     r = rows[(100, 2019)]
     assert (r.mean_tuitionfee_in, r.mean_repayment_rate, r.mean_avgfacsal, r.fact_rows) == (5000.0, 0.5, 4000.0, 7)
+
+
+def test_tuition_change_skips_zero_fees(wh):
+    rows = {(r.opeid, r.year): r for r in A.tuition_change_year_over_year(wh["tuition"]).collect()}
+    first, second = rows[(100, 2019)], rows[(100, 2020)]
+    assert (first.mean_tuition_in, first.prev_year, first.change_abs) == (10000.0, None, None)
+    assert (second.prev_year, second.change_abs, second.change_pct) == (2019, 2000.0, 20.0)
+    assert (400, 2019) not in rows
