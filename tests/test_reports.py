@@ -131,3 +131,9 @@ def test_tuition_change_skips_zero_fees(wh):
     assert (first.mean_tuition_in, first.prev_year, first.change_abs) == (10000.0, None, None)
     assert (second.prev_year, second.change_abs, second.change_pct) == (2019, 2000.0, 20.0)
     assert (400, 2019) not in rows
+
+
+def test_top_tuition_per_region(wh):
+    rows = [(r.year, r.region, r.rank, r.opeid) for r in A.top_tuition_per_region(wh["inst"], wh["tuition"]).collect()]
+    assert sorted(rows, key=repr) == sorted([(2019, 1, 1, 200), (2019, 1, 2, 100), (2019, 8, 1, 300),
+                                             (2019, None, 1, 400), (2020, 1, 1, 100)], key=repr)
