@@ -137,3 +137,10 @@ def test_top_tuition_per_region(wh):
     rows = [(r.year, r.region, r.rank, r.opeid) for r in A.top_tuition_per_region(wh["inst"], wh["tuition"]).collect()]
     assert sorted(rows, key=repr) == sorted([(2019, 1, 1, 200), (2019, 1, 2, 100), (2019, 8, 1, 300),
                                              (2019, None, 1, 400), (2020, 1, 1, 100)], key=repr)
+
+
+def test_admission_selectivity_bands(wh):
+    rows = {(r.year, r.control, r.band): (r.rows, r.mean_satvrmid)
+            for r in A.admission_selectivity_bands(wh["inst"], wh["admission"]).collect()}
+    assert rows == {(2019, 1, "50_to_75"): (1, 600.0), (2020, 1, "50_to_75"): (1, 610.0),
+                    (2019, 2, "open"): (1, None)}
