@@ -144,3 +144,17 @@ def test_admission_selectivity_bands(wh):
             for r in A.admission_selectivity_bands(wh["inst"], wh["admission"]).collect()}
     assert rows == {(2019, 1, "50_to_75"): (1, 600.0), (2020, 1, "50_to_75"): (1, 610.0),
                     (2019, 2, "open"): (1, None)}
+
+
+def test_default_rate_trend_counts_rows_without_rates(wh):
+    rows = [(r.year, r.control, r.rows, r.mean_cdr2, r.rows_cdr3)
+            for r in A.default_rate_trend(wh["inst"], wh["loan"]).collect()]
+    assert rows == [(2019, 1, 1, None, 0), (2019, 2, 1, None, 0), (2019, 3, 1, None, 0), (2019, None, 1, None, 0),
+                    (2020, 1, 1, None, 0), (2020, 2, 1, None, 0), (2020, 3, 1, None, 0)]
+
+
+def test_fact_key_multiplicity_shows_repeated_keys(wh):
+    facts = {t: wh[t] for t in S.FACT_NAMES}
+    rows = {(r.table_name, r.year, r.rows_per_key): r.keys for r in A.fact_key_multiplicity(facts).collect()}
+    assert rows[("tuition", 2019, 2)] == 1 and rows[("tuition", 2019, 1)] == 3
+    assert rows[("faculty", 2019, 2)] == 1
