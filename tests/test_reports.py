@@ -158,3 +158,17 @@ def test_fact_key_multiplicity_shows_repeated_keys(wh):
     rows = {(r.table_name, r.year, r.rows_per_key): r.keys for r in A.fact_key_multiplicity(facts).collect()}
     assert rows[("tuition", 2019, 2)] == 1 and rows[("tuition", 2019, 1)] == 3
     assert rows[("faculty", 2019, 2)] == 1
+
+
+def test_labels_and_geo_points(wh):
+    labels = {r.unitid: (r.control_label, r.region_label) for r in A.decode_code_labels(wh["inst"]).collect()}
+    assert labels == {1: ("Public", "New England"), 2: ("Private Nonprofit", "New England"),
+                      3: ("Private For-Profit", "Far West"), 4: (None, None)}
+    points = {r.unitid: (r.latitude, r.longitude) for r in A.institution_geo_points(wh["inst"]).collect()}
+    assert points == {1: (42.5, -71.25), 3: (34.0, -118.5)}
+
+
+def test_map_density_cells(wh):
+    cells = {(r.year, r.cell_lat, r.cell_lon): (r.rows, r.mean_tuition_in)
+             for r in A.tuition_map_density(wh["inst"], wh["tuition"]).collect()}
+    assert cells == {(2019, 42, -72): (2, 5000.0), (2020, 42, -72): (1, 12000.0), (2019, 34, -119): (1, 15000.0)}
