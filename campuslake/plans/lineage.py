@@ -1,12 +1,9 @@
 """Connected groups of campus ids and federal aid ids.
 
-Every cleaned row links its campus id and federal aid id. Components of
-that bipartite graph are found by min-label propagation: each federal aid
-id takes the smallest label of its campuses, each campus the smallest label
-of its ids, until nothing changes. Each round is two aggregations over the
-distinct links (combined map-side, so a hub id shared by a whole campus
-chain costs one partial row per task), and labels are checkpointed every
-round so the plan never grows with the number of rounds.
+Every cleaned row links its campus id and federal aid id. Campuses that share
+an id, directly or through any chain of rows, form one component. Each campus
+is linked to the smallest campus of each of its ids, which keeps the link
+table as small as the pairs themselves even where one id covers a campus chain.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.operators.components import connected_components
+
 
 def links(sc_clean: DataFrame, ip_clean: DataFrame) -> DataFrame:
     """Distinct (unitid, opeid) pairs seen together, both present and the id not negative."""
@@ -22,26 +21,16 @@ def links(sc_clean: DataFrame, ip_clean: DataFrame) -> DataFrame:
     return both.where(F.col("unitid").isNotNull() & F.col("opeid").isNotNull() & (F.col("opeid") >= 0)).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Label every campus with the smallest campus id of its component."""
-    edges = edges.checkpoint()
-    labels = edges.groupBy("unitid").agg(F.col("unitid").alias("label")).select("unitid", "label")
-    for _ in range(max_rounds):
-        by_id = edges.join(labels, "unitid").groupBy("opeid").agg(F.min("label").alias("_l"))
-        pulled = edges.join(by_id, "opeid").groupBy("unitid").agg(F.min("_l").alias("_l"))
-        new = labels.join(pulled, "unitid", "left").select(
-            "unitid", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "unitid") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    hubs = edges.groupBy("opeid").agg(F.min("unitid").alias("dst"))
+    return connected_components(edges.join(hubs, "opeid").select(F.col("unitid").alias("src"), "dst")).select(
+        F.col("node").alias("unitid"), F.col("component").alias("label"))
 
 
 def opeid_lineage_components(sc_clean: DataFrame, ip_clean: DataFrame) -> DataFrame:
     """One row per linked campus: its component's smallest campus id, sorted ids and campus count."""
-    edges = links(sc_clean, ip_clean)
+    edges = links(sc_clean, ip_clean).checkpoint()
     labels = components(edges)
     per_comp = edges.join(labels, "unitid").groupBy("label").agg(
         F.array_sort(F.collect_set("opeid")).alias("opeids"))
