@@ -31,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself included. Links with a null end are ignored; a node linked only to
     itself is its own component.
     """
-    links = links.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    links = links.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").checkpoint()
     alone = links.where("src = dst").select(F.col("src").alias("node")).distinct()
     stars = links.where("src <> dst").select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     while True:
         both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("src", "low"))
