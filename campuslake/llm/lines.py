@@ -156,7 +156,9 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             child = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[child]), pa.array(ids[root[child]])], ["src", "dst"])
 
-    links = comparison_groups(met.join(texts, "line"), ["key"], "line", 256).select("group", "line", "value") \
+    # Stored, since grouping reads the rows twice and their texts took a shuffle of all lines to find.
+    rows = met.join(texts, "line").checkpoint()
+    links = comparison_groups(rows, ["key"], "line", 256).select("group", "line", "value") \
         .mapInArrow(compare, "src long, dst long").distinct()
     return connected_components(links).select(F.col("node").alias("line"), F.col("component").alias("class"))
 
