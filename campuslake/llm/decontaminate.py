@@ -24,7 +24,7 @@ from campuslake.llm.fmindex import FMIndex
 
 WINDOW = 10
 #: Words of training text in one index.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 #: Characters of benchmark text searched in one pass; a larger benchmark takes several passes.
 PASS_CHARS = 20_000_000
 
@@ -112,6 +112,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     A null text has no words. Items without words are never found; an item without an id goes by the
     empty text. Repeated rows are judged each on its own; empty tables give empty results.
     """
+    return _found(docs, benchmark, window, cut=False)
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, window: int, cut: bool) -> DataFrame:
+    """The new columns of ``find_passages``; with ``cut``, the last pass also takes the spans out of ``text``."""
     docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "items": F.array().cast("array<string>"),
                              "spans": F.array().cast("array<struct<start:long,end:long>>")})
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -119,11 +124,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     for i in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)
         rows = part.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.encode("text", "UTF-8")).collect()
-        docs = docs.mapInArrow(_search(Phrases(((name, text) for name, text in rows), window)), docs.schema)
+        phrases = Phrases(((name, text) for name, text in rows), window)
+        docs = docs.mapInArrow(_search(phrases, cut and i == passes - 1), docs.schema)
     return docs
 
 
-def _search(phrases: Phrases):
+def _search(phrases: Phrases, cut: bool):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
@@ -135,8 +141,12 @@ def _search(phrases: Phrases):
                     items[len(sizes) + doc] |= phrases.owners[phrase]
                     spans[len(sizes) + doc].append((start, start + int(phrases.lengths[phrase])))
                 sizes += map(len, shard)
+            spans = [merged(s) for s in spans]
             new = {"n_words": pa.array(sizes, pa.int64()), "items": pa.array(map(sorted, items), pa.list_(pa.string())),
-                   "spans": pa.array([[{"start": a, "end": b} for a, b in merged(s)] for s in spans], pa.list_(SPAN))}
+                   "spans": pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(SPAN))}
+            if cut:
+                left = [without_words(t, s) if s else t for t, s in zip(texts, spans)]
+                new["text"] = pa.array(left, pa.binary()).cast(pa.string())
             for name, column in new.items():
                 batch = batch.set_column(batch.schema.get_field_index(name), name, column)
             yield batch
@@ -159,17 +169,9 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     Columns stay as they are; ``n_chars``, where present, follows the new text. Documents without a
     passage, null and blank texts included, are returned unchanged.
     """
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    texts[i] = without_words(texts[i], [(s["start"], s["end"]) for s in spans])
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
-
-    found = find_passages(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
+    found = _found(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, cut=True)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    left = found.where((F.size("spans") == 0) | (hit < F.col("n_words"))).mapInArrow(cut, found.schema)
+    left = found.where((F.size("spans") == 0) | (hit < F.col("n_words")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)

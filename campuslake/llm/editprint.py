@@ -91,7 +91,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
                        F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64("text").alias("tie"))
     pieces = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.stat.approxQuantile("place", [i / pieces for i in range(1, pieces)], 1 / (4 * pieces))
-    splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts} or {0.0}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="at", outputCol="piece").transform(docs.withColumn("at", F.col("place").cast("double")))
     firsts = [tuple(r) for r in placed.groupBy("piece").agg(F.min("place")).orderBy("piece").collect()]
     copies = [(first, before) for (_, first), (before, _) in zip(firsts, [firsts[-1], *firsts[:-1]])] if firsts else []

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 SHARDS = 8
 SEED = 17
 #: Text bytes that a bucket holds on average.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def jump_hash(key: np.ndarray, shards: int) -> np.ndarray:
