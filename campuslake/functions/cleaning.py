@@ -72,10 +72,12 @@ def parsed_double(text: str | Column) -> Column:
     return _col(text).try_cast("double")
 
 
-def _usable(d: Column) -> Column:
+def _usable(text: Column, d: Column) -> Column:
     # Finite, inside signed 64-bit range and not the -999 sentinel. NaN compares above every number in
-    # Spark, so the upper bound also rules it out.
-    return (d >= F.lit(S.INT64_MIN_F)) & (d < F.lit(S.INT64_LIMIT_F)) & (d != F.lit(S.NUMERIC_SENTINEL))
+    # Spark, so the upper bound also rules it out. The largest whole numbers round up to that bound as doubles.
+    limit = F.lit(S.INT64_LIMIT_F)
+    below = (d < limit) | ((d == limit) & F.trim(text).try_cast("bigint").isNotNull())
+    return (d >= F.lit(S.INT64_MIN_F)) & below & (d != F.lit(S.NUMERIC_SENTINEL))
 
 
 def numeric_null_cause(text: str | Column, parsed: Column | None = None) -> Column:
@@ -86,7 +88,7 @@ def numeric_null_cause(text: str | Column, parsed: Column | None = None) -> Colu
     c = _col(text)
     d = parsed_double(c) if parsed is None else parsed
     return (
-        F.when(c.isNull() | _usable(d), F.lit(None).cast("string"))
+        F.when(c.isNull() | _usable(c, d), F.lit(None).cast("string"))
         .when(d.isNull(), F.lit("unparseable"))
         .when(d == F.lit(S.NUMERIC_SENTINEL), F.lit("sentinel"))
         .when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit("non_finite"))
@@ -96,28 +98,30 @@ def numeric_null_cause(text: str | Column, parsed: Column | None = None) -> Colu
 
 def clean_double(text: str | Column, parsed: Column | None = None) -> Column:
     """A finite number in signed 64-bit range other than -999, else null."""
-    d = parsed_double(text) if parsed is None else parsed
-    return F.when(_usable(d), d)
+    c = _col(text)
+    d = parsed_double(c) if parsed is None else parsed
+    return F.when(_usable(c, d), d)
 
 
 def clean_long(text: str | Column, parsed: Column | None = None) -> Column:
     """Whole-number value as BIGINT: exact for integer text (leading zeros dropped), else truncated."""
     c = _col(text)
     d = parsed_double(c) if parsed is None else parsed
-    return F.when(_usable(d), F.coalesce(F.trim(c).try_cast("bigint"), d.try_cast("bigint")))
+    return F.when(_usable(c, d), F.coalesce(F.trim(c).try_cast("bigint"), d.try_cast("bigint")))
 
 
 def clean_decimal(text: str | Column, dtype: str = "decimal(20,10)", parsed: Column | None = None) -> Column:
     """The decimal value of the text, when it passes the numeric rules."""
     c = _col(text)
     d = parsed_double(c) if parsed is None else parsed
-    return F.when(_usable(d), F.trim(c).try_cast(dtype))
+    return F.when(_usable(c, d), F.trim(c).try_cast(dtype))
 
 
 def zero_filled_long(text: str | Column, parsed: Column | None = None) -> Column:
     """Missing becomes 0, then the value is truncated toward zero."""
-    d = parsed_double(text) if parsed is None else parsed
-    return F.when(_usable(d), d).otherwise(F.lit(0.0)).try_cast("bigint")
+    c = _col(text)
+    d = parsed_double(c) if parsed is None else parsed
+    return F.when(_usable(c, d), d).otherwise(F.lit(0.0)).try_cast("bigint")
 
 
 def to_int32(value: Column) -> Column:
@@ -155,7 +159,18 @@ def decode_label(code: str | Column, labels: dict[int, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), _col(code).cast("int"))
 
 
+def stripped(text: str | Column) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def row_hashes(*columns: str) -> tuple[Column, Column]:
+    """Two hashes of a row that tell a null from a value moved to the next column."""
+    marked = [*columns, *[F.col(c).isNull() for c in columns]]
+    return F.xxhash64(*marked), F.hash(*marked)
+
+
 def opeid_from_typed(text: str | Column) -> Column:
     """A typed federal aid id (zero-padded, maybe with stray spaces) as an integer."""
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))

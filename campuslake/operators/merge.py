@@ -210,10 +210,9 @@ def upsert_by_opeid_delivery(snapshot: DataFrame, rows: DataFrame, load_date: Co
     last accepted row per id gives them.
 
     A campus first stored by this delivery is stored from its inserting row
-    on; its later rows under other ids are rejected. This needs the inserting
-    rows, which in turn depend on rejections, so the two are refined in two
-    passes; chains longer than that (a campus whose inserting row is itself
-    displaced twice) are not followed further.
+    on; its later rows under other ids are rejected. Which rows insert depends
+    in turn on rejections before them, so verdicts are worked out anew until
+    none changes: each pass settles at least the next row of every chain.
 
     Returns (new snapshot, rejected rows).
     """
@@ -242,13 +241,16 @@ def upsert_by_opeid_delivery(snapshot: DataFrame, rows: DataFrame, load_date: Co
                             F.col("_st._i_opeid").alias("_st_opeid"))
 
     r = r.withColumn("_rej", F.col("_rej_s"))
-    for _ in range(2):
+    while True:
+        r = r.withColumn("_was", F.col("_rej")).checkpoint()
         st = campus_inserts(r, F.col("_rej"))
         r = r.join(st, F.col("unitid") == F.col("_i_unitid"), "left")
         rej_d = F.col("_st_pos").isNotNull() & (F.col("_pos") > F.col("_st_pos")) & \
             (F.col("_st_opeid") != F.col("opeid"))
         r = r.withColumn("_rej", F.col("_rej_s") | F.coalesce(rej_d, F.lit(False))) \
-            .drop("_i_unitid", "_st_pos", "_st_opeid")
+            .drop("_i_unitid", "_st_pos", "_st_opeid").checkpoint()
+        if r.where(F.col("_rej") != F.col("_was")).isEmpty():
+            break
     rejected = F.col("_rej")
     accepted = r.where(~rejected)
     per_id = accepted.groupBy("opeid").agg(

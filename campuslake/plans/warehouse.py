@@ -348,10 +348,9 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     kept = keep_first(rows.select(*dict.fromkeys(kept_cols)), ["opeid"], ["line_no"])
     judged = M.judge_scorecard(snapshot, kept).persist(StorageLevel.MEMORY_AND_DISK)
     if on_error == "raise":
-        # Orphans are judged against the snapshot this delivery would produce; ids the delivery
-        # inserts count as held.
-        inserted = judged.where((F.size("rules") == 0)).select("opeid")
-        would_hold = snapshot.select("opeid").unionByName(inserted)
+        # Orphans are judged against the snapshot this delivery would leave: a known campus keeps its
+        # stored id, so a new id it arrives under is not held.
+        would_hold = M.merge_scorecard(snapshot, judged.where(F.size("rules") == 0)).select("opeid")
         _fail_fast(judged, rows.join(would_hold, "opeid", "left_anti"), n)
     judged_obs = Observation(f"judged_{n}")
     accepted = judged.observe(judged_obs, F.count(F.lit(1)).alias("kept"),

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from campuslake import schemas as S
 
 BOM_HEX = "EFBBBF"
-# One CSV field preceded by the start of the line or a comma: either a quoted
-# field (with "" standing for one quote) or a run of non-comma characters.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One CSV field and the comma before it: either a quoted field (with "" standing
+# for one quote) or a run of non-comma characters. Each match takes a comma, so
+# an empty field is never stepped over.
+_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def _strip_bom(line: Column, line_no: Column) -> Column:
@@ -44,7 +45,7 @@ def decode_line(line: Column, encoding: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """CSV line -> array of field texts with enclosing quotes removed."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -68,8 +69,10 @@ def file_profiles(lines: DataFrame) -> DataFrame:
         F.coalesce(
             F.max(F.when(line_no == 1, F.hex(F.substring(line, 1, 3)) == F.lit(BOM_HEX))), F.lit(False)
         ).alias("has_bom"),
-        F.max(F.when(line_no == 1, _strip_bom(line, line_no))).alias("header_bytes"),
     )
+    # Headers are read on their own: as part of the aggregation, their bytes would make it sort all lines.
+    headers = lines.where(line_no == 1).select("source_file", _strip_bom(line, line_no).alias("header_bytes"))
+    per_file = per_file.join(headers, "source_file", "left")
     encoding = F.when(F.col("invalid_lines") == 0, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1"))
     return per_file.select(
         "source_file",

@@ -118,3 +118,19 @@ def test_null_cause_profile_counts_first_cause_per_cell(spark):
     assert got[("opeid", "unparseable")] == 1
     assert got[("instnm", "token")] == 1
     assert got[("zip", "missing")] == 2
+
+
+def test_largest_whole_number_is_kept_and_larger_ones_are_null(spark):
+    df = spark.createDataFrame([("9223372036854775807",), ("9223372036854775808",), ("-9223372036854775808",)], "t string")
+    assert [r[0] for r in df.select(C.clean_long("t")).collect()] == [2**63 - 1, None, -2**63]
+
+
+def test_white_space_of_any_kind_is_stripped_from_typed_ids(spark):
+    df = spark.createDataFrame([("\t00100200 ",), ("  7\n",), ("1 2",)], "t string")
+    assert [r[0] for r in df.select(C.opeid_from_typed("t")).collect()] == [100200, 7, None]
+
+
+def test_row_hashes_notice_a_value_moved_to_an_empty_column(spark):
+    df = spark.createDataFrame([(None, "5"), ("5", None)], "a string, b string")
+    first, second = df.select(*C.row_hashes("a", "b")).collect()
+    assert first[0] != second[0] and first[1] != second[1]

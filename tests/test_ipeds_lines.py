@@ -1,5 +1,8 @@
+import csv
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from campuslake.plans import clean as CL
 from campuslake.sources import ipeds_lines as IL
 from campuslake import schemas as S
@@ -65,3 +68,18 @@ def test_append_available_columns_fills_only_carried_columns(spark):
     assert (rows[1].cbsa, rows[1].csa, rows[1].c21basic) == (123, None, None)
     assert (rows[2].cbsa, rows[2].csa, rows[2].c21basic) == (None, 7, None)
     assert rows[1].year == 2021
+
+
+def test_empty_first_fields_keep_their_place(spark):
+    # Made-up lines that start with an empty field, plain and before a quoted one.
+    path = "landing/ipeds/2022-10-04/shard-000/HD_2021.csv"
+    files = {path: [b"INSTNM,UNITID,OPEID,CSA", b",3,00300300,1234", b',"3",00300300,', b",,,", b'"a, ""b""",3,,']}
+    got = IL.parse_lines(_lines(spark, files)).orderBy("line_no").collect()
+    assert [(r.instnm, r.unitid, r.opeid, r.csa) for r in got] == [
+        ("", "3", "00300300", "1234"), ("", "3", "00300300", ""), ("", "", "", ""), ('a, "b"', "3", "", "")]
+
+
+def test_fields_equal_the_csv_module_on_every_landed_line(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/ipeds_lines.parquet").select(
+        F.decode("line", "ISO-8859-1").alias("text")).withColumn("fields", IL.split_fields(F.col("text"))).collect()
+    assert [r.fields for r in lines] == [next(csv.reader([r.text])) for r in lines]

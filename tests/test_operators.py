@@ -120,3 +120,20 @@ def test_global_rank_matches_sql_rank(spark):
     for i, v in data:
         expected[i] = values.index(v) + 1
     assert got == expected
+
+
+def test_upsert_by_opeid_follows_chains_of_any_length(spark):
+    # Each campus is displaced from one id and inserts the next, so a verdict hangs on all before it.
+    rows = [(c, 100 + c + step) for c in range(1, 8) for step in (-1, 0)]
+    lines = [("f", dt.datetime(2022, 1, 1), i, c, o, *[None] * len(M.BY_OPEID_OVERWRITE)) for i, (c, o) in enumerate(rows)]
+    types = {**{k: "string" for k in ("source_file",)}, "arrived_at": "timestamp", "line_no": "bigint", "unitid": "bigint", "opeid": "bigint",
+             **{c: M.BY_OPEID_TYPES[c] for c in M.BY_OPEID_OVERWRITE}}
+    new, _ = M.upsert_by_opeid_delivery(spark.createDataFrame([], S.struct_of(M.BY_OPEID_TYPES)),
+                                        spark.createDataFrame(lines, S.struct_of(types)), F.current_date())
+    stored, campus_of = {}, {}
+    for campus, opeid in rows:
+        if stored.get(campus, opeid) == opeid:
+            if opeid not in campus_of:
+                campus_of[opeid] = campus
+                stored[campus] = opeid
+    assert {r.opeid: r.unitid for r in new.collect()} == campus_of
