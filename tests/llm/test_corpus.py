@@ -128,7 +128,7 @@ def test_secrets_equal_plain_patterns_and_random_tokens_are_added(spark):
     texts = ["é🙂 Password = 'abcdef12' secret:token:abcdefg api_key=xy", "AKIA" + "Q7" * 9 + " AKIAX", "0f" * 12 + "g" + "0f" * 11, f"see {token} there",
              "internationalisation_of_everything", "token=" * 50, None, "", prose(1)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    sample = spark.createDataFrame([(w, False) for w in WORDS * 100 + ["internationalisation_of_names", "everything_else"]]
+    sample = spark.createDataFrame([(w, False) for w in WORDS * 100 + ["internationalisation_of_names", "everything_else"] * 20]
                                    + [("0a9b8c7d6e5f4a3b2c1d" * 2, True)], "token string, secret boolean")
     found = {r.doc_id: r for r in secrets.find_secrets(docs, sample).collect()}
     patterns = {"assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
