@@ -1,13 +1,15 @@
 """Job entry points: each takes a SparkSession and the folder holding the landed tables.
 
-Jobs over the warehouse share one build per input (see
-``warehouse.built_warehouse``): the first job to need it loads every delivery
-in arrival order; later jobs read the stored tables.
+Jobs over the warehouse share one warehouse per landing folder (see
+``warehouse.built_warehouse``): a job first applies the deliveries that landed
+since the last one ran, then reads the stored tables. Jobs on cleaned rows
+alone wait for cleaning only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from campuslake import schemas as S
 from campuslake.operators import dedupe, quality
 from campuslake.plans import analytics as A
 from campuslake.plans import clean as CL
+from campuslake.plans import dashboard as D
 from campuslake.plans import profiling as P
 from campuslake.plans import reports as R
 from campuslake.plans import warehouse as WH
+from campuslake.sources import csv_files as CF
 from campuslake.sources import ipeds_lines as IL
 from campuslake.sources import tables as T
 
@@ -27,6 +31,10 @@ def _wh(spark: SparkSession, folder: str) -> WH.Warehouse:
     return WH.built_warehouse(spark, folder)
 
 
+def _staged(spark: SparkSession, folder: str) -> WH.Warehouse:
+    return WH.staged_warehouse(spark, folder)
+
+
 def _facts(wh: WH.Warehouse, lineage: bool = False) -> dict[str, DataFrame]:
     return {t: wh.fact(t, lineage) for t in S.FACT_NAMES}
 
@@ -35,12 +43,12 @@ def _facts(wh: WH.Warehouse, lineage: bool = False) -> dict[str, DataFrame]:
 
 def clean_scorecard_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned Scorecard rows, as stored by the warehouse's staging pass."""
-    return _wh(spark, folder).clean_scorecard()
+    return _staged(spark, folder).clean_scorecard()
 
 
 def clean_ipeds_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned IPEDS rows, as stored by the warehouse's staging pass."""
-    return _wh(spark, folder).clean_ipeds()
+    return _staged(spark, folder).clean_ipeds()
 
 
 def parse_ipeds_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +68,7 @@ def file_year_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_composite_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull()) \
+    return _staged(spark, folder).staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull()) \
         .select(*S.LINEAGE, "opeid", "year", "satcmmid", "parts_present")
 
 
@@ -69,12 +77,12 @@ def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _staged(spark, folder)
     return P.load_profile(wh.staged_scorecard(), wh.staged_ipeds())
 
 
 def null_cause_profile(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _staged(spark, folder)
     return P.null_cause_profile(wh.staged_scorecard(), wh.staged_ipeds())
 
 
@@ -98,11 +106,24 @@ def late_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     return P.late_revision_impact(clean_scorecard_rows(spark, folder))
 
 
+def scorecard_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Wanted columns that delivered Scorecard files lack, and extra ones they carry."""
+    return IL.header_drift(T.scorecard_lines(spark, folder), S.SCORECARD_COLUMNS)
+
+
+def land_scorecard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land delivered Scorecard files in a new folder, with the refused files beside them; returns the landed rows."""
+    landing = f"{WH.warehouse_root(spark)}/campuslake/landed-{uuid.uuid4().hex}"
+    refused = CF.land_scorecard(T.scorecard_lines(spark, folder), landing)
+    refused.write.parquet(f"{landing}/refused_files.parquet")
+    return T.scorecard_extract(spark, landing)
+
+
 # -- validation --------------------------------------------------------------
 
 def _kept(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Staged rows that cleaning keeps, with their precomputed checks."""
-    wh = _wh(spark, folder)
+    wh = _staged(spark, folder)
     sc = wh.staged_scorecard().where(F.col("year").isNotNull() & F.col("opeid").isNotNull())
     ip = wh.staged_ipeds().where(F.col("year").isNotNull() & F.col("unitid").isNotNull()
                                  & F.col("opeid").isNotNull())
@@ -367,6 +388,22 @@ def fact_key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     return A.fact_key_multiplicity(_facts(_wh(spark, folder)))
 
 
+def watch_list_trend(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return A.watch_list_trend(wh.institution(), _facts(wh), T.watch_list(spark, folder))
+
+
+def peer_group_standing(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return A.peer_group_standing(wh.institution(), wh.fact("tuition", False), wh.fact("graduation", False),
+                                 wh.fact("loan", False))
+
+
+def dashboard_year_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored dashboard views of all years; returns the rows stored per view and year."""
+    return D.refresh(_wh(spark, folder), T.watch_list(spark, folder))
+
+
 def tuition_map_density(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return A.tuition_map_density(wh.institution(), wh.fact("tuition", False))

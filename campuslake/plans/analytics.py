@@ -8,12 +8,15 @@ with Poisson weights instead of materializing resampled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campuslake import schemas as S
 from campuslake.functions import cleaning as C
+from campuslake.operators.running import running_total
 from campuslake.operators.surrogate import global_rank
 from campuslake.plans import reports as R
 
@@ -21,7 +24,7 @@ from campuslake.plans import reports as R
 PERCENTILE_ACCURACY = 10_000
 
 
-def _codes(inst: DataFrame, *cols: str) -> DataFrame:
+def _codes(inst: DataFrame, *cols: str | Column) -> DataFrame:
     return inst.where(F.col("opeid").isNotNull()).select("opeid", *cols)
 
 
@@ -140,10 +143,23 @@ def default_rate_trend(inst: DataFrame, loan: DataFrame) -> DataFrame:
     ).orderBy(F.col("year").asc_nulls_last(), F.col("control").asc_nulls_last())
 
 
+def yearly_means(facts: dict[str, DataFrame], measures: dict[str, dict[str, str]]) -> DataFrame:
+    """One row per (id, year) of any listed fact table: means of each table's measures, and ``fact_rows``.
+
+    ``measures`` maps a table to {output column: measure}. The tables are stacked
+    and grouped once; a row is null in the columns of other tables, so several
+    rows in one table never weight the means of another.
+    """
+    stacked = [facts[table].select("opeid", "year", *[F.col(m).cast("double").alias(out) for out, m in cols.items()])
+               for table, cols in measures.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stacked)
+    return rows.groupBy("opeid", "year").agg(
+        *[F.avg(out).alias(out) for cols in measures.values() for out in cols], F.count(F.lit(1)).alias("fact_rows"))
+
+
 def institution_year_panel(inst: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """One row per (id, year) of any fact table with per-table means; each table is aggregated to one
-    row per key before the keys are joined, so repeated rows never multiply."""
-    specs = {
+    """One row per (id, year) of any fact table with the means of the main measures."""
+    measures = {
         "tuition": {"mean_tuitionfee_in": "tuitionfee_in", "mean_tuitionfee_out": "tuitionfee_out",
                     "mean_costt4_a": "costt4_a"},
         "loan": {"mean_repayment_rate": "dbrr5_fed_ug_rt"},
@@ -151,17 +167,59 @@ def institution_year_panel(inst: DataFrame, facts: dict[str, DataFrame]) -> Data
         "graduation": {"mean_grads": "grads", "mean_earnings": "md_earn_wne_4yr"},
         "faculty": {"mean_avgfacsal": "avgfacsal"},
     }
-    panel = None
-    for table, cols in specs.items():
-        agg = facts[table].groupBy("opeid", "year").agg(
-            *[F.avg(src).cast("double").alias(dst) for dst, src in cols.items()],
-            F.count(F.lit(1)).alias(f"_n_{table}"),
-        )
-        panel = agg if panel is None else panel.join(agg, ["opeid", "year"], "full_outer")
-    fact_rows = sum(F.coalesce(F.col(f"_n_{t}"), F.lit(0)) for t in specs)
-    out_cols = [c for cols in specs.values() for c in cols]
-    return panel.join(R._names(inst), "opeid", "left").select(
-        "opeid", "year", "institution_name", *out_cols, fact_rows.cast("bigint").alias("fact_rows"))
+    return yearly_means(facts, measures).join(R._names(inst), "opeid", "left").select(
+        "opeid", "year", "institution_name", *[out for cols in measures.values() for out in cols], "fact_rows")
+
+
+def watch_list_trend(inst: DataFrame, facts: dict[str, DataFrame], watch_list: DataFrame) -> DataFrame:
+    """Yearly mean fees, repayment rate and faculty salary of each watched institution."""
+    measures = {
+        "tuition": {"mean_tuitionfee_in": "tuitionfee_in", "mean_tuitionfee_out": "tuitionfee_out"},
+        "loan": {"mean_repayment_rate": "dbrr5_fed_ug_rt"},
+        "faculty": {"mean_faculty_salary": "avgfacsal"},
+    }
+    ids = R.watch_ids(watch_list)
+    watched = {table: facts[table].join(ids, "opeid", "left_semi") for table in measures}
+    return yearly_means(watched, measures).join(R._names(inst), "opeid", "left").select(
+        "opeid", "year", "institution_name", *[out for cols in measures.values() for out in cols])
+
+
+# Values closer than this are equal when institutions are compared with their peers.
+VALUE_TOLERANCE = 1e-9
+
+
+def peer_group_standing(inst: DataFrame, tuition: DataFrame, graduation: DataFrame, loan: DataFrame) -> DataFrame:
+    """Each institution among those of the same control type and basic Carnegie class, per year and measure.
+
+    An institution's value is its mean over rows above 0. Ranks come from a
+    running count over slices of the value range, not from one window over a
+    whole group: every institution counts once at its value and asks once, just
+    below its value, how many were counted so far.
+    """
+    def values(fact: DataFrame, column: str, measure: str) -> DataFrame:
+        return fact.where(F.col(column) > 0).groupBy("opeid", "year").agg(
+            F.avg(column).cast("double").alias("value")).withColumn("measure", F.lit(measure))
+
+    every = values(tuition, "tuitionfee_in", "tuition") \
+        .unionByName(values(graduation, "md_earn_wne_4yr", "earnings")) \
+        .unionByName(values(loan, "dbrr5_fed_ug_rt", "repayment"))
+    classed = _codes(inst, F.col("instnm").alias("institution_name"), "control", "c21basic").where(
+        F.col("control").isNotNull() & (F.col("c21basic") > 0))
+    group = ["control", "c21basic", "year", "measure"]
+    asks = F.explode(F.array(F.lit(False), F.lit(True))).alias("asks")
+    points = every.join(classed, "opeid").select("*", asks).withColumn(
+        "at", F.col("value") - F.when(F.col("asks"), VALUE_TOLERANCE).otherwise(0.0))
+    # Slices are 1/64 of a doubling of the value wide.
+    slices = F.floor(F.log2(F.greatest(F.col("at"), F.lit(VALUE_TOLERANCE))) * 64)
+    counted = running_total(points, group, slices, ["at", "asks", "opeid"], F.when(F.col("asks"), 0).otherwise(1),
+                            "counted")
+    sizes = every.join(classed, "opeid").groupBy(*group).agg(F.count(F.lit(1)).alias("peers"))
+    placed = counted.join(sizes, group)
+    middle = F.col("counted").isin(F.floor((F.col("peers") + 1) / 2), F.floor(F.col("peers") / 2) + 1)
+    medians = placed.where(~F.col("asks") & middle).groupBy(*group).agg(F.avg("value").alias("peer_median"))
+    return placed.where("asks").join(medians, group).select(
+        "opeid", "year", "measure", "institution_name", "control", "c21basic", "value", "peers", "peer_median",
+        (F.col("counted") / F.col("peers")).alias("share_below"))
 
 
 def fact_key_multiplicity(facts: dict[str, DataFrame]) -> DataFrame:

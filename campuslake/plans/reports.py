@@ -11,6 +11,9 @@ quadratic join. Reports whose output is one row per pair do join row by row.
 
 Null ordering is always spelled out: ascending sorts put nulls last and
 descending sorts put them first, as the dashboard's database does.
+
+Reports on one chosen year also take ``year=None``: they then cover every
+year at once and start with a ``report_year`` column.
 """
 
 from __future__ import annotations
@@ -36,92 +39,105 @@ def _names(inst: DataFrame) -> DataFrame:
     return inst.where(F.col("opeid").isNotNull()).select("opeid", F.col("instnm").alias("institution_name"))
 
 
+def _of_year(fact: DataFrame, year: int | None) -> DataFrame:
+    return fact if year is None else fact.where(F.col("year") == year)
+
+
+def _report_year(year: int | None) -> list[Column]:
+    """The column that tells the years apart when a report covers all of them."""
+    return [F.col("year").alias("report_year")] if year is None else []
+
+
 def institution_overview(inst: DataFrame, tuition: DataFrame, admission: DataFrame, graduation: DataFrame,
-                         watch_list: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+                         watch_list: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """Watched institutions with the year's tuition rows, each paired with that year's admission
     and graduation rows of the same id (none gives nulls)."""
     # Every side is cut to the watched ids before the joins, so no fact table is shuffled whole.
     ids = watch_ids(watch_list)
     dim = inst.join(ids, "opeid", "left_semi")
-    t = tuition.where(F.col("year") == year).join(ids, "opeid", "left_semi") \
+    t = _of_year(tuition, year).join(ids, "opeid", "left_semi") \
         .select("opeid", "year", "tuitionfee_in", "tuitionfee_out")
-    a = admission.where(F.col("year") == year).join(ids, "opeid", "left_semi").select("opeid", "year", "adm_rate")
-    g = graduation.where(F.col("year") == year).join(ids, "opeid", "left_semi") \
+    a = _of_year(admission, year).join(ids, "opeid", "left_semi").select("opeid", "year", "adm_rate")
+    g = _of_year(graduation, year).join(ids, "opeid", "left_semi") \
         .select("opeid", "year", "ugnonds", "grads")
     return (
         dim.join(t, "opeid")
         .join(a, ["opeid", "year"], "left")
         .join(g, ["opeid", "year"], "left")
-        .select(*S.INSTITUTION_COLUMNS, "year", "tuitionfee_in", "tuitionfee_out", "adm_rate", "ugnonds", "grads")
+        .select(*_report_year(year), *S.INSTITUTION_COLUMNS, "year", "tuitionfee_in", "tuitionfee_out", "adm_rate", "ugnonds", "grads")
     )
 
 
-def _tuition_rows_per_id(tuition: DataFrame, year: int) -> DataFrame:
-    return tuition.where(F.col("year") == year).groupBy("opeid").agg(F.count(F.lit(1)).alias("_n"))
+def _tuition_rows_per_id(tuition: DataFrame, year: int | None) -> DataFrame:
+    return _of_year(tuition, year).groupBy("year", "opeid").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _count_by_code(inst: DataFrame, tuition: DataFrame, year: int, code: str, labels: dict[int, str]) -> DataFrame:
+def _count_by_code(inst: DataFrame, tuition: DataFrame, year: int | None, code: str, labels: dict[int, str]) -> DataFrame:
     per_id = _tuition_rows_per_id(tuition, year)
     coded = per_id.join(inst.select("opeid", code), "opeid").where(F.col(code).isNotNull())
-    counts = coded.groupBy(code).agg(F.sum("_n").cast("bigint").alias("number_of_institutions"))
-    return counts.orderBy(F.col(code).asc_nulls_last()).select(
-        C.decode_label(code, labels).alias(code), "number_of_institutions")
+    counts = coded.groupBy("year", code).agg(F.sum("_n").cast("bigint").alias("number_of_institutions"))
+    return counts.orderBy("year", F.col(code).asc_nulls_last()).select(
+        *_report_year(year), C.decode_label(code, labels).alias(code), "number_of_institutions")
 
 
-def institutions_by_control(inst: DataFrame, tuition: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def institutions_by_control(inst: DataFrame, tuition: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """The year's tuition rows per control type, labelled, in code order; null codes not counted."""
     return _count_by_code(inst, tuition, year, "control", S.CONTROL_LABELS)
 
 
-def institutions_by_region(inst: DataFrame, tuition: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def institutions_by_region(inst: DataFrame, tuition: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """The year's tuition rows per region, labelled, in code order; null regions not counted."""
     return _count_by_code(inst, tuition, year, "region", S.REGION_LABELS)
 
 
-def tuition_by_region_class(inst: DataFrame, tuition: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def tuition_by_region_class(inst: DataFrame, tuition: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """Mean in-state and out-of-state fees per (region, basic Carnegie class) for one year."""
-    per_id = tuition.where(F.col("year") == year).groupBy("opeid").agg(
+    per_id = _of_year(tuition, year).groupBy("year", "opeid").agg(
         F.sum("tuitionfee_in").alias("_s_in"), F.count("tuitionfee_in").alias("_n_in"),
         F.sum("tuitionfee_out").alias("_s_out"), F.count("tuitionfee_out").alias("_n_out"),
     )
     coded = per_id.join(inst.select("opeid", "region", "c21basic"), "opeid", "left")
-    g = coded.groupBy("region", "c21basic").agg(
+    g = coded.groupBy("year", "region", "c21basic").agg(
         (F.sum("_s_in") / F.sum("_n_in")).alias("avg_in_state_tuition"),
         (F.sum("_s_out") / F.sum("_n_out")).alias("avg_out_of_state_tuition"),
     )
-    return g.select(
-        F.col("region").alias("state"), F.col("c21basic").alias("carnegie_classification"),
-        F.col("avg_in_state_tuition").cast("double"), F.col("avg_out_of_state_tuition").cast("double"),
-    ).orderBy(F.col("state").asc_nulls_last(), F.col("carnegie_classification").asc_nulls_last())
+    return g.orderBy("year", F.col("region").asc_nulls_last(), F.col("c21basic").asc_nulls_last()).select(
+        *_report_year(year), F.col("region").alias("state"), F.col("c21basic").alias("carnegie_classification"),
+        F.col("avg_in_state_tuition").cast("double"), F.col("avg_out_of_state_tuition").cast("double"))
 
 
-def _repayment_by_name(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int) -> DataFrame:
-    """Mean positive repayment rate per institution name over (tuition row of the year, loan row of any
+def _repayment_by_name(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int | None) -> DataFrame:
+    """Mean positive repayment rate per year and institution name over (tuition row of the year, loan row of any
     year) pairs of the same id: sum over ids of n_tuition * sum_rate / n_tuition * n_rate."""
     t = _tuition_rows_per_id(tuition, year)
     rates = loan.where(F.col("dbrr5_fed_ug_rt") > 0).groupBy("opeid").agg(
         F.sum("dbrr5_fed_ug_rt").alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
     pairs = t.join(rates, "opeid").join(_names(inst), "opeid", "left")
-    return pairs.groupBy("institution_name").agg(
+    return pairs.groupBy("year", "institution_name").agg(
         (F.sum(F.col("_n") * F.col("_sum")) / F.sum(F.col("_n") * F.col("_cnt"))).alias("avg_loan_repayment_rate"))
 
 
-def best_loan_repayment(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int = DEFAULT_YEAR,
+def _first_names(rates: DataFrame, order: Column, year: int | None, k: int, category: str) -> DataFrame:
+    """The first k institution names of each year in ``order``; ties by name."""
+    ranking = Window.partitionBy("year").orderBy(order, F.col("institution_name").asc_nulls_last())
+    # A bounded row number lets Spark cut each year to k rows before the shuffle.
+    first = rates.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") <= k)
+    return first.orderBy("year", "_rank").select(*_report_year(year), "institution_name", "avg_loan_repayment_rate",
+                                                 F.lit(category).alias("performance_category"))
+
+
+def best_loan_repayment(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int | None = DEFAULT_YEAR,
                         k: int = DEFAULT_K) -> DataFrame:
     """The k institution names with the highest mean positive repayment rate (any loan year)."""
-    g = _repayment_by_name(inst, tuition, loan, year)
-    return g.orderBy(F.col("avg_loan_repayment_rate").desc_nulls_first(),
-                     F.col("institution_name").asc_nulls_last()).limit(k) \
-        .withColumn("performance_category", F.lit("Best Performing"))
+    return _first_names(_repayment_by_name(inst, tuition, loan, year),
+                        F.col("avg_loan_repayment_rate").desc_nulls_first(), year, k, "Best Performing")
 
 
-def worst_loan_repayment(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int = DEFAULT_YEAR,
+def worst_loan_repayment(inst: DataFrame, tuition: DataFrame, loan: DataFrame, year: int | None = DEFAULT_YEAR,
                          k: int = DEFAULT_K) -> DataFrame:
     """The k institution names with the lowest mean positive repayment rate (any loan year)."""
-    g = _repayment_by_name(inst, tuition, loan, year)
-    return g.orderBy(F.col("avg_loan_repayment_rate").asc_nulls_last(),
-                     F.col("institution_name").asc_nulls_last()).limit(k) \
-        .withColumn("performance_category", F.lit("Worst Performing"))
+    return _first_names(_repayment_by_name(inst, tuition, loan, year),
+                        F.col("avg_loan_repayment_rate").asc_nulls_last(), year, k, "Worst Performing")
 
 
 def admission_and_students(inst: DataFrame, admission: DataFrame, graduation: DataFrame,
@@ -205,17 +221,16 @@ def _located(inst: DataFrame) -> DataFrame:
 
 
 def tuition_map(inst: DataFrame, tuition: DataFrame, fee: str, year: int | None = DEFAULT_YEAR) -> DataFrame:
-    """One point per located tuition row (of one year, or all years with ``year=None``)."""
-    t = tuition if year is None else tuition.where(F.col("year") == year)
-    return t.join(_located(inst), "opeid").select(
-        "instnm", "control", "region", "latitude", "longitude", fee, "costt4_a", "year")
+    """One point per located tuition row."""
+    return _of_year(tuition, year).join(_located(inst), "opeid").select(
+        *_report_year(year), "instnm", "control", "region", "latitude", "longitude", fee, "costt4_a", "year")
 
 
-def tuition_map_in_state(inst: DataFrame, tuition: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def tuition_map_in_state(inst: DataFrame, tuition: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     return tuition_map(inst, tuition, "tuitionfee_in", year)
 
 
-def tuition_map_out_of_state(inst: DataFrame, tuition: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def tuition_map_out_of_state(inst: DataFrame, tuition: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     return tuition_map(inst, tuition, "tuitionfee_out", year)
 
 
@@ -236,8 +251,3 @@ def faculty_salary_series(trend: DataFrame) -> DataFrame:
         F.avg("avg_faculty_salary").cast("double").alias("mean_salary"),
         F.count(F.lit(1)).alias("rows"),
     ).orderBy(F.col("institution_name").asc_nulls_last(), F.col("year").asc_nulls_last())
-
-
-def rank_column(order: list[Column], partition: list[str] | None = None) -> Column:
-    w = Window.partitionBy(*(partition or [])).orderBy(*order)
-    return F.rank().over(w)

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -48,8 +48,6 @@ from campuslake.operators.surrogate import dense_positions
 from campuslake.plans import clean as CL
 from campuslake.sources import tables
 
-FEED_RANK = {"scorecard": 0, "ipeds": 1}
-
 PROGRESS_SCHEMA = S.struct_of({
     "delivery": "int", "feed": "string", "arrived_at": "timestamp", "source_file": "string", "data_year": "int",
     "status": "string", "lines": "bigint", "rows_kept": "bigint", "rows_inserted": "bigint",
@@ -205,8 +203,20 @@ def _delivery_keys(deliveries: DataFrame, feed: str) -> DataFrame:
     return d.select("delivery", "arrived_at")
 
 
-def _same_delivery(a, b) -> bool:
-    return (a["feed"], a["arrived_at"], a["source_file"]) == (b["feed"], b["arrived_at"], b["source_file"])
+class ChangedDeliveries(ValueError):
+    """Raised when landed deliveries do not extend those already staged, so applying only new ones would lose rows."""
+
+
+def _require_extension(before: list, listed: list) -> None:
+    """The staged deliveries must still lead the landed ones, each with as many lines as when it was staged."""
+    if len(before) > len(listed):
+        raise ChangedDeliveries(f"{len(before)} deliveries are staged but only {len(listed)} are landed")
+    for old, now in zip(before, listed):
+        if any(old[c] != now[c] for c in ("feed", "arrived_at", "source_file")):
+            raise ChangedDeliveries(f"{now['source_file']} landed with an arrival before deliveries already staged")
+        if old["lines"] != now["lines"]:
+            raise ChangedDeliveries(f"{now['source_file']}, arrived {now['arrived_at']}, had {old['lines']} lines "
+                                    f"when it was staged and has {now['lines']} now")
 
 
 def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
@@ -214,7 +224,9 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
 
     Returns the ordered delivery list as driver-side rows (one per delivery).
     Deliveries land in arrival order, so new ones extend the list; only
-    their rows are read past the arrival filter and cleaned.
+    their rows are read past the arrival filter and cleaned. Anything else,
+    such as lines that landed after their delivery was staged, stops the job
+    with ``ChangedDeliveries``.
     """
     spark = wh.spark
     absent = [c for c in S.SCORECARD_COLUMNS if c not in extract.columns]
@@ -222,8 +234,7 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
         raise ValueError(f"Scorecard deliveries lack wanted columns: {', '.join(absent)}")
     listed = delivery_list(extract, lines).orderBy("delivery").collect()
     before = wh.deliveries().orderBy("delivery").collect() if _exists(spark, wh.p("deliveries")) else []
-    if len(before) > len(listed) or not all(_same_delivery(a, b) for a, b in zip(before, listed)):
-        raise ValueError("landed deliveries do not extend the staged ones in arrival order")
+    _require_extension(before, listed)
     new = listed[len(before):]
     if not new:
         return listed
@@ -506,58 +517,73 @@ def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after
 
 
 # ---------------------------------------------------------------------------
-# Building once per input
+# One warehouse per landing folder
 # ---------------------------------------------------------------------------
 
-_CODE_FINGERPRINT: list[str] = []
-
-
-def _code_fingerprint() -> str:
-    if _CODE_FINGERPRINT:
-        return _CODE_FINGERPRINT[0]
-    h = hashlib.sha256()
-    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for dirpath, _, files in sorted(os.walk(base)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    h.update(f.encode())
-                    h.update(fh.read())
-    _CODE_FINGERPRINT.append(h.hexdigest())
-    return _CODE_FINGERPRINT[0]
-
-
-def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identity of the landed tables: every file's path, size and modification time, plus the code."""
-    h = hashlib.sha256(_code_fingerprint().encode())
-    for name in ("scorecard_extract", "ipeds_lines"):
-        meta = (
-            tables.read_table(spark, folder, name)
-            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            .distinct().orderBy("file_path").collect()
-        )
-        for r in meta:
-            h.update(f"{r[0]}|{r[1]}|{r[2]}".encode())
-    return h.hexdigest()[:24]
+# Raise this when cleaning, validation or merging changes what is stored: warehouses are then built anew.
+RULES_VERSION = 1
 
 
-def built_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
-    """The warehouse built from every delivery in ``folder``, building it on first use.
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, size and modification time of every file of the landed feed tables; contents are not read."""
+    paths = [tables.table_path(folder, name) for name in ("scorecard_extract", "ipeds_lines")]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths) \
+        .select("path", "length", "modificationTime")
+
+
+def _identity(files: DataFrame) -> str:
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{row[1]}"
+
 
-    Builds are keyed by the input fingerprint and run in one folder per
-    fingerprint. Loading resumes from the progress log, so a build stopped
-    part-way (a killed job, a lost driver) continues where it stopped the
-    next time any job needs it. The build is published only when every
-    delivery is applied; jobs never read an unpublished warehouse.
+def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -> Warehouse:
+    """The folder's warehouse, brought up to date with its landed files.
+
+    New files extend the warehouse: only their deliveries are cleaned and
+    applied, and a job stopped part-way goes on from the progress log. Where a
+    file read before has changed or gone, or lines landed late, the next build
+    starts beside the old one and loads everything. ``log`` records which
+    files each finished update covered, so jobs over unchanged files start
+    with a file listing only.
     """
-    base = f"{(root or warehouse_root(spark))}/campuslake/{input_fingerprint(spark, folder)}"
-    published = f"{base}/_published"
-    if _exists(spark, published):
-        run = spark.read.parquet(published).orderBy("published_at", "run").first()
-        if run is not None:
-            return Warehouse(spark, f"{base}/{run['run']}")
-    wh = Warehouse(spark, f"{base}/build")
-    run_pending(wh, tables.scorecard_extract(spark, folder), tables.ipeds_lines(spark, folder))
-    spark.createDataFrame([("build", dt.datetime.now(dt.timezone.utc))], "run STRING, published_at TIMESTAMP") \
-        .write.mode("append").parquet(published)
-    return wh
+    key = hashlib.sha256(f"{RULES_VERSION}|{folder.rstrip('/')}".encode()).hexdigest()[:24]
+    base = f"{(root or warehouse_root(spark)).rstrip('/')}/campuslake/{key}"
+    files = landed_files(spark, folder)
+    identity = _identity(files)
+    latest = 1
+    if _exists(spark, f"{base}/log"):
+        log = spark.read.parquet(f"{base}/log")
+        latest = log.agg(F.max("build")).first()[0]
+        known = log.where((F.col("build") == latest) & (F.col("files") == identity))
+        if not (known.where("loaded") if loaded else known).isEmpty():
+            return Warehouse(spark, f"{base}/build-{latest}")
+    for build in itertools.count(latest):
+        wh = Warehouse(spark, f"{base}/build-{build}")
+        new_files = files
+        if _exists(spark, wh.p("landed")):
+            seen = spark.read.parquet(wh.p("landed"))
+            if not seen.join(files, files.columns, "left_anti").isEmpty():
+                continue
+            new_files = files.join(seen, files.columns, "left_anti")
+        new_files.write.mode("append").parquet(wh.p("landed"))
+        extract, lines = tables.scorecard_extract(spark, folder), tables.ipeds_lines(spark, folder)
+        try:
+            if loaded:
+                run_pending(wh, extract, lines)
+            else:
+                stage(wh, extract, lines)
+        except ChangedDeliveries:
+            continue
+        spark.createDataFrame([(build, identity, loaded)], "build INT, files STRING, loaded BOOLEAN") \
+            .write.mode("append").parquet(f"{base}/log")
+        return wh
+
+
+def built_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """The warehouse holding every delivery landed in ``folder``; pending ones are applied first."""
+    return _current(spark, folder, root, loaded=True)
+
+
+def staged_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """The warehouse with every landed delivery cleaned, for jobs that read cleaned rows only."""
+    return _current(spark, folder, root, loaded=False)

@@ -1,4 +1,4 @@
-"""Decode and split raw IPEDS directory lines.
+"""Decode and split raw CSV lines: IPEDS directory files, and Scorecard files kept as delivered.
 
 An IPEDS delivery is one or more CSV shard files, each landed line by line as
 bytes with its own header line. Files differ in encoding (UTF-8 or
@@ -103,14 +103,20 @@ def header_drift(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS) -> DataF
     )
 
 
-def parse_lines(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS) -> DataFrame:
+def parse_lines(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS,
+                complete_files_only: bool = False) -> DataFrame:
     """Data lines split and bound to the wanted columns by header name, as text.
 
     Columns: source_file, arrived_at, line_no, then one STRING per wanted
     column. Empty fields stay empty strings; a column absent from the file's
-    header is null for all its rows; extra columns are dropped.
+    header is null for all its rows; extra columns are dropped. With
+    ``complete_files_only``, files that lack a wanted column give no rows.
     """
-    profiles = file_profiles(lines).select(
+    profiles = file_profiles(lines)
+    if complete_files_only:
+        lacking = F.array_except(F.array(*[F.lit(c.upper()) for c in wanted]), F.col("header"))
+        profiles = profiles.where(F.size(lacking) == 0)
+    profiles = profiles.select(
         "source_file",
         "encoding",
         *[F.array_position(F.col("header"), c.upper()).cast("int").alias(f"_pos_{c}") for c in wanted],
