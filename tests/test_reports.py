@@ -172,3 +172,63 @@ def test_map_density_cells(wh):
     cells = {(r.year, r.cell_lat, r.cell_lon): (r.rows, r.mean_tuition_in)
              for r in A.tuition_map_density(wh["inst"], wh["tuition"]).collect()}
     assert cells == {(2019, 42, -72): (2, 5000.0), (2020, 42, -72): (1, 12000.0), (2019, 34, -119): (1, 15000.0)}
+
+
+def test_views_of_all_years_equal_the_chosen_year(wh):
+    inst, tuition, loan = wh["inst"], wh["tuition"], wh["loan"]
+    reports = {
+        "overview": lambda y: R.institution_overview(inst, tuition, wh["admission"], wh["graduation"], wh["watch"], y),
+        "control": lambda y: R.institutions_by_control(inst, tuition, y),
+        "region": lambda y: R.institutions_by_region(inst, tuition, y),
+        "class": lambda y: R.tuition_by_region_class(inst, tuition, y),
+        "best": lambda y: R.best_loan_repayment(inst, tuition, loan, y, k=2),
+        "worst": lambda y: R.worst_loan_repayment(inst, tuition, loan, y, k=2),
+        "map_in": lambda y: R.tuition_map_in_state(inst, tuition, y),
+        "map_out": lambda y: R.tuition_map_out_of_state(inst, tuition, y),
+    }
+    for name, report in reports.items():
+        every = report(None).collect()
+        for year in (2019, 2020):
+            chosen = [tuple(r) for r in report(year).collect()]
+            assert sorted(map(str, chosen)) == sorted(str(tuple(r)[1:]) for r in every if r.report_year == year), name
+
+
+def test_watch_list_trend_keeps_tables_apart(wh):
+    rows = A.watch_list_trend(wh["inst"], wh, wh["watch"]).orderBy("opeid", "year").collect()
+    assert [tuple(r) for r in rows] == [
+        (100, 2019, "Alder", 5000.0, 10000.0, 0.5, 4000.0), (100, 2020, "Alder", 12000.0, 22000.0, 0.75, 8500.0),
+        (200, 2019, "Birch", 50000.0, 52000.0, 0.875, 12000.0), (200, 2020, "Birch", None, None, 0.0, None)]
+
+
+def test_peer_group_standing_equals_brute_force(spark):
+    import random
+    import statistics
+
+    draw = random.Random(5)
+    ids = range(1, 90)
+    inst = _table(spark, S.INSTITUTION_TYPES, ["unitid", "opeid", "instnm", "control", "c21basic"],
+                  [(i, i, f"School {i}", draw.choice([1, 2, None]), draw.choice([15, 15, -2, None])) for i in ids])
+    fees = [(draw.choice(ids), 2019, draw.choice([0, None, 900, 1000, 1000, 64000])) for _ in range(250)]
+    # Sums of 0.1 and 0.2 in either order differ in the last bit: such values tie.
+    rates = [(i, 2019, r) for i in ids for r in draw.choice([(0.1, 0.2, 0.3), (0.3, 0.2, 0.1), (0.2,), (0.9,)])]
+    tuition = _fact(spark, "tuition", ["opeid", "year", "tuitionfee_in"], fees)
+    loan = _fact(spark, "loan", ["opeid", "year", "dbrr5_fed_ug_rt"], rates)
+    graduation = _fact(spark, "graduation", ["opeid", "year", "md_earn_wne_4yr"], [])
+    got = {(r.opeid, r.measure): r for r in A.peer_group_standing(inst, tuition, graduation, loan).collect()}
+
+    classes = {r.opeid: (r.control, r.c21basic) for r in inst.collect() if r.control and (r.c21basic or 0) > 0}
+    expected = 0
+    for measure, rows in (("tuition", fees), ("repayment", rates)):
+        values = {}
+        for i, _, v in rows:
+            if v and i in classes:
+                values.setdefault(i, []).append(v)
+        values = {i: sum(v) / len(v) for i, v in values.items()}
+        expected += len(values)
+        for i, v in values.items():
+            peers = [w for j, w in values.items() if classes[j] == classes[i]]
+            r = got[i, measure]
+            assert (r.peers, r.control, r.c21basic) == (len(peers), *classes[i])
+            assert r.value == pytest.approx(v) and r.peer_median == pytest.approx(statistics.median(peers))
+            assert r.share_below == pytest.approx(sum(w <= v - 1e-9 for w in peers) / len(peers))
+    assert len(got) == expected > 50
