@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from campuslake import schemas as S
 from campuslake.operators import dedupe, quality
 from campuslake.plans import analytics as A
-from campuslake.plans import clean as CL
 from campuslake.plans import dashboard as D
 from campuslake.plans import profiling as P
 from campuslake.plans import reports as R
@@ -214,21 +213,14 @@ def upsert_ipeds_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return wh.snapshot(last["snapshot_version"] if last else None)
 
 
-def load_scorecard_delivery(spark: SparkSession, folder: str, source_file: str | None = None,
-                            arrived_at: dt.datetime | None = None) -> DataFrame:
-    """What each table received when one Scorecard file was loaded (default: the latest loadable one)."""
-    wh = _wh(spark, folder)
-    prog = wh.progress().where(F.col("feed") == "scorecard")
-    if source_file is None:
-        prog = prog.where(F.col("status") == "applied").orderBy(F.col("delivery").desc()).limit(1)
-    else:
-        prog = prog.where((F.col("source_file") == source_file) & (F.col("arrived_at") == F.lit(arrived_at)))
-    rows = prog.collect()
-    if not rows:
-        raise ValueError(f"no Scorecard delivery {source_file!r} at {arrived_at}")
-    r = rows[0]
-    if r["status"] != "applied":
-        raise ValueError(f"{r['source_file']}: the file name carries no data year; nothing was loaded")
+def load_scorecard_delivery(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """What each table receives when one delivered Scorecard file is loaded (default: the latest loadable one).
+
+    The load goes on from the current dimension in a warehouse of its own, so
+    the shared one keeps to the landed tables.
+    """
+    wh = WH.branch(_wh(spark, folder), f"{WH.warehouse_root(spark)}/campuslake/load-{uuid.uuid4().hex}")
+    r = WH.load_scorecard_file(wh, T.scorecard_lines(spark, folder), source_file)
     # Institution: kept rows (first per federal aid id) that were accepted, and those rejected.
     data = [("institution", r["rows_kept"] - r["rows_rejected"], r["rows_rejected"])]
     data += [(t, r["facts_written"], r["orphans"]) for t in S.FACT_NAMES]
@@ -254,7 +246,7 @@ def institution_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_by_opeid(spark: SparkSession, folder: str) -> DataFrame:
     from campuslake.plans import alternate
-    return alternate.upsert_by_opeid(spark, clean_ipeds_rows(spark, folder))
+    return alternate.upsert_by_opeid(spark, _kept(spark, folder)[1])
 
 
 def reload_year_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +255,10 @@ def reload_year_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_available_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A new yearly directory table after every IPEDS file was appended to it."""
     from campuslake.plans import alternate
-    return alternate.append_available_columns(T.ipeds_lines(spark, folder))
+    path = f"{WH.warehouse_root(spark)}/campuslake/directory-{uuid.uuid4().hex}"
+    return alternate.append_available_columns(T.ipeds_lines(spark, folder), path)
 
 
 # -- reports -----------------------------------------------------------------

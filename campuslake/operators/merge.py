@@ -117,35 +117,37 @@ def judge_ipeds(snapshot: DataFrame, referenced: DataFrame, kept: DataFrame) ->
     """Add the snapshot rules to kept IPEDS rows: ``rules`` lists every rule broken.
 
     ``opeid_taken``: the federal aid id is held in the snapshot by another
-    campus, or claimed by an earlier kept row of this delivery.
+    campus, or claimed by an earlier accepted row of this delivery; a rejected
+    row claims nothing.
     ``opeid_in_use``: the row would change its campus's federal aid id while
     stored facts reference the old one. ``referenced`` has one column, opeid.
     """
-    claims = kept.groupBy("opeid").agg(F.min(F.struct("source_file", "line_no")).alias("_claim"))
     holders = snapshot.select(F.col("opeid").alias("_h_opeid"), F.col("unitid").alias("_holder"))
     current = snapshot.select(F.col("unitid").alias("_c_unitid"), F.col("opeid").alias("_c_opeid"))
     refs = referenced.select(F.col("opeid").alias("_r_opeid"), F.lit(True).alias("_referenced"))
     j = (
-        kept.join(claims, "opeid")
-        .join(holders, F.col("opeid") == F.col("_h_opeid"), "left")
+        kept.join(holders, F.col("opeid") == F.col("_h_opeid"), "left")
         .join(current, F.col("unitid") == F.col("_c_unitid"), "left")
         .join(refs, F.col("_c_opeid") == F.col("_r_opeid"), "left")
     )
-    taken = (
-        (F.col("_holder").isNotNull() & ~F.col("_holder").eqNullSafe(F.col("unitid")))
-        | (F.struct("source_file", "line_no") != F.col("_claim"))
-    )
+    held = F.col("_holder").isNotNull() & ~F.col("_holder").eqNullSafe(F.col("unitid"))
     in_use = (
         F.col("_c_opeid").isNotNull()
         & ~F.col("_c_opeid").eqNullSafe(F.col("opeid"))
         & F.coalesce(F.col("_referenced"), F.lit(False))
     )
+    j = j.withColumn("_held", held).withColumn("_in_use", in_use)
+    position = F.struct("source_file", "line_no")
+    claims = j.where((F.size("row_rules") == 0) & ~F.col("_held") & ~F.col("_in_use")).groupBy("opeid").agg(
+        F.min(position).alias("_claim"))
+    j = j.join(claims, "opeid", "left")
+    taken = F.col("_held") | F.coalesce(position > F.col("_claim"), F.lit(False))
     rules = F.array_compact(F.concat(
         F.col("row_rules"),
-        F.array(F.when(taken, F.lit("opeid_taken")), F.when(in_use, F.lit("opeid_in_use"))),
+        F.array(F.when(taken, F.lit("opeid_taken")), F.when(F.col("_in_use"), F.lit("opeid_in_use"))),
     ))
     return j.withColumn("rules", rules).drop(
-        "_claim", "_h_opeid", "_holder", "_c_unitid", "_c_opeid", "_r_opeid", "_referenced")
+        "_claim", "_held", "_in_use", "_h_opeid", "_holder", "_c_unitid", "_c_opeid", "_r_opeid", "_referenced")
 
 
 def merge_ipeds(snapshot: DataFrame, accepted: DataFrame, load_date: Column) -> DataFrame:
@@ -200,68 +202,51 @@ BY_OPEID_TYPES: dict[str, str] = {
 BY_OPEID_OVERWRITE = ["instnm", "latitude", "longitud", "fips", "cbsa", "cbsatype", "csa", *S.CARNEGIE_COLUMNS]
 
 
+def _inserting_pairs(pairs: DataFrame) -> DataFrame:
+    """The (campus id, federal aid id) pairs that insert when pairs apply by ``_pos`` and each id can insert once.
+
+    A pair that comes first for both its ids inserts and rules out the other
+    pairs of either; every pass finds all such pairs, until none is left.
+    """
+    inserting = pairs.limit(0)
+    pairs = pairs.checkpoint()
+    while not pairs.isEmpty():
+        first_of_campus = pairs.groupBy("unitid").agg(F.min("_pos").alias("_pos"))
+        first_of_id = pairs.groupBy("opeid").agg(F.min("_pos").alias("_pos"))
+        first = pairs.join(first_of_campus, ["unitid", "_pos"], "left_semi").join(
+            first_of_id, ["opeid", "_pos"], "left_semi")
+        inserting = inserting.unionByName(first).checkpoint()
+        pairs = pairs.join(inserting, "unitid", "left_anti").join(inserting, "opeid", "left_anti").checkpoint()
+    return inserting
+
+
 def upsert_by_opeid_delivery(snapshot: DataFrame, rows: DataFrame, load_date: Column) -> tuple[DataFrame, DataFrame]:
     """Row-by-row merge of one IPEDS delivery into a table keyed by federal aid id.
 
-    Rows apply in (file, line) order without dedupe. A row whose campus id is
-    stored under another federal aid id is rejected. A new federal aid id is
-    inserted by its first accepted row (which sets the campus id and created
-    date); every accepted row overwrites the 13 descriptive columns, so the
-    last accepted row per id gives them.
-
-    A campus first stored by this delivery is stored from its inserting row
-    on; its later rows under other ids are rejected. Which rows insert depends
-    in turn on rejections before them, so verdicts are worked out anew until
-    none changes: each pass settles at least the next row of every chain.
+    Rows apply in (file, line) order without dedupe; those with ``row_rules``
+    are rejected. A row whose federal aid id is stored overwrites the 13
+    descriptive columns there, so the last valid row per id gives them. A new
+    id is inserted with its row's campus id, unless that campus is stored
+    already: then the row is rejected.
 
     Returns (new snapshot, rejected rows).
     """
-    pos = F.struct("source_file", "line_no")
-    stored = snapshot.select(F.col("unitid").alias("_s_unitid"), F.col("opeid").alias("_s_opeid"))
-    known = snapshot.select(F.col("opeid").alias("_k_opeid"), F.lit(True).alias("_known"))
-    r = (
-        rows.join(stored, F.col("unitid") == F.col("_s_unitid"), "left")
-        .join(known, F.col("opeid") == F.col("_k_opeid"), "left")
-        .withColumn("_pos", pos)
-        .withColumn("_rej_s", F.col("_s_opeid").isNotNull() & (F.col("_s_opeid") != F.col("opeid")))
-        .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
-        .drop("_s_unitid", "_k_opeid")
-    )
-
-    def campus_inserts(df: DataFrame, rejected: Column) -> DataFrame:
-        # First accepted row per new federal aid id inserts it; its campus is stored from then on.
-        ins = (
-            df.where(~rejected & ~F.col("_known"))
-            .groupBy("opeid").agg(F.min(F.struct("_pos", "unitid")).alias("_ins"))
-            .select(F.col("_ins.unitid").alias("_i_unitid"), F.col("_ins._pos").alias("_i_pos"),
-                    F.col("opeid").alias("_i_opeid"))
-        )
-        first = ins.groupBy("_i_unitid").agg(F.min(F.struct("_i_pos", "_i_opeid")).alias("_st"))
-        return first.select(F.col("_i_unitid"), F.col("_st._i_pos").alias("_st_pos"),
-                            F.col("_st._i_opeid").alias("_st_opeid"))
-
-    r = r.withColumn("_rej", F.col("_rej_s"))
-    while True:
-        r = r.withColumn("_was", F.col("_rej")).checkpoint()
-        st = campus_inserts(r, F.col("_rej"))
-        r = r.join(st, F.col("unitid") == F.col("_i_unitid"), "left")
-        rej_d = F.col("_st_pos").isNotNull() & (F.col("_pos") > F.col("_st_pos")) & \
-            (F.col("_st_opeid") != F.col("opeid"))
-        r = r.withColumn("_rej", F.col("_rej_s") | F.coalesce(rej_d, F.lit(False))) \
-            .drop("_i_unitid", "_st_pos", "_st_opeid").checkpoint()
-        if r.where(F.col("_rej") != F.col("_was")).isEmpty():
-            break
-    rejected = F.col("_rej")
-    accepted = r.where(~rejected)
-    per_id = accepted.groupBy("opeid").agg(
-        F.min(F.struct("_pos", "unitid")).alias("_first"),
-        F.max(F.struct("_pos", *BY_OPEID_OVERWRITE)).alias("_last"),
-    ).select(
-        F.col("opeid").alias("n_opeid"),
-        F.col("_first.unitid").alias("n_unitid"),
+    placed = rows.withColumn("_pos", F.struct("source_file", "line_no"))
+    valid = placed.where(F.size("row_rules") == 0)
+    new_pairs = valid.groupBy("unitid", "opeid").agg(F.min("_pos").alias("_pos")) \
+        .join(snapshot, "opeid", "left_anti").join(snapshot, "unitid", "left_anti")
+    inserted = _inserting_pairs(new_pairs).select("opeid", F.col("unitid").alias("n_unitid"), F.col("_pos").alias("_from"))
+    last = valid.groupBy("opeid").agg(F.max(F.struct("_pos", *BY_OPEID_OVERWRITE)).alias("_last"))
+    per_id = last.join(inserted, "opeid", "left").join(
+        snapshot.select("opeid", F.lit(True).alias("_stored")), "opeid", "left",
+    ).where(F.col("_stored") | F.col("n_unitid").isNotNull()).select(
+        F.col("opeid").alias("n_opeid"), "n_unitid",
         *[F.col(f"_last.{c}").alias(f"n_{c}") for c in BY_OPEID_OVERWRITE],
         F.lit(True).alias("_in_d"),
     )
+    applied = valid.join(snapshot, "opeid", "left_semi").select("_pos").unionByName(
+        valid.join(inserted, "opeid").where(F.col("_pos") >= F.col("_from")).select("_pos"))
+    rejected_rows = placed.join(applied, "_pos", "left_anti").select(*S.LINEAGE, "unitid", "opeid")
     old = snapshot.select(*[F.col(c).alias(f"o_{c}") for c in BY_OPEID_TYPES], F.lit(True).alias("_in_s"))
     j = old.join(per_id, old["o_opeid"] == per_id["n_opeid"], "full_outer")
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
@@ -279,5 +264,4 @@ def upsert_by_opeid_delivery(snapshot: DataFrame, rows: DataFrame, load_date: Co
         else:
             v = F.when(in_d, load_date).otherwise(F.col("o_updated_at"))
         out.append(v.try_cast(t).alias(c))
-    rejected_rows = r.where(rejected).select(*S.LINEAGE, "unitid", "opeid")
     return j.select(*out), rejected_rows

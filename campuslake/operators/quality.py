@@ -58,19 +58,6 @@ def _feed_rows(feed: str, df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.lit(feed).alias("feed"), *S.LINEAGE, *cols)
 
 
-def check_required(scorecard_kept: DataFrame, ipeds_kept: DataFrame) -> DataFrame:
-    """One row per cleaned row and required column (unitid, instnm) that is null."""
-    both = _feed_rows("scorecard", scorecard_kept, ["unitid", "instnm"]).unionByName(
-        _feed_rows("ipeds", ipeds_kept, ["unitid", "instnm"])
-    )
-    exploded = both.select(
-        "feed", *S.LINEAGE,
-        F.explode(rule_array([("unitid", F.col("unitid").isNull()), ("instnm", F.col("instnm").isNull())]))
-        .alias("column_name"),
-    )
-    return exploded
-
-
 def domain_entries() -> Column:
     """Per staged Scorecard row: (column_name, raw_value) of each coded cell outside its allowed values."""
     checks = [(c, C.domain_invalid(F.col(c), lo, hi)) for c, (lo, hi) in S.DOMAINS.items()]
@@ -100,23 +87,6 @@ def explode_entries(df: DataFrame, keep: list[str], column: str, fields: list[st
     return df.select(*keep, F.explode(column).alias("_e")).select(*keep, *[F.col(f"_e.{f}").alias(f) for f in fields])
 
 
-def check_domains(scorecard_kept: DataFrame) -> DataFrame:
-    """Scorecard rows whose coded columns fall outside their allowed values; raw text of the cell."""
-    checks = [(c, C.domain_invalid(F.col(c), lo, hi)) for c, (lo, hi) in S.DOMAINS.items()]
-    checks.append(("main", C.flag_invalid(F.col("t_main"), F.col("d_main"))))
-    entries = [
-        F.when(cond, F.struct(F.lit(c).alias("column_name"), F.col(f"t_{c}").alias("raw_value")))
-        for c, cond in checks
-    ]
-    # A cell that breaks its rule is present and no null token, so its token-cleaned text is its raw text.
-    raw = [f"t_{c}" for c in ("control", "region", "preddeg", "highdeg")]
-    df = scorecard_kept.select(*S.LINEAGE, *S.DOMAINS, "t_main", "d_main", *raw)
-    return (
-        df.select(*S.LINEAGE, F.explode(F.array_compact(F.array(*entries))).alias("_bad"))
-        .select(*S.LINEAGE, "_bad.column_name", "_bad.raw_value")
-    )
-
-
 def _bounds_entries(text_cols: list[str], int_cols: list[str]) -> Column:
     entries = []
     for c in text_cols:
@@ -129,24 +99,6 @@ def _bounds_entries(text_cols: list[str], int_cols: list[str]) -> Column:
     return F.array_compact(F.array(*entries))
 
 
-def check_type_bounds(scorecard_kept: DataFrame, ipeds_kept: DataFrame) -> DataFrame:
-    """Cleaned values the warehouse types cannot hold: over-long text, integers outside 32 bits."""
-    sc_ints = S.SCORECARD_INT_COLUMNS
-    sc = scorecard_kept.select(
-        F.lit("scorecard").alias("feed"), *S.LINEAGE,
-        _bounds_entries(list(S.TEXT_LIMITS), sc_ints).alias("_bad"),
-    )
-    ip = ipeds_kept.select(
-        F.lit("ipeds").alias("feed"), *S.LINEAGE,
-        _bounds_entries(["instnm"], S.IPEDS_INT_COLUMNS).alias("_bad"),
-    )
-    return (
-        sc.unionByName(ip)
-        .select("feed", *S.LINEAGE, F.explode("_bad").alias("_b"))
-        .select("feed", *S.LINEAGE, "_b.column_name", "_b.detail")
-    )
-
-
 def check_unique_keys(scorecard_clean: DataFrame, ipeds_clean: DataFrame) -> DataFrame:
     """Keys (unitid, opeid) that repeat within one delivered file, with their row counts."""
     rows = _feed_rows("scorecard", scorecard_clean, ["unitid", "opeid"]).unionByName(

@@ -3,13 +3,11 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Both operators here split the ordering key into bounded groups instead:
 
-* ``dense_positions`` numbers rows ordered by (file, line). Lines are
-  grouped into buckets of consecutive line numbers; one small aggregation
-  counts rows per bucket, a running sum over those counts (one row per
-  bucket) gives each bucket's offset, and a window partitioned by bucket
-  numbers rows inside it. A bucket never holds more rows than its width, so
-  no task grows with the data, and the ids depend only on the data, not on
-  how Spark split it: a recomputed partition gets the same ids.
+* ``dense_positions`` numbers rows ordered by (file, line) with a running
+  count over slices of consecutive line numbers. A slice never holds more
+  rows than its width, so no task grows with the data, and the ids depend
+  only on the data, not on how Spark split it: a recomputed partition gets
+  the same ids.
 * ``global_rank`` ranks by a value: rows are range-partitioned on it (equal
   values land in one partition), ranked within each partition, and shifted
   by the number of rows in earlier partitions.
@@ -22,30 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BUCKET_WIDTH = 1 << 16
+from campuslake.operators.running import running_total
+
+SLICE_WIDTH = 1 << 16
 
 
 def dense_positions(df: DataFrame, group: str, seq: str, name: str, start: int = 0,
-                    width: int = BUCKET_WIDTH) -> tuple[DataFrame, int]:
+                    width: int = SLICE_WIDTH) -> DataFrame:
     """Add ``name`` = start + 1-based position of each row ordered by (``group``, ``seq``); no gaps.
 
-    (``group``, ``seq``) must identify rows (a file and a line number); ``group``
-    is a string column. Returns the numbered frame and its row count.
+    (``group``, ``seq``) must identify rows: a file and a line number.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(width)))
-    counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket of line numbers: the running sum runs over a table far smaller than the data.
-    running = Window.orderBy(group, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-                            "_n").collect()
-    total = sum(r["_n"] for r in offsets)
-    table = df.sparkSession.createDataFrame(
-        [(r[group], r["_bucket"], r["_offset"]) for r in offsets],
-        f"`{group}` STRING, _bucket BIGINT, _offset BIGINT")
-    within = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(seq))
-    numbered = bucketed.join(F.broadcast(table), [group, "_bucket"]).withColumn(
-        name, (F.lit(start) + F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
-    return numbered, total
+    placed = running_total(df, [group], F.floor(F.col(seq) / F.lit(width)), [seq], F.lit(1), "_place")
+    # One row per file.
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).select(
+        group, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(offsets, group).withColumn(
+        name, (F.lit(start) + F.col("_offset") + F.col("_place")).cast("bigint")).drop("_offset", "_place")
 
 
 def global_rank(df: DataFrame, order: list, name: str, partitions: int | None = None) -> DataFrame:

@@ -296,8 +296,9 @@ def yearly_trend_confidence_band(tuition: DataFrame, loan: DataFrame, replicates
         w = F.when(F.col("_u") < F.lit(cdf[i]), F.lit(i)).otherwise(w)
     weighted = rep.withColumn("_u", u).withColumn("_w", w)
     per_rep = weighted.groupBy("year", "b").agg(
-        (F.sum(F.col("_w") * F.col("sum_in")) / F.sum(F.col("_w") * F.col("in_pairs"))).alias("_mi"),
-        (F.sum(F.col("_w") * F.col("sum_rate")) / F.sum(F.col("_w") * F.col("rate_pairs"))).alias("_mr"),
+        # A replicate that draws no key of a year has no mean.
+        F.try_divide(F.sum(F.col("_w") * F.col("sum_in")), F.sum(F.col("_w") * F.col("in_pairs"))).alias("_mi"),
+        F.try_divide(F.sum(F.col("_w") * F.col("sum_rate")), F.sum(F.col("_w") * F.col("rate_pairs"))).alias("_mr"),
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     band = per_rep.groupBy("year").agg(

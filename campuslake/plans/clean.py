@@ -132,15 +132,3 @@ def clean_ipeds_rows(lines: DataFrame) -> DataFrame:
 def sat_parts_present() -> Column:
     """How many of the three raw SAT midpoints of a staged row survive cleaning (0-3)."""
     return sum(C.clean_double(f"t_{c}", F.col(f"d_{c}")).isNotNull().cast("int") for c in SAT_PARTS).cast("int")
-
-
-def sat_composite_scores(extract: DataFrame) -> DataFrame:
-    """Per cleaned Scorecard row: the SAT composite midpoint and how many of its parts survived."""
-    staged = scorecard_kept(scorecard_staged(extract))
-    return staged.select(
-        *S.LINEAGE,
-        "opeid",
-        "year",
-        C.to_int32(F.col("satvrmid") + F.col("satmtmid") + F.col("satwrmid")).alias("satcmmid"),
-        sat_parts_present().alias("parts_present"),
-    )

@@ -46,6 +46,8 @@ from campuslake.operators import quality as Q
 from campuslake.operators.dedupe import keep_first
 from campuslake.operators.surrogate import dense_positions
 from campuslake.plans import clean as CL
+from campuslake.sources import csv_files as CF
+from campuslake.sources import ipeds_lines as IL
 from campuslake.sources import tables
 
 PROGRESS_SCHEMA = S.struct_of({
@@ -219,6 +221,24 @@ def _require_extension(before: list, listed: list) -> None:
                                     f"when it was staged and has {now['lines']} now")
 
 
+def _scorecard_staging(extract: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Cleaned rows of the given deliveries with the results of every row-local check."""
+    keys = F.broadcast(_delivery_keys(deliveries, "scorecard"))
+    landed = extract.join(keys.drop("delivery"), ["source_file", "arrived_at"], "left_semi")
+    sc = CL.scorecard_staged(landed).join(keys, ["source_file", "arrived_at"])
+    checks = sc.select(
+        "*",
+        Q.scorecard_row_rules(sc).alias("row_rules"),
+        Q.domain_entries().alias("domain_bad"),
+        Q.scorecard_bounds_entries().alias("bounds_bad"),
+        Q.required_entries().alias("required_bad"),
+        CL.sat_parts_present().alias("parts_present"),
+    )
+    return CL.finish_scorecard(
+        checks,
+        carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "null_causes", "delivery"))
+
+
 def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     """Clean the deliveries not staged yet and store them partitioned by delivery.
 
@@ -242,21 +262,7 @@ def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
     # One row per new delivery, so broadcasting the keys is bounded by the number of deliveries.
     keys = spark.createDataFrame([r.asDict() for r in new], schema=_delivery_schema())
 
-    sc_new = extract.where(F.col("arrived_at") >= F.lit(first_new)).join(
-        F.broadcast(_delivery_keys(keys, "scorecard").drop("delivery")), ["source_file", "arrived_at"], "left_semi")
-    sc = CL.scorecard_staged(sc_new).join(
-        F.broadcast(_delivery_keys(keys, "scorecard")), ["source_file", "arrived_at"])
-    checks = sc.select(
-        "*",
-        Q.scorecard_row_rules(sc).alias("row_rules"),
-        Q.domain_entries().alias("domain_bad"),
-        Q.scorecard_bounds_entries().alias("bounds_bad"),
-        Q.required_entries().alias("required_bad"),
-        CL.sat_parts_present().alias("parts_present"),
-    )
-    sc_final = CL.finish_scorecard(
-        checks,
-        carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "null_causes", "delivery"))
+    sc_final = _scorecard_staging(extract.where(F.col("arrived_at") >= F.lit(first_new)), keys)
 
     ip_new = lines.where(F.col("arrived_at") >= F.lit(first_new)).join(
         F.broadcast(_delivery_keys(keys, "ipeds").select("arrived_at")), ["arrived_at"], "left_semi")
@@ -378,8 +384,9 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     held = new_snapshot.select("opeid").where(F.col("opeid").isNotNull())
     facts = rows.join(held, "opeid", "left_semi")
     orphans = rows.join(held, "opeid", "left_anti")
-    numbered, facts_written = dense_positions(facts, "source_file", "line_no", "_fact_id", start=next_id)
-    numbered = numbered.withColumn("load", F.lit(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = dense_positions(facts, "source_file", "line_no", "_fact_id", start=next_id) \
+        .withColumn("load", F.lit(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    facts_written = numbered.count()
     writes = [history]
     for table, (id_col, measures) in S.FACT_TABLES.items():
         out = numbered.select(F.col("_fact_id").alias(id_col), "opeid", "year", *measures, *S.LINEAGE, "load")
@@ -461,6 +468,50 @@ def apply_ipeds(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
     return result
 
 
+def branch(wh: Warehouse, path: str) -> Warehouse:
+    """A warehouse at ``path`` that goes on from another's dimension, without its facts."""
+    new = Warehouse(wh.spark, path)
+    last = wh._last_progress()
+    if last:
+        if last["snapshot_version"]:
+            _write(wh.snapshot(last["snapshot_version"]), new.p("institution", f"v={last['snapshot_version']}"))
+        if last["referenced_version"]:
+            _write(wh.referenced(last["referenced_version"]), new.p("referenced", f"v={last['referenced_version']}"))
+        _progress_row(new, last.asDict())
+    return new
+
+
+def load_scorecard_file(wh: Warehouse, lines: DataFrame, source_file: str | None = None) -> dict:
+    """Load one delivered Scorecard CSV file: merge the dimension, then append its facts.
+
+    ``lines`` holds files line by line; the default is the latest that can be
+    loaded. A file that lacks a wanted column or whose name has no data year
+    raises ``RejectedRows`` before anything is written. Returns the progress row.
+    """
+    files = IL.header_drift(lines, S.SCORECARD_COLUMNS).withColumn("year", C.year_from_academic_name("source_file")).join(
+        lines.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at")), "source_file")
+    if source_file is None:
+        files = files.where(F.col("year").isNotNull() & (F.size("missing") == 0)) \
+            .orderBy(F.col("arrived_at").desc(), F.col("source_file").desc())
+    else:
+        files = files.where(F.col("source_file") == source_file)
+    file = files.first()
+    if file is None:
+        raise RejectedRows(f"no such Scorecard file to load: {source_file or 'none is complete and has a data year'}")
+    if file["missing"]:
+        raise RejectedRows(f"{source_file}: wanted columns are missing: {', '.join(file['missing'])}")
+    if file["year"] is None:
+        raise RejectedRows(f"{source_file}: the file name carries no data year")
+    prev = wh._last_progress()
+    landed = CF.scorecard_rows(lines.where(F.col("source_file") == file["source_file"]))
+    delivery = {"feed": "scorecard", "arrived_at": file["arrived_at"], "source_file": file["source_file"],
+                "data_year": file["year"], "lines": landed.count(), "delivery": prev["delivery"] + 1 if prev else 1}
+    with session_settings(wh.spark, LOAD_SETTINGS):
+        keys = wh.spark.createDataFrame([delivery], _delivery_schema())
+        _write(_scorecard_staging(landed, keys), wh.p("staging", "scorecard"), ["delivery"])
+        return apply_scorecard(wh, delivery, prev)
+
+
 # The loader persists a delivery's intermediate frames and reads them in several writes. Letting
 # adaptive execution coalesce their partitions keeps those writes from running one task per
 # configured shuffle partition when a delivery is small.

@@ -56,7 +56,7 @@ def test_encoding_bom_quotes_and_header_binding(spark):
     assert clean[("shard-001", 2)].csa == -2
 
 
-def test_append_available_columns_fills_only_carried_columns(spark):
+def test_append_available_columns_fills_only_carried_columns(spark, tmp_path):
     from campuslake.plans import alternate
 
     # Made-up files: the first lacks CSA, the second carries a Carnegie code that must never be written.
@@ -64,10 +64,16 @@ def test_append_available_columns_fills_only_carried_columns(spark):
         "landing/ipeds/2022-10-04/shard-000/HD_2021.csv": [b"UNITID,OPEID,INSTNM,CBSA", b"1,100,Alder,123"],
         "landing/ipeds/2022-10-04/shard-001/HD_2021.csv": [b"UNITID,OPEID,INSTNM,CSA,C21BASIC", b"2,200,Birch,7,15"],
     }
-    rows = {r.unitid: r for r in alternate.append_available_columns(_lines(spark, files)).collect()}
+    table = alternate.append_available_columns(_lines(spark, files), str(tmp_path / "directory"))
+    rows = {r.unitid: r for r in table.collect()}
     assert (rows[1].cbsa, rows[1].csa, rows[1].c21basic) == (123, None, None)
     assert (rows[2].cbsa, rows[2].csa, rows[2].c21basic) == (None, 7, None)
     assert rows[1].year == 2021
+    assert alternate.append_available_columns(_lines(spark, files), str(tmp_path / "directory")).count() == 4
+    # A caller's table keeps its rows; columns that no file carries stay null.
+    spark.createDataFrame([(9, "kept", "x")], "unitid INT, instnm STRING, note STRING").write.parquet(str(tmp_path / "own"))
+    own = alternate.append_available_columns(_lines(spark, files), str(tmp_path / "own")).orderBy("unitid").collect()
+    assert [tuple(r) for r in own] == [(1, "Alder", None), (2, "Birch", None), (9, "kept", "x")]
 
 
 def test_empty_first_fields_keep_their_place(spark):

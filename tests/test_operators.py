@@ -82,6 +82,7 @@ def test_upsert_by_opeid_first_sets_id_last_wins(spark):
     for c in M.BY_OPEID_OVERWRITE:
         if c != "instnm":
             rows = rows.withColumn(c, F.lit(None).cast(M.BY_OPEID_TYPES[c]))
+    rows = rows.withColumn("row_rules", F.array().cast("array<string>"))
     new, rejected = M.upsert_by_opeid_delivery(snap, rows, load)
     assert [(r.opeid, r.unitid, r.instnm) for r in new.collect()] == [(100, 1, "B")]
     assert rejected.count() == 0
@@ -105,9 +106,8 @@ def test_dense_positions_are_gap_free_and_ordered(spark):
     # Line numbers with gaps across two files and bucket boundaries.
     data = [("b.csv", n) for n in range(2, 300, 3)] + [("a.csv", n) for n in range(2, 200000, 997)]
     df = spark.createDataFrame(data, "source_file STRING, line_no BIGINT")
-    numbered, total = dense_positions(df.repartition(7), "source_file", "line_no", "id", start=10, width=1024)
+    numbered = dense_positions(df.repartition(7), "source_file", "line_no", "id", start=10, width=1024)
     got = sorted((r.source_file, r.line_no, r.id) for r in numbered.collect())
-    assert total == len(data)
     assert [g[2] for g in got] == list(range(11, 11 + len(data)))
 
 
@@ -122,18 +122,30 @@ def test_global_rank_matches_sql_rank(spark):
     assert got == expected
 
 
-def test_upsert_by_opeid_follows_chains_of_any_length(spark):
-    # Each campus is displaced from one id and inserts the next, so a verdict hangs on all before it.
-    rows = [(c, 100 + c + step) for c in range(1, 8) for step in (-1, 0)]
-    lines = [("f", dt.datetime(2022, 1, 1), i, c, o, *[None] * len(M.BY_OPEID_OVERWRITE)) for i, (c, o) in enumerate(rows)]
-    types = {**{k: "string" for k in ("source_file",)}, "arrived_at": "timestamp", "line_no": "bigint", "unitid": "bigint", "opeid": "bigint",
-             **{c: M.BY_OPEID_TYPES[c] for c in M.BY_OPEID_OVERWRITE}}
-    new, _ = M.upsert_by_opeid_delivery(spark.createDataFrame([], S.struct_of(M.BY_OPEID_TYPES)),
-                                        spark.createDataFrame(lines, S.struct_of(types)), F.current_date())
-    stored, campus_of = {}, {}
-    for campus, opeid in rows:
-        if stored.get(campus, opeid) == opeid:
-            if opeid not in campus_of:
-                campus_of[opeid] = campus
-                stored[campus] = opeid
-    assert {r.opeid: r.unitid for r in new.collect()} == campus_of
+def test_upsert_by_opeid_equals_applying_row_by_row(spark):
+    import random
+
+    draw = random.Random(3)
+    chain = [(c, 100 + c + step) for c in range(1, 8) for step in (-1, 0)]
+    rows = chain + [(draw.randrange(20, 40), draw.randrange(120, 140)) for _ in range(120)]
+    invalid = {i for i in range(len(chain), len(rows)) if draw.random() < 0.2}
+    lines = [("f", dt.datetime(2022, 1, 1), i, c, o, f"row {i}", ["length"] if i in invalid else [])
+             for i, (c, o) in enumerate(rows)]
+    df = spark.createDataFrame(lines, "source_file STRING, arrived_at TIMESTAMP, line_no BIGINT, unitid BIGINT, "
+                                      "opeid BIGINT, instnm STRING, row_rules ARRAY<STRING>")
+    for c in M.BY_OPEID_OVERWRITE:
+        if c != "instnm":
+            df = df.withColumn(c, F.lit(None).cast(M.BY_OPEID_TYPES[c]))
+    held = {125: (30, "held"), 126: (90, "held")}
+    snapshot = spark.createDataFrame([tuple({"opeid": o, "unitid": c, "instnm": n}.get(k) for k in M.BY_OPEID_TYPES)
+                                      for o, (c, n) in held.items()], S.struct_of(M.BY_OPEID_TYPES))
+    new, rejected = M.upsert_by_opeid_delivery(snapshot, df, F.current_date())
+    lost = set()
+    for i, (campus, opeid) in enumerate(rows):
+        if i in invalid or (opeid not in held and campus in {c for c, _ in held.values()}):
+            lost.add(i)
+        else:
+            held[opeid] = (held.get(opeid, (campus,))[0], f"row {i}")
+    assert held[106][0] == 7  # the end of the chain
+    assert {r.opeid: (r.unitid, r.instnm) for r in new.collect()} == held
+    assert {r.line_no for r in rejected.collect()} == lost
