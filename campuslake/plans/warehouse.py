@@ -35,7 +35,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -221,6 +221,18 @@ def _require_extension(before: list, listed: list) -> None:
                                     f"when it was staged and has {now['lines']} now")
 
 
+def _appended(before: list, landed: list) -> list:
+    """The staged deliveries followed by those of new files, which must all come later: none may add to a staged one."""
+    def place(d) -> tuple:
+        # An IPEDS delivery is every file of one arrival, whatever their names.
+        return d["arrived_at"], d["feed"] == "ipeds", "" if d["feed"] == "ipeds" else d["source_file"]
+
+    if before and landed and place(landed[0]) <= place(before[-1]):
+        raise ChangedDeliveries(f"{landed[0]['source_file']}, arrived {landed[0]['arrived_at']}, landed after it or "
+                                "later deliveries were staged")
+    return before + [Row(**{**d.asDict(), "delivery": len(before) + d["delivery"]}) for d in landed]
+
+
 def _scorecard_staging(extract: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Cleaned rows of the given deliveries with the results of every row-local check."""
     keys = F.broadcast(_delivery_keys(deliveries, "scorecard"))
@@ -239,22 +251,31 @@ def _scorecard_staging(extract: DataFrame, deliveries: DataFrame) -> DataFrame:
         carry=("row_rules", "domain_bad", "bounds_bad", "required_bad", "parts_present", "null_causes", "delivery"))
 
 
-def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame) -> list:
+def _listed(wh: Warehouse) -> list:
+    """Staged deliveries in order, one driver-side row each."""
+    return wh.deliveries().orderBy("delivery").collect() if _exists(wh.spark, wh.p("deliveries")) else []
+
+
+def stage(wh: Warehouse, extract: DataFrame, lines: DataFrame, complete: bool = True) -> list:
     """Clean the deliveries not staged yet and store them partitioned by delivery.
 
     Returns the ordered delivery list as driver-side rows (one per delivery).
-    Deliveries land in arrival order, so new ones extend the list; only
-    their rows are read past the arrival filter and cleaned. Anything else,
-    such as lines that landed after their delivery was staged, stops the job
-    with ``ChangedDeliveries``.
+    The tables hold all landed rows, or with ``complete=False`` only those of
+    files not read before. Deliveries land in arrival order, so new ones
+    extend the list; only their rows are cleaned. Anything else, such as
+    lines that landed after their delivery was staged, stops the job with
+    ``ChangedDeliveries``.
     """
     spark = wh.spark
     absent = [c for c in S.SCORECARD_COLUMNS if c not in extract.columns]
     if absent:
         raise ValueError(f"Scorecard deliveries lack wanted columns: {', '.join(absent)}")
     listed = delivery_list(extract, lines).orderBy("delivery").collect()
-    before = wh.deliveries().orderBy("delivery").collect() if _exists(spark, wh.p("deliveries")) else []
-    _require_extension(before, listed)
+    before = _listed(wh)
+    if complete:
+        _require_extension(before, listed)
+    else:
+        listed = _appended(before, listed)
     new = listed[len(before):]
     if not new:
         return listed
@@ -546,12 +567,10 @@ def run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after:
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
     with session_settings(wh.spark, LOAD_SETTINGS):
-        return _run_pending(wh, extract, lines, stop_after, on_error)
+        return _apply_pending(wh, stage(wh, extract, lines), stop_after, on_error)
 
 
-def _run_pending(wh: Warehouse, extract: DataFrame, lines: DataFrame, stop_after: int | None,
-                 on_error: str = "quarantine") -> int:
-    listed = stage(wh, extract, lines)
+def _apply_pending(wh: Warehouse, listed: list, stop_after: int | None = None, on_error: str = "quarantine") -> int:
     done = {r["delivery"]: r for r in wh.progress().collect()}
     prev = None
     applied = 0
@@ -579,7 +598,7 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, size and modification time of every file of the landed feed tables; contents are not read."""
     paths = [tables.table_path(folder, name) for name in ("scorecard_extract", "ipeds_lines")]
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths) \
-        .select("path", "length", "modificationTime")
+        .select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
 
 
 def _identity(files: DataFrame) -> str:
@@ -590,8 +609,8 @@ def _identity(files: DataFrame) -> str:
 def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -> Warehouse:
     """The folder's warehouse, brought up to date with its landed files.
 
-    New files extend the warehouse: only their deliveries are cleaned and
-    applied, and a job stopped part-way goes on from the progress log. Where a
+    New files extend the warehouse: only they are read, their deliveries cleaned
+    and applied, and a job stopped part-way goes on from the progress log. Where a
     file read before has changed or gone, or lines landed late, the next build
     starts beside the old one and loads everything. ``log`` records which
     files each finished update covered, so jobs over unchanged files start
@@ -610,21 +629,27 @@ def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -
             return Warehouse(spark, f"{base}/build-{latest}")
     for build in itertools.count(latest):
         wh = Warehouse(spark, f"{base}/build-{build}")
+        extract, lines = tables.scorecard_extract(spark, folder), tables.ipeds_lines(spark, folder)
+        complete = not _exists(spark, wh.p("landed"))
         new_files = files
-        if _exists(spark, wh.p("landed")):
+        if not complete:
             seen = spark.read.parquet(wh.p("landed"))
             if not seen.join(files, files.columns, "left_anti").isEmpty():
                 continue
             new_files = files.join(seen, files.columns, "left_anti")
-        new_files.write.mode("append").parquet(wh.p("landed"))
-        extract, lines = tables.scorecard_extract(spark, folder), tables.ipeds_lines(spark, folder)
+            # The names of the files landed since the last update; Spark then opens no other file.
+            is_new = F.col("_metadata.file_path").isin([r.path for r in new_files.select("path").collect()])
+            extract, lines = extract.where(is_new), lines.where(is_new)
         try:
-            if loaded:
-                run_pending(wh, extract, lines)
-            else:
-                stage(wh, extract, lines)
+            if complete or not new_files.isEmpty():
+                stage(wh, extract, lines, complete)
+                # Written after staging: files of a staging that was stopped count as new again.
+                new_files.write.mode("append").parquet(wh.p("landed"))
         except ChangedDeliveries:
             continue
+        if loaded:
+            with session_settings(spark, LOAD_SETTINGS):
+                _apply_pending(wh, _listed(wh))
         spark.createDataFrame([(build, identity, loaded)], "build INT, files STRING, loaded BOOLEAN") \
             .write.mode("append").parquet(f"{base}/log")
         return wh
