@@ -122,7 +122,7 @@ def _found(docs: DataFrame, benchmark: DataFrame, window: int, cut: bool) -> Dat
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // PASS_CHARS) or 1
     for i in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
         rows = part.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.encode("text", "UTF-8")).collect()
         phrases = Phrases(((name, text) for name, text in rows), window)
         docs = docs.mapInArrow(_search(phrases, cut and i == passes - 1), docs.schema)

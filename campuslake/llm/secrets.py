@@ -102,7 +102,8 @@ def log_ratio(token: Column, model: list[float]) -> Column:
 
 def _samples(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Labelled tokens: secrets of known format, and the other words of a bounded number of documents."""
-    secrets = found.select(F.explode(F.concat(*FORMATS)).alias("m")).select(F.col("m.value").alias("token")).limit(SAMPLE_SECRETS)
+    secrets = found.select(F.explode(F.concat(*FORMATS)).alias("m")).select(F.col("m.value").alias("token")) \
+        .orderBy(F.xxhash64("token")).limit(SAMPLE_SECRETS)
     chosen = docs.select("text", F.xxhash64("doc_id", "text").alias("key")).orderBy("key").limit(SAMPLE_DOCS)
     words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
     plain = words.where(~F.col("token").rlike("|".join(HINTS["access"] + HINTS["hex"])))
