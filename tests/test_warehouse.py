@@ -43,6 +43,56 @@ def test_facts_reference_the_dimension(built):
     assert built.fact("tuition").join(inst, "opeid", "left_anti").count() == 0
 
 
+def _replayed(wh):
+    """Every cleaned row applied one after the other in plain Python: dimension, versions per delivery and fact keys."""
+    staged = {"scorecard": wh.staged_scorecard().collect(), "ipeds": wh.staged_ipeds().collect()}
+    campuses, versions, facts = {}, set(), []
+    for d in wh.deliveries().orderBy("delivery").collect():
+        rows = sorted((r for r in staged[d.feed] if r.delivery == d.delivery and r.year is not None and r.opeid is not None),
+                      key=lambda r: (r.source_file, r.line_no))
+        before = {u: dict(c) for u, c in campuses.items()}
+        holders = {c["opeid"]: u for u, c in campuses.items() if c["opeid"] is not None}
+        referenced = {f[1] for f in facts}
+        key = "opeid" if d.feed == "scorecard" else "unitid"
+        seen = set()
+        for r in rows:
+            if r[key] is None or r[key] in seen:
+                continue
+            seen.add(r[key])
+            known = campuses.get(r.unitid)
+            if r.row_rules or holders.get(r.opeid, r.unitid) != r.unitid:
+                continue
+            if d.feed == "ipeds" and known and known["opeid"] not in (None, r.opeid) and known["opeid"] in referenced:
+                continue
+            if not known:
+                known = campuses[r.unitid] = {**dict.fromkeys(S.INSTITUTION_COLUMNS), "unitid": r.unitid, "opeid": r.opeid}
+                if d.feed == "ipeds":
+                    known["created_at"] = r.created_at
+            if d.feed == "scorecard":
+                known.update({c: r[c] for c in S.SCORECARD_DIMENSION_COLUMNS})
+            else:
+                holders[r.opeid] = r.unitid
+                known.update({c: r[c] for c in (*S.IPEDS_OVERWRITE_COLUMNS, "updated_at")})
+                known.update({c: r[c] for c in S.CARNEGIE_COLUMNS if r[c] is not None})
+        for u, c in campuses.items():
+            if any(c[x] != before.get(u, {}).get(x) for x in c if x != "updated_at"):
+                versions.add((d.delivery, u))
+        if d.feed == "scorecard":
+            held = {c["opeid"] for c in campuses.values()}
+            for r in rows:
+                if r.opeid in held:
+                    facts.append((len(facts) + 1, r.opeid, r.year, r.tuitionfee_in, r.source_file, r.line_no))
+    return campuses, versions, facts
+
+
+def test_loads_equal_rows_applied_one_by_one(built):
+    campuses, versions, facts = _replayed(built)
+    assert {r.unitid: r.asDict() for r in built.institution().collect()} == campuses
+    assert {(r.delivery_seq, r.unitid) for r in built.history().collect()} == versions
+    stored = built.fact("tuition").select("tuition_id", "opeid", "year", "tuitionfee_in", "source_file", "line_no")
+    assert sorted(tuple(r) for r in stored.collect()) == facts
+
+
 def test_every_line_is_accounted_for(spark, built, sf0001):
     # Each distinct cleaned Scorecard line either became facts or was quarantined as an orphan.
     clean = built.clean_scorecard().count()
