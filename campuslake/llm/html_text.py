@@ -2,15 +2,20 @@
 
 A page is cut into flat text blocks at the borders of block elements. Each
 block is described by its words and its link density, by those of the blocks
-before and after it, and by whether it stands in an element named for content
-or for page furniture. A decision tree, trained on the small table of labelled
-blocks below, keeps the blocks of the article.
+before and after it, and by whether it stands in an element for content or for
+page furniture. A decision tree, trained on the small table of labelled blocks
+below, keeps the blocks of the article.
+
+Forms and containers with names like ``sidebar`` are mostly furniture, but some
+wrap the whole article. The tree judges their blocks by words and links alone;
+they count where they hold more text than the rest of the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -20,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page, and comments.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|template|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSEEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>|"""
+                    r"<(script|style|title|template|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(?:(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|[!?/][^>]*>)""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -28,12 +34,17 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = {"article", "main"}
-FURNITURE_TAGS = set("nav header footer aside form menu button dialog noscript fieldset".split())
+FURNITURE_TAGS = set("nav header footer aside menu button dialog noscript".split())
+FORM_TAGS = {"form", "fieldset"}
 CONTENT_WORDS = set("article content post entry story main maintext articlebody".split())
 FURNITURE_WORDS = set("ad ads advert advertisement adsense banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
                       "cookies dialog disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice "
                       "popup promo promoted related reply respond search share sharing sidebar signup social sponsor sponsored "
                       "subscribe subscription toolbar widget complementary".split())
+#: Names that start so tell what is around or missing, not what the element is: ``has-sidebar``.
+ABOUT_OTHERS = {"has", "with", "no", "without"}
+#: Words from which a block is long, and the link density up to which it has few links.
+LONG_WORDS, FEW_LINKS = 25, 0.3
 
 #: Labelled blocks: place (1 in content, -1 in page furniture, 0 neither), then words and link density of the block,
 #: of the one before and of the one after, then 1 for text of the article.
@@ -52,37 +63,54 @@ BLOCKS = (
     (0, 2, 1.0, 2, 1.0, 3, 1.0, 0), (0, 30, 0.9, 4, 1.0, 3, 1.0, 0), (0, 5, 0.0, 1, 1.0, 2, 1.0, 0),
     (0, 3, 0.0, 6, 0.5, 4, 0.0, 0), (0, 8, 0.8, 70, 0.0, 60, 0.0, 0), (0, 6, 0.0, 4, 0.0, 0, 0.0, 0),
     (0, 40, 0.7, 50, 0.0, 2, 1.0, 0), (0, 1, 0.0, 0, 0.0, 1, 1.0, 0), (0, 12, 0.6, 3, 0.0, 5, 0.9, 0),
+    (0, 2, 0.0, 0, 0.0, 40, 0.0, 1), (0, 3, 0.0, 1, 1.0, 50, 0.0, 1), (0, 1, 0.0, 40, 0.0, 60, 0.0, 1),
+    (0, 2, 1.0, 0, 0.0, 40, 0.0, 0), (0, 3, 1.0, 60, 0.0, 50, 0.0, 0), (0, 45, 1.0, 40, 0.0, 0, 0.0, 0),
 )
 
 
-def _place(tag: str, attributes: str, around: int) -> int:
-    """1 inside content, -1 inside page furniture, 0 inside neither. Furniture holds no content, but a header in an
-    article is the article's own."""
-    if around < 0 or tag in ("body", "html"):
+def _furniture_name(attributes: str) -> tuple[str, bool]:
+    """The furniture words among an element's names, and whether other names stand for content.
+
+    A name of one word says more than a word within a longer name: ``post comments-open`` is a post.
+    """
+    names = [re.findall("[a-z]+", n) for m in NAMES.findall(attributes) for n in "".join(m).lower().split()]
+    names = [n for n in names if n and n[0] not in ABOUT_OTHERS]
+    alone, every = {n[0] for n in names if len(n) == 1}, {w for n in names for w in n}
+    furniture = (alone if alone & CONTENT_WORDS else every) & FURNITURE_WORDS
+    return " ".join(sorted(furniture)), bool(every & CONTENT_WORDS)
+
+
+def _place(tag: str, attributes: str, around: tuple[int, str]) -> tuple[int, str]:
+    """1 inside content, -1 inside page furniture, 0 inside neither; then the furniture-like name of the container
+    around, if any. A header in an article is the article's own."""
+    place, container = around
+    if place < 0 or tag in ("body", "html"):
         return around
-    names = set(re.split(r"[^a-z]+", " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))).lower()))
-    if tag in CONTENT_TAGS:
-        return -1 if names & FURNITURE_WORDS else 1
-    if tag == "header" and around > 0:
+    if tag == "main":
+        return 1, ""
+    if tag == "header" and place > 0:
         return around
-    if tag in FURNITURE_TAGS or names & FURNITURE_WORDS:
-        return -1
-    return 1 if names & CONTENT_WORDS else around
+    if tag in FURNITURE_TAGS:
+        return -1, container
+    name, content = _furniture_name(attributes)
+    if name or tag in FORM_TAGS:
+        return int(tag in CONTENT_TAGS), name or "form"
+    return (1 if content or tag in CONTENT_TAGS else place), container
 
 
-def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """Blocks of a page in order: text, words, share of words in links, and place."""
-    blocks: list[tuple[str, int, float, int]] = []
+def text_blocks(page: str) -> list[tuple[str, int, float, int, str]]:
+    """Blocks of a page in order: text, words, share of words in links, place, and name of a furniture-like container."""
+    blocks: list[tuple[str, int, float, int, str]] = []
     parts: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, int]] = [("", 0)]
+    around: list[tuple[str, tuple[int, str]]] = [("", (0, ""))]
     link = False
 
     def end() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), around[-1][1]))
+            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), *around[-1][1]))
         parts.clear()
         linked.clear()
 
@@ -147,11 +175,25 @@ def block_tree() -> Tree:
 
 
 def main_text(page: str | None) -> str:
-    """Article text of a page: kept blocks in page order, one to a line; empty if there is none."""
+    """Article text of a page: kept blocks in page order, one to a line; empty if there is none.
+
+    Blocks in forms and furniture-like containers are left out, unless no content element outside holds a long
+    block and the containers of one name hold more text than all that is kept outside.
+    """
     blocks = text_blocks(page or "")
     sizes = [(0, 0.0), *(b[1:3] for b in blocks), (0, 0.0)]
     tree = block_tree()
-    return "\n".join(b[0] for i, b in enumerate(blocks) if tree.keeps((b[3], *sizes[i + 1], *sizes[i], *sizes[i + 2])))
+    kept = [b for i, b in enumerate(blocks) if tree.keeps((b[3], *sizes[i + 1], *sizes[i], *sizes[i + 2]))]
+    held: Counter[str] = Counter()
+    settled = False
+    for _, words, links, place, container in kept:
+        long = words >= LONG_WORDS and links <= FEW_LINKS
+        settled |= long and place > 0 and not container
+        if long or place > 0 or not container:
+            held[container] += words
+    most = max(held, key=held.get, default="")
+    article_in = {""} if settled or held[most] <= held[""] else {"", most}
+    return "\n".join(b[0] for b in kept if b[4] in article_in)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -255,3 +255,23 @@ def test_article_text_leaves_page_furniture_out(spark):
     assert next(r.text for r in got if r.page_id == 1) == "A & B\nFirst paragraph with text.\nShort."
     assert [(r.text, r.n_chars) for r in got if r.page_id != 1] == [("", 0)] * 4
     assert html_text.page_text_report(pages.limit(0)).count() == 0
+
+
+def test_articles_in_forms_and_furniture_like_containers_are_kept():
+    first, second, talk = prose(1, 40), prose(2, 60), prose(3, 45)
+    text = f"<h1>Head line</h1><p>{first}</p><p>Short.</p><p>{second}</p>"
+    around = f"<div class=comments><p>{talk}</p></div><div id=footer>{talk}</div><nav><a href=x>{talk}</a></nav>"
+    want = f"Head line\n{first}\nShort.\n{second}"
+    for start, end in [("<form id=aspnetForm><div>", "</div>"), ("<form><div class=content>", "</div>"), ("<article class='post has-sidebar'>", "</article>"),
+                       ("<div class='content with-sidebar'>", "</div>"), ("<div class='sidebar-layout'><article>", "</article></div>"),
+                       ("<div class='post comments-open'>", "</div>"), ("<div class='ad-layout'>", "</div>"), ("<article>", "</article>")]:
+        assert html_text.main_text(f"<body>{start}{text}{end}{around}") == want, start
+    widgets = re.sub("(<(?:h1|p)>)", r"<div class='builder-widget'>\1", text).replace("</p>", "</p></div>").replace("</h1>", "</h1></div>")
+    assert html_text.main_text(widgets + around) == want
+
+
+def test_unseen_elements_end_where_they_end():
+    one, two = prose(1, 30), prose(2, 30)
+    for between in ("<svg-icon></svg-icon>", "<title-bar></title-bar>", "<svg class='a>b' />", "<svg/>", "<svg><path d=''/><text>no</text></svg>",
+                    "<script src='a/'>no</script>"):
+        assert html_text.main_text(f"<article><p>{one}</p>{between}<p>{two}</p></article>") == f"{one}\n{two}", between
