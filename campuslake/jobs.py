@@ -249,9 +249,9 @@ def upsert_by_opeid(spark: SparkSession, folder: str) -> DataFrame:
     return alternate.upsert_by_opeid(spark, _kept(spark, folder)[1])
 
 
-def reload_year_replace(spark: SparkSession, folder: str) -> DataFrame:
+def reload_year_replace(spark: SparkSession, folder: str, table: str = "tuition") -> DataFrame:
     from campuslake.plans import replace
-    return replace.reload_year_replace(_wh(spark, folder))
+    return replace.reload_year_replace(_wh(spark, folder), table)
 
 
 def append_available_columns(spark: SparkSession, folder: str) -> DataFrame:

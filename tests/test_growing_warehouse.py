@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from campuslake import schemas as S
 from campuslake.plans import dashboard as D
+from campuslake.plans import replace as R
 from campuslake.plans import warehouse as WH
 from campuslake.sources import tables as T
 
 FILES = {day: f"landing/scorecard/2024-01-0{day}/MERGED20{17 + day}_{18 + day}_PP.csv" for day in (1, 2, 3)}
 
 
-def _land(spark, folder, day, campuses, first_line=2):
-    """One Scorecard delivery per day, with a row per (campus id, federal aid id)."""
-    rows = [{"source_file": FILES[day], "arrived_at": dt.datetime(2024, 1, day), "line_no": first_line + i,
+def _land(spark, folder, day, campuses, first_line=2, arrived=None):
+    """One Scorecard delivery per day, with a row per (campus id, federal aid id); a file can arrive again."""
+    rows = [{"source_file": FILES[day], "arrived_at": dt.datetime(2024, 1, arrived or day), "line_no": first_line + i,
              "unitid": str(u), "opeid": str(o), "instnm": f"Campus {u}", "control": "1", "region": "1", "main": "1",
              "tuitionfee_in": str(100 * day)} for i, (u, o) in enumerate(campuses)]
     spark.createDataFrame(rows, S.SCORECARD_EXTRACT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -66,6 +67,23 @@ def test_a_replaced_file_starts_a_new_build(spark, folder, tmp_path):
     assert [r.tuitionfee_in for r in again.fact("tuition").collect()] == [7, 7]
 
 
+def test_a_resent_year_is_overwritten_in_every_fact_table(spark, folder, tmp_path):
+    def stored(wh):
+        return {t: sorted((r.year, r.arrived_at.day, r.opeid) for r in R.replaced_fact(wh, t).collect()) for t in S.FACT_NAMES}
+
+    root = str(tmp_path / "root")
+    _land(spark, folder, 2, [(1, 100), (2, 200)])
+    wh = WH.built_warehouse(spark, folder, root)
+    assert stored(wh) == dict.fromkeys(S.FACT_NAMES, [])
+    assert R.replace_years(wh) == [2019, 2020] and R.replace_years(wh) == []
+    assert stored(wh) == dict.fromkeys(S.FACT_NAMES, [(2019, 1, 100), (2019, 1, 200), (2020, 2, 100), (2020, 2, 200)])
+    _land(spark, folder, 1, [(1, 100)], arrived=5)
+    wh = WH.built_warehouse(spark, folder, root)
+    assert R.replace_years(wh) == [2019]
+    assert stored(wh) == dict.fromkeys(S.FACT_NAMES, [(2019, 5, 100), (2020, 2, 100), (2020, 2, 200)])
+    assert wh.fact("loan").count() == 5
+
+
 def test_fail_fast_stops_at_a_known_campus_under_a_new_id(spark, folder, tmp_path):
     wh = WH.Warehouse(spark, str(tmp_path / "strict"))
     _land(spark, folder, 2, [(1, 150)])
