@@ -10,7 +10,8 @@ A fingerprint samples the walk at ``SLOTS`` steps. Steps carry random ranks, and
 a slot keeps the emitted character of its lowest-ranked step so far; thus samples
 lie evenly over texts of any length, and texts of similar length are sampled at
 the same steps. Near copies are found by bands of sampled characters and
-verified by the whole fingerprint.
+verified by the whole fingerprint. Now and then two walks stay apart for long
+after a small edit, so near copies are sought with several independent walks.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ SEED = 7
 BLOCK = 4096
 #: Characters walked at the same time.
 BATCH_CHARS = 6_000_000
-#: Share of equal slots from which two texts are near copies, and the sampled slots of each band.
+#: Walks that near copies are sought with. Each takes the coins of other character classes.
+WALKS = 3
+#: Share of equal slots from which two texts are near copies, the bands of all walks together, and the sampled slots of each band.
 LIKENESS = 0.8
-BANDS, BAND_SLOTS = 20, 6
+BANDS, BAND_SLOTS = 21, 6
 
 #: The digit 1 to 15 that stands for each character class in a fingerprint; 0 marks an empty slot.
 _DIGITS = np.random.default_rng(SEED).integers(1, 16, 256, np.uint8)
@@ -51,11 +54,11 @@ def _coins(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return coins, rng.integers(0, SLOTS, BLOCK), rng.random(BLOCK)
 
 
-def fingerprints(texts: list[str]) -> np.ndarray:
+def fingerprints(texts: list[str], walk: int = 0) -> np.ndarray:
     """Fingerprints of all texts, one row of ``SLOTS`` digits each; a walk ends at the end of its text."""
     codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    classes = (codes % 255 + 1).astype(np.uint8)
+    classes = ((codes + walk * (255 // WALKS)) % 255 + 1).astype(np.uint8)
     classes[ends] = 0
     prints = np.zeros((len(texts), SLOTS), np.uint8)
     rows, at = np.arange(len(texts)), np.r_[0, ends[:-1] + 1]
@@ -136,14 +139,17 @@ def _compared(docs: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
     if apart:
         after[apart] = fingerprints([following[i] for i in apart])
 
+    walks = np.hstack([own, *(fingerprints(texts, walk) for walk in range(1, WALKS))])
+
     def digits(prints: np.ndarray) -> pa.Array:
         return pa.array([p.tobytes().hex()[1::2] for p in prints])
 
     return pa.RecordBatch.from_arrays([
         pa.array(ids, pa.int64()), pa.array(map(len, texts), pa.int64()),
         pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited]),
-        digits(own), digits(new), pa.array(likeness(own, new)), pa.array(likeness(own, after))],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+        digits(own), digits(new), pa.array(likeness(own, new)), pa.array(likeness(own, after)),
+        pa.array([p.tobytes() for p in walks[:, ::2] << 4 | walks[:, 1::2]], pa.binary())],
+        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "walks"])
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
@@ -153,28 +159,63 @@ def edit_report(docs: DataFrame) -> DataFrame:
     next document by descending id, the first one following the last. Null texts
     are empty; a document without an id comes last; rows that share an id follow
     each other by a hash of their texts. An only document is its own next one.
+    Documents of one ``near_class`` are near copies of each other, directly or by way of others.
     """
-    return _in_order(docs).mapInArrow(
+    report = _in_order(docs).mapInArrow(
         lambda batches: _walked(_neighbours(batches)),
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double")
+        "near_edited double, near_next double, walks binary").checkpoint().withColumn("node", F.xxhash64("walks"))
+    return report.join(_near_classes(report.select("node", "walks"), WALKS), "node", "left") \
+        .withColumn("near_class", F.coalesce("component", "node")).drop("node", "component", "walks")
 
 
-def near_copies(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
-    """Group documents whose fingerprints are alike: returns (fingerprint, class), the smallest one reachable.
+def _bands(prints: np.ndarray, bands: int) -> np.ndarray:
+    """Keys of so many bands of each fingerprint of one walk.
 
-    ``prints`` has ``fingerprint`` as hexadecimal digits. Two fingerprints are compared when they agree in all
-    sampled slots of some band, and linked when ``least`` of their slots or more are equal.
+    A band is the first ``BAND_SLOTS`` filled slots in an order of its own: short texts, which leave most slots
+    empty, are told apart by what they fill.
     """
     rng = np.random.default_rng(SEED)
-    bands = F.array(*[F.struct(F.lit(b).alias("band"), F.concat(*[F.substring("fingerprint", int(s) + 1, 1) for s in
-                      rng.choice(SLOTS, BAND_SLOTS, replace=False)]).alias("digits")) for b in range(BANDS)])
-    values = prints.select("fingerprint").distinct()
+    keys = np.empty((len(prints), bands), np.uint64)
+    short = np.flatnonzero((prints == 0).any(1))
+    for band in range(bands):
+        order = rng.permutation(SLOTS)
+        slots = np.tile(order[:BAND_SLOTS], (len(prints), 1))
+        slots[short] = order[np.argsort(prints[short][:, order] == 0, axis=1, kind="stable")[:, :BAND_SLOTS]]
+        key = np.full(len(prints), band, np.uint64)
+        for digit in (slots * 256 + np.take_along_axis(prints, slots, 1)).astype(np.uint64).T:
+            key = (key ^ digit) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        keys[:, band] = key
+    return keys
+
+
+def _digits(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Slots of fingerprints packed two to a byte."""
+    values = packed.to_pylist()
+    packed_slots = np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
+    return np.stack([packed_slots >> 4, packed_slots & 15], -1).reshape(len(values), -1)
+
+
+def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> DataFrame:
+    """Map each ``node`` with a near copy to its class: returns (node, component), the smallest node within reach.
+
+    ``walks`` of a row holds its fingerprints by so many walks, packed. Two nodes are compared by a walk when they
+    agree in one of its bands, and linked when ``least`` of its slots or more are equal.
+    """
+    prints = prints.distinct()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for walk in range(walks) if len(batch) else ():
+                keys = _bands(_digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS], BANDS // walks)
+                nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), keys.shape[1])))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(np.full(keys.size, walk, np.int32)), pa.array(keys.ravel().view(np.int64))],
+                                                 ["node", "walk", "band"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 50_000):
-            groups, names = table["group"].to_numpy(), table["fingerprint"].to_pylist()
-            digits = np.frombuffer("".join(names).encode(), np.uint8).reshape(-1, SLOTS) - ord("0")
+            groups, nodes, digits = table["group"].to_numpy(), table["node"].to_numpy(), _digits(table["slots"])
 
             def find(rows: np.ndarray, steps: range) -> tuple[np.ndarray, np.ndarray]:
                 left, right = [], []
@@ -189,9 +230,22 @@ def near_copies(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
 
             root = linked_rows(groups, find)
             child = np.flatnonzero(root != np.arange(len(root)))
-            yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in rows], pa.string()) for rows in (child, root[child])], ["src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["src", "dst"])
+
+    # Most bands hold one fingerprint only: slots are fetched for those that meet another, and of the band's walk alone.
+    bands = prints.select("node", "walks").mapInArrow(cut, "node long, walk int, band long")
+    met = comparison_groups(bands.withColumn("of", F.col("walk")), ["walk", "band"], "node").select("group", "node", "of")
+    size = SLOTS // 2
+    links = met.join(prints, "node").select("group", "node", F.col("walks").substr(F.col("of") * size + 1, F.lit(size)).alias("slots")) \
+        .repartition("group").sortWithinPartitions("group").mapInArrow(compare, "src long, dst long").distinct()
+    return connected_components(links)
 
-    links = comparison_groups(values.select("fingerprint", F.inline(bands)), ["band", "digits"], "fingerprint") \
-        .select("group", "fingerprint").mapInArrow(compare, "src string, dst string").distinct()
-    classes = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return values.join(classes, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("class"))
+
+def near_copies(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
+    """Group documents whose fingerprints by one walk are alike: returns (fingerprint, class).
+
+    ``prints`` has ``fingerprint`` as hexadecimal digits.
+    """
+    values = prints.select("fingerprint").distinct().withColumn("walks", F.unhex("fingerprint")).withColumn("node", F.xxhash64("walks"))
+    classes = _near_classes(values.select("node", "walks"), 1, least)
+    return values.join(classes, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("class"))

@@ -207,6 +207,13 @@ def test_edit_fingerprints_tell_edited_from_unrelated_texts(spark):
     assert all(classes[a] != classes[b] for i, a in enumerate(prints) for b in prints[:i - i % 2])
 
 
+def test_edit_report_puts_near_copies_in_one_class(spark):
+    texts = [prose(i, 200)[:500] + "x" * j + prose(i, 200)[500:] for i in range(20) for j in range(2)] + ["", None, "a short line", "a short line"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.near_class for r in editprint.edit_report(docs).collect()}
+    assert all(classes[i] == classes[i + 1] for i in range(0, 44, 2)) and len(set(classes.values())) == 22
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     rng = random.Random(6)
     pool = [prose(i, 8) for i in range(12)] + ["short", ""]
