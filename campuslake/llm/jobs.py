@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.llm import decontaminate, editprint, html_text, langid, lines, mix, quality, secrets, shards, simhash
+from campuslake.llm import copies, decontaminate, editprint, html_text, langid, lines, mix, quality, secrets, shards, simhash
 from campuslake.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of all sources by weight."""
     return mix.mix_report(read_table(spark, folder, "documents"))
+
+
+def find_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which copy of every document's text stays when exact duplicates go."""
+    return copies.copy_report(read_table(spark, folder, "documents"))
