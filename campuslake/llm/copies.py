@@ -43,7 +43,7 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         starts, ends = np.flatnonzero(np.r_[True, ~same]), np.flatnonzero(np.r_[~same, True])
         counts = pa.array(np.add.reduceat(table["n"].to_numpy(), starts))
-        merged = table.take(pa.array(ends)).set_column(table.schema.get_field_index("n"), "n", counts)
+        merged = table.take(pa.array(ends)).set_column(table.schema.get_field_index("n"), table.field("n"), counts)
         yield from merged.slice(0, len(merged) - 1).to_batches()
         held = merged.slice(len(merged) - 1).to_batches()
     yield from held
