@@ -7,8 +7,9 @@ words have them. A word's prefix is its three rarest, which always hold two
 disjoint ones; dynamic programming picks the pair of least frequency as its
 pivots. Of two near words, the one whose prefix ends earlier in that order has a
 pivot in the other's prefix. Pivots are therefore looked up in an index of
-prefixes only. The key is the word up to the bigram's end, or from its start on,
-which is what its position and the single edit leave unchanged.
+prefixes only. The key is what its position and the single edit leave unchanged:
+the word up to the bigram's end, or from its start on, and the first or the last
+letters of what is left.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -54,27 +57,47 @@ def disjoint(bigrams: list[tuple[int, int]], wanted: int = PIVOTS) -> list[int]:
     return chosen[-1][wanted][1]
 
 
+def unchanged(word: str, place: int) -> list[str]:
+    """Keys of the bigram at ``place``. A word that one edit elsewhere makes of this one has one of them for its bigram, too."""
+    keys = []
+    for side, known, rest in (("<", word[:place + 2], word[place + 2:]), (">", word[place:], word[:place])):
+        # An edit leaves the first or the last half of the rest alone. Lengths overlap, since it may add or take a letter.
+        if len(rest) >= 4:
+            keys += [f"{known}{side}2^{rest[:2]}", f"{known}{side}2${rest[-2:]}"]
+        if 2 <= len(rest) <= 4:
+            keys += [f"{known}{side}1^{rest[0]}", f"{known}{side}1${rest[-1]}"]
+        if len(rest) <= 2:
+            keys.append(f"{known}{side}")
+    return keys
+
+
 def _filed(words: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """Words under the keys of their prefix bigrams: (key, word, n, pivot)."""
+    """Words under the keys of their prefix bigrams: (key, word, n, odd, pivot).
+
+    ``odd`` has a bit for each letter that stands in the word an odd number of times; one edit changes two bits at most.
+    """
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, rows, pivot = [], [], []
+            keys, rows, pivot, odd = [], [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
                 order = [(int(frequency[zlib.crc32(gram.encode()) % CELLS]), gram) for gram in map("".join, zip(word, word[1:]))]
                 # All places of the last bigram count, so that a repeated one is not left out in one of two near words.
                 last = sorted(order)[PREFIX - 1]
                 prefix = [place for place, gram in enumerate(order) if gram <= last]
                 chosen = disjoint([(place, order[place][0]) for place in prefix])
+                letters = reduce(xor, (1 << ord(letter) % 61 for letter in word))
                 for place in prefix:
-                    keys += [xxhash.xxh64_intdigest(word[:place + 2], 0), xxhash.xxh64_intdigest(word[place:], 1)]
-                    rows += [row] * 2
-                    pivot += [place in chosen] * 2
+                    found = [xxhash.xxh64_intdigest(key) for key in unchanged(word, place)]
+                    keys += found
+                    rows += [row] * len(found)
+                    odd += [letters] * len(found)
+                    pivot += [place in chosen] * len(found)
             taken = batch.select(["word", "n"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, np.uint64).view(np.int64)), *taken.columns, pa.array(pivot, pa.bool_())],
-                ["key", "word", "n", "pivot"])
+                [pa.array(np.array(keys, np.uint64).view(np.int64)), *taken.columns, pa.array(odd, pa.int64()), pa.array(pivot, pa.bool_())],
+                ["key", "word", "n", "odd", "pivot"])
 
-    return words.mapInArrow(file, "key long, word string, n long, pivot boolean")
+    return words.mapInArrow(file, "key long, word string, n long, odd long, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -88,9 +111,11 @@ def near_words(words: DataFrame) -> DataFrame:
     for cell, n in counts:
         frequency[cell] = n
     filed = _filed(words, frequency)
-    pivots = filed.where("pivot").select("key", "word", "n")
-    others = filed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    found = pivots.join(others, (pivots["key"] == others["key"]) & (F.levenshtein("word", "near", 1) == 1)) \
+    pivots = filed.where("pivot").select("key", "word", "n", "odd")
+    others = filed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("odd").alias("near_odd"))
+    # Comparing letters first spares most pairs the edit distance.
+    similar = F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2
+    found = pivots.join(others, (pivots["key"] == others["key"]) & similar & (F.levenshtein("word", "near", 1) == 1)) \
         .select("word", "n", "near", "near_n")
     back = found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return found.unionByName(back).distinct()
