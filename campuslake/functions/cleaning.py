@@ -20,6 +20,8 @@ from campuslake import schemas as S
 
 _SCORECARD_YEAR = r"MERGED_?(\d{4})_\d{2}_"
 _CALENDAR_YEAR = r"(\d{4})"
+# A decimal number, or infinity or NaN written out. Casts also take hexadecimal numbers and type suffixes, which no feed means.
+_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -68,8 +70,8 @@ def clean_text(raw: str | Column, suppressed: bool = True) -> Column:
 
 
 def parsed_double(text: str | Column) -> Column:
-    """The number a token-cleaned text spells (Spark's string-to-double rules), before the numeric null rules."""
-    return _col(text).try_cast("double")
+    """The decimal number a token-cleaned text spells, before the numeric null rules."""
+    return F.when(_col(text).rlike(_NUMBER), _col(text).try_cast("double"))
 
 
 def _usable(text: Column, d: Column) -> Column:

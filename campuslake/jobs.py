@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from campuslake import schemas as S
 from campuslake.operators import dedupe, quality
 from campuslake.plans import analytics as A
+from campuslake.plans import catalog as K
 from campuslake.plans import dashboard as D
 from campuslake.plans import profiling as P
 from campuslake.plans import reports as R
@@ -202,15 +203,13 @@ def _latest(wh: WH.Warehouse, feed: str):
 def upsert_scorecard_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot after the latest loadable Scorecard delivery merged into the one before it."""
     wh = _wh(spark, folder)
-    last = _latest(wh, "scorecard")
-    return wh.snapshot(last["snapshot_version"] if last else None)
+    return wh.snapshot(_latest(wh, "scorecard"))
 
 
 def upsert_ipeds_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot after the latest IPEDS delivery merged into the one before it."""
     wh = _wh(spark, folder)
-    last = _latest(wh, "ipeds")
-    return wh.snapshot(last["snapshot_version"] if last else None)
+    return wh.snapshot(_latest(wh, "ipeds"))
 
 
 def load_scorecard_delivery(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
@@ -261,6 +260,30 @@ def append_available_columns(spark: SparkSession, folder: str) -> DataFrame:
     return alternate.append_available_columns(T.ipeds_lines(spark, folder), path)
 
 
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset the folder's warehouse, load every delivery afresh and report each table's columns and rows."""
+    return K.rebuild(spark, folder)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, feed: str = "scorecard", arrived_at: dt.datetime | None = None,
+                      root: str | None = None) -> DataFrame:
+    """What each table loses and gains when one delivery (default: the feed's earliest) is taken back out.
+
+    The delivery leaves the warehouse under ``root``, by default a new one, so the shared warehouse keeps it.
+    """
+    before = _wh(spark, folder)
+    if arrived_at is None:
+        arrived_at = before.deliveries().where(F.col("feed") == feed).agg(F.min("arrived_at")).first()[0]
+    root = root or f"{WH.warehouse_root(spark)}/campuslake/without-{uuid.uuid4().hex}"
+    return K.table_changes(before, WH.withdraw(spark, folder, feed, arrived_at, root))
+
+
+def recover_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates for the campus id or federal aid id that delivered lines lack."""
+    from campuslake.plans import repair
+    return repair.recover_missing_ids(_staged(spark, folder))
+
+
 # -- reports -----------------------------------------------------------------
 
 def institution_overview(spark: SparkSession, folder: str, year: int = R.DEFAULT_YEAR) -> DataFrame:
@@ -269,6 +292,12 @@ def institution_overview(spark: SparkSession, folder: str, year: int = R.DEFAULT
                                   wh.fact("graduation", False), T.watch_list(spark, folder), year)
 
 
+def find_institutions(spark: SparkSession, folder: str, year: int = R.DEFAULT_YEAR, controls: tuple[int, ...] = (1, 2),
+                      regions: tuple[int, ...] = (), max_fee: float | None = 20000, name_part: str = "college") -> DataFrame:
+    """Institutions by control type, region, in-state fee and part of the name, the cheapest first."""
+    return K.find_institutions(_wh(spark, folder), year, controls, regions, max_fee, name_part)
+
+
 def institutions_by_control(spark: SparkSession, folder: str, year: int = R.DEFAULT_YEAR) -> DataFrame:
     wh = _wh(spark, folder)
     return R.institutions_by_control(wh.institution(), wh.fact("tuition", False), year)

@@ -14,10 +14,14 @@ the per-key aggregations are combined map-side before their shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake import schemas as S
+from campuslake.operators.components import connected_components
 from campuslake.operators.dedupe import keep_first
 
 # Columns compared to decide whether a merge changed a dimension row.
@@ -202,21 +206,50 @@ BY_OPEID_TYPES: dict[str, str] = {
 BY_OPEID_OVERWRITE = ["instnm", "latitude", "longitud", "fips", "cbsa", "cbsatype", "csa", *S.CARNEGIE_COLUMNS]
 
 
+def _settled_in_order(pairs: DataFrame) -> DataFrame:
+    """The inserting pairs, found by taking the pairs of each connected group of ids one after the other."""
+    campus, opeid = F.concat(F.lit("campus "), "unitid"), F.concat(F.lit("id "), "opeid")
+    groups = connected_components(pairs.select(campus.alias("src"), opeid.alias("dst")))
+    columns = pairs.columns
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, campuses, ids = None, set(), set()
+        for batch in batches:
+            inserts = []
+            for group, campus, opeid in zip(*(batch.column(c).to_pylist() for c in ("component", "unitid", "opeid"))):
+                if group != component:
+                    component, campuses, ids = group, set(), set()
+                inserts.append(campus not in campuses and opeid not in ids)
+                if inserts[-1]:
+                    campuses.add(campus)
+                    ids.add(opeid)
+            yield batch.select(columns).filter(pa.array(inserts, pa.bool_()))
+
+    return pairs.withColumn("node", campus).join(groups, "node").drop("node").repartition("component") \
+        .sortWithinPartitions("component", "_pos").mapInArrow(settle, pairs.schema)
+
+
 def _inserting_pairs(pairs: DataFrame) -> DataFrame:
     """The (campus id, federal aid id) pairs that insert when pairs apply by ``_pos`` and each id can insert once.
 
     A pair that comes first for both its ids inserts and rules out the other
-    pairs of either; every pass finds all such pairs, until none is left.
+    pairs of either. A pass finds all such pairs at once. Passes go on while
+    each settles half of the pairs or more, which leaves chains of id changes:
+    these are settled group by group.
     """
     inserting = pairs.limit(0)
     pairs = pairs.checkpoint()
-    while not pairs.isEmpty():
+    left = pairs.count()
+    while left:
         first_of_campus = pairs.groupBy("unitid").agg(F.min("_pos").alias("_pos"))
         first_of_id = pairs.groupBy("opeid").agg(F.min("_pos").alias("_pos"))
         first = pairs.join(first_of_campus, ["unitid", "_pos"], "left_semi").join(
-            first_of_id, ["opeid", "_pos"], "left_semi")
+            first_of_id, ["opeid", "_pos"], "left_semi").select(*pairs.columns)
         inserting = inserting.unionByName(first).checkpoint()
-        pairs = pairs.join(inserting, "unitid", "left_anti").join(inserting, "opeid", "left_anti").checkpoint()
+        pairs = pairs.join(inserting, "unitid", "left_anti").join(inserting, "opeid", "left_anti").select(*pairs.columns).checkpoint()
+        before, left = left, pairs.count()
+        if 2 * left > before:
+            return inserting.unionByName(_settled_in_order(pairs)).checkpoint()
     return inserting
 
 

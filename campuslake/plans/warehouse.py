@@ -5,8 +5,8 @@ Layout under one warehouse folder::
     staging/scorecard/delivery=<n>/   cleaned Scorecard rows, row-local rules
     staging/ipeds/delivery=<n>/       cleaned IPEDS rows, row-local rules
     deliveries/                       ordered delivery list (one row each)
-    institution/v=<n>/                dimension snapshot after delivery n
-    referenced/v=<n>/                 federal aid ids referenced by facts
+    institution/v=<n>/bucket=<b>/     dimension buckets that delivery n changed
+    referenced/load=<n>/              federal aid ids that delivery n's facts reference
     facts/<table>/year=<y>/load=<n>/  five fact tables, by year then delivery
     quarantine/delivery=<n>/          rows set aside, with target and rule
     history/delivery=<n>/             dimension rows a delivery created or changed
@@ -21,7 +21,12 @@ only walks the delivery list (a few rows per year of data).
 Every write of a delivery goes to paths owned by that delivery and replaces
 them, and the progress row is written last, so a job stopped at any point
 resumes by re-applying the first delivery without a progress row; nothing is
-loaded twice or skipped.
+loaded twice or skipped. Readers go by the progress rows too: they see all
+tables as the last finished delivery left them, while the next one is written.
+
+The dimension is cut into buckets by campus id. A delivery rewrites the buckets
+that hold its campuses and no others, and its progress row names the delivery
+that last wrote each bucket.
 """
 
 from __future__ import annotations
@@ -29,18 +34,20 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import itertools
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campuslake import schemas as S
 from campuslake.functions import cleaning as C
+from campuslake.operators import id_sets as IDS
 from campuslake.operators import merge as M
 from campuslake.operators import quality as Q
 from campuslake.operators.dedupe import keep_first
@@ -54,8 +61,9 @@ PROGRESS_SCHEMA = S.struct_of({
     "delivery": "int", "feed": "string", "arrived_at": "timestamp", "source_file": "string", "data_year": "int",
     "status": "string", "lines": "bigint", "rows_kept": "bigint", "rows_inserted": "bigint",
     "rows_updated": "bigint", "rows_rejected": "bigint", "rows_superseded": "bigint", "facts_written": "bigint",
-    "orphans": "bigint", "next_id": "bigint", "snapshot_version": "int", "referenced_version": "int",
+    "orphans": "bigint", "next_id": "bigint", "buckets": "array<int>",
 })
+BUCKETS = 32
 QUARANTINE_COLUMNS = ["feed", *S.LINEAGE, "target_table", "rule"]
 
 
@@ -97,15 +105,19 @@ class Warehouse:
     def deliveries(self) -> DataFrame:
         return self.spark.read.parquet(self.p("deliveries"))
 
-    def snapshot(self, version: int | None) -> DataFrame:
-        if not version:
+    def snapshot(self, at: Row | None, buckets: list[int] | None = None) -> DataFrame:
+        """The dimension after the delivery with progress row ``at``, or only some of its buckets."""
+        versions = list(enumerate(at["buckets"] if at else []))
+        paths = [self.p("institution", f"v={v}", f"bucket={b}") for b, v in versions if v and (buckets is None or b in buckets)]
+        if not paths:
             return self.spark.createDataFrame([], S.INSTITUTION_SCHEMA)
-        return self.spark.read.parquet(self.p("institution", f"v={version}")).select(*S.INSTITUTION_COLUMNS)
+        return self.spark.read.schema(S.INSTITUTION_SCHEMA).parquet(*paths)
 
-    def referenced(self, version: int | None) -> DataFrame:
-        if not version:
-            return self.spark.createDataFrame([], "opeid BIGINT")
-        return self.spark.read.parquet(self.p("referenced", f"v={version}"))
+    def referenced(self, at: Row | None) -> DataFrame:
+        """Federal aid ids that facts reference after the delivery with progress row ``at``, as bitmaps."""
+        if not at or not _exists(self.spark, self.p("referenced")):
+            return self.spark.createDataFrame([], S.struct_of(IDS.BITMAP_TYPES))
+        return IDS.united(self.spark.read.parquet(self.p("referenced")).where(F.col("load") <= at["delivery"]))
 
     def _last_progress(self):
         rows = self.progress().orderBy(F.col("delivery").desc()).limit(1).collect()
@@ -113,8 +125,7 @@ class Warehouse:
 
     def institution(self) -> DataFrame:
         """The current dimension: one row per campus id, 27 columns."""
-        last = self._last_progress()
-        return self.snapshot(last["snapshot_version"] if last else None)
+        return self.snapshot(self._last_progress())
 
     def institution_as_of(self, as_of: dt.datetime) -> DataFrame:
         """The dimension as it stood after every delivery that arrived at or before ``as_of``."""
@@ -122,15 +133,19 @@ class Warehouse:
             self.progress().where(F.col("arrived_at") <= F.lit(as_of))
             .orderBy(F.col("delivery").desc()).limit(1).collect()
         )
-        return self.snapshot(rows[0]["snapshot_version"] if rows else None)
+        return self.snapshot(rows[0] if rows else None)
+
+    def _finished(self, name: str, delivery: str = "delivery") -> DataFrame:
+        """A stored table without rows of a delivery that is still being applied."""
+        last = self._last_progress()
+        return self.spark.read.parquet(self.p(name)).where(F.col(delivery) <= (last["delivery"] if last else 0))
 
     def fact(self, table: str, lineage: bool = True) -> DataFrame:
         """A fact table in its stored column order (with or without lineage columns)."""
-        path = self.p("facts", table)
-        if not _exists(self.spark, path):
+        if not _exists(self.spark, self.p("facts", table)):
             empty = S.struct_of({c: t for c, t in self._fact_types(table).items()})
             return self.spark.createDataFrame([], empty).select(*S.fact_columns(table, lineage))
-        return self.spark.read.parquet(path).select(*S.fact_columns(table, lineage))
+        return self._finished(f"facts/{table}", "load").select(*S.fact_columns(table, lineage))
 
     @staticmethod
     def _fact_types(table: str) -> dict[str, str]:
@@ -143,10 +158,10 @@ class Warehouse:
             return self.spark.createDataFrame(
                 [], "feed STRING, source_file STRING, arrived_at TIMESTAMP, line_no BIGINT, "
                     "target_table STRING, rule STRING")
-        return self.spark.read.parquet(self.p("quarantine")).select(*QUARANTINE_COLUMNS)
+        return self._finished("quarantine").select(*QUARANTINE_COLUMNS)
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.p("history"))
+        return self._finished("history").drop("delivery")
 
     # -- cleaned rows, stored once by the staging pass -----------------------
     def staged_scorecard(self) -> DataFrame:
@@ -337,6 +352,24 @@ def _quarantine_rows(df: DataFrame, feed: str, target: str, rule) -> DataFrame:
                      (rule if not isinstance(rule, str) else F.lit(rule)).alias("rule"))
 
 
+def _store_buckets(wh: Warehouse, merged: DataFrame, n: int, prev, touched: list[int]) -> list[int]:
+    """Write the merged buckets as delivery ``n``'s; returns which delivery now holds each bucket."""
+    # One file per bucket. A stop leaves a folder without a progress row, which the next attempt replaces.
+    merged.select(*S.INSTITUTION_COLUMNS, _bucket().alias("bucket")).repartition("bucket") \
+        .write.mode("overwrite").partitionBy("bucket").parquet(wh.p("institution", f"v={n}"))
+    held = list(prev["buckets"]) if prev else [0] * BUCKETS
+    return [n if b in touched else v for b, v in enumerate(held)]
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("unitid"), F.lit(BUCKETS)).cast("int")
+
+
+def _touched(accepted: DataFrame) -> list[int]:
+    """Buckets that hold campuses of the accepted rows: at most ``BUCKETS`` numbers."""
+    return [r[0] for r in accepted.select(_bucket()).distinct().collect()]
+
+
 def _history_rows(merged: DataFrame, arrived_at: dt.datetime, delivery: int) -> DataFrame:
     return merged.where("_changed").select(
         F.lit(delivery).alias("delivery_seq"), F.lit(arrived_at).cast("timestamp").alias("valid_from"),
@@ -363,8 +396,6 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     """
     spark = wh.spark
     n = d["delivery"]
-    snap_v = prev["snapshot_version"] if prev else None
-    ref_v = prev["referenced_version"] if prev else None
     next_id = prev["next_id"] if prev else 0
     base = dict(delivery=n, feed="scorecard", arrived_at=d["arrived_at"], source_file=d["source_file"],
                 data_year=d["data_year"], lines=d["lines"])
@@ -376,11 +407,11 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
         _write(q, wh.p("quarantine", f"delivery={n}"))
         result = {**base, "status": "rejected", "rows_kept": 0, "rows_inserted": 0, "rows_updated": 0,
                   "rows_rejected": 0, "rows_superseded": 0, "facts_written": 0, "orphans": 0,
-                  "next_id": next_id, "snapshot_version": snap_v, "referenced_version": ref_v}
+                  "next_id": next_id, "buckets": prev["buckets"] if prev else [0] * BUCKETS}
         _progress_row(wh, result)
         return result
 
-    snapshot = wh.snapshot(snap_v)
+    snapshot = wh.snapshot(prev)
     rows = staged.where(F.col("opeid").isNotNull()).drop("delivery").persist(StorageLevel.MEMORY_AND_DISK)
     kept_cols = ["opeid", "line_no", *S.LINEAGE[:2], "unitid", *S.SCORECARD_DIMENSION_COLUMNS, "row_rules"]
     kept = keep_first(rows.select(*dict.fromkeys(kept_cols)), ["opeid"], ["line_no"])
@@ -394,15 +425,15 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     accepted = judged.observe(judged_obs, F.count(F.lit(1)).alias("kept"),
                               F.count_if(F.size("rules") > 0).alias("rejected")).where(F.size("rules") == 0)
 
-    merged = M.merge_scorecard(snapshot, accepted).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = _touched(accepted)
+    merged = M.merge_scorecard(wh.snapshot(prev, touched), accepted).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"merge_{n}")
-    _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
-           .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
+    buckets = _store_buckets(wh, merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd")),
+                             n, prev, touched)
     merge_counts, stats = obs.get, judged_obs.get
     history = (_history_rows(merged, d["arrived_at"], n), wh.p("history", f"delivery={n}"))
 
-    new_snapshot = wh.snapshot(n)
-    held = new_snapshot.select("opeid").where(F.col("opeid").isNotNull())
+    held = wh.snapshot(Row(buckets=buckets)).select("opeid").where(F.col("opeid").isNotNull())
     facts = rows.join(held, "opeid", "left_semi")
     orphans = rows.join(held, "opeid", "left_anti")
     numbered = dense_positions(facts, "source_file", "line_no", "_fact_id", start=next_id) \
@@ -412,8 +443,7 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     for table, (id_col, measures) in S.FACT_TABLES.items():
         out = numbered.select(F.col("_fact_id").alias(id_col), "opeid", "year", *measures, *S.LINEAGE, "load")
         writes.append((out, wh.p("facts", table), ["year", "load"]))
-    refs = wh.referenced(ref_v).unionByName(numbered.select("opeid")).distinct()
-    writes.append((refs, wh.p("referenced", f"v={n}")))
+    writes.append((IDS.id_bitmaps(numbered, "opeid"), wh.p("referenced", f"load={n}")))
 
     missing = staged.where(F.col("opeid").isNull())
     rejected = judged.where(F.size("rules") > 0).select(*S.LINEAGE, F.explode("rules").alias("_rule"))
@@ -438,7 +468,7 @@ def apply_scorecard(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dic
     result = {**base, "status": "applied", "rows_kept": stats["kept"], "rows_inserted": merge_counts["ins"],
               "rows_updated": merge_counts["upd"], "rows_rejected": stats["rejected"], "rows_superseded": 0,
               "facts_written": facts_written, "orphans": orphan_count, "next_id": next_id + facts_written,
-              "snapshot_version": n, "referenced_version": n}
+              "buckets": buckets}
     _progress_row(wh, result)
     return result
 
@@ -447,18 +477,17 @@ def apply_ipeds(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
     """Merge one IPEDS delivery (every shard of one arrival) into the dimension."""
     spark = wh.spark
     n = d["delivery"]
-    snap_v = prev["snapshot_version"] if prev else None
-    ref_v = prev["referenced_version"] if prev else None
     next_id = prev["next_id"] if prev else 0
     base = dict(delivery=n, feed="ipeds", arrived_at=d["arrived_at"], source_file=d["source_file"],
-                data_year=d["data_year"], lines=d["lines"], next_id=next_id, referenced_version=ref_v,
+                data_year=d["data_year"], lines=d["lines"], next_id=next_id,
                 facts_written=0, orphans=0)
     staged = spark.read.parquet(wh.p("staging", "ipeds")).where(F.col("delivery") == n).drop("delivery")
     with_year = staged.where(F.col("year").isNotNull())
     rows = with_year.where(F.col("unitid").isNotNull() & F.col("opeid").isNotNull())
-    snapshot = wh.snapshot(snap_v)
+    snapshot = wh.snapshot(prev)
+    referenced = IDS.held_in(snapshot.select("opeid"), "opeid", wh.referenced(prev))
     kept = M.keep_first_ipeds(rows.select(*CL.IPEDS_OUT, "row_rules"))
-    judged = M.judge_ipeds(snapshot, wh.referenced(ref_v), kept).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = M.judge_ipeds(snapshot, referenced, kept).persist(StorageLevel.MEMORY_AND_DISK)
     if on_error == "raise":
         _fail_fast(judged, None, n)
     judged_obs = Observation(f"judged_{n}")
@@ -467,10 +496,11 @@ def apply_ipeds(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
         F.count_if(F.size("rules") > 0).alias("rejected"),
     ).where(F.size("rules") == 0)
     load_date = C.load_date(F.lit(d["arrived_at"]).cast("timestamp"))
-    merged = M.merge_ipeds(snapshot, accepted, load_date).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = _touched(accepted)
+    merged = M.merge_ipeds(wh.snapshot(prev, touched), accepted, load_date).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"merge_{n}")
-    _write(merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd"))
-           .select(*S.INSTITUTION_COLUMNS), wh.p("institution", f"v={n}"))
+    buckets = _store_buckets(wh, merged.observe(obs, F.count_if("_inserted").alias("ins"), F.count_if("_updated").alias("upd")),
+                             n, prev, touched)
     merge_counts, stats = obs.get, judged_obs.get
 
     missing = with_year.where(F.col("unitid").isNull() | F.col("opeid").isNull())
@@ -484,7 +514,7 @@ def apply_ipeds(wh: Warehouse, d, prev, on_error: str = "quarantine") -> dict:
     kept_n, rows_n = stats["kept"], stats["rows"] or 0
     result = {**base, "status": "applied", "rows_kept": rows_n, "rows_inserted": merge_counts["ins"],
               "rows_updated": merge_counts["upd"], "rows_rejected": stats["rejected"],
-              "rows_superseded": rows_n - kept_n, "snapshot_version": n}
+              "rows_superseded": rows_n - kept_n, "buckets": buckets}
     _progress_row(wh, result)
     return result
 
@@ -494,11 +524,10 @@ def branch(wh: Warehouse, path: str) -> Warehouse:
     new = Warehouse(wh.spark, path)
     last = wh._last_progress()
     if last:
-        if last["snapshot_version"]:
-            _write(wh.snapshot(last["snapshot_version"]), new.p("institution", f"v={last['snapshot_version']}"))
-        if last["referenced_version"]:
-            _write(wh.referenced(last["referenced_version"]), new.p("referenced", f"v={last['referenced_version']}"))
-        _progress_row(new, last.asDict())
+        n = last["delivery"]
+        buckets = _store_buckets(new, wh.snapshot(last), n, last, [b for b, v in enumerate(last["buckets"]) if v])
+        _write(wh.referenced(last), new.p("referenced", f"load={n}"))
+        _progress_row(new, {**last.asDict(), "buckets": buckets})
     return new
 
 
@@ -591,7 +620,7 @@ def _apply_pending(wh: Warehouse, listed: list, stop_after: int | None = None, o
 # ---------------------------------------------------------------------------
 
 # Raise this when cleaning, validation or merging changes what is stored: warehouses are then built anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,6 +635,64 @@ def _identity(files: DataFrame) -> str:
     return f"{row[0]}-{row[1]}"
 
 
+def _base(spark: SparkSession, folder: str, root: str | None) -> str:
+    """Where the builds of a landing folder's warehouse are kept."""
+    key = hashlib.sha256(f"{RULES_VERSION}|{folder.rstrip('/')}".encode()).hexdigest()[:24]
+    return f"{(root or warehouse_root(spark)).rstrip('/')}/campuslake/{key}"
+
+
+def _latest_build(spark: SparkSession, base: str) -> int:
+    return spark.read.parquet(f"{base}/log").agg(F.max("build")).first()[0] if _exists(spark, f"{base}/log") else 1
+
+
+def _log_build(spark: SparkSession, base: str, build: int, identity: str, loaded: bool) -> None:
+    spark.createDataFrame([(build, identity, loaded)], "build INT, files STRING, loaded BOOLEAN") \
+        .write.mode("append").parquet(f"{base}/log")
+
+
+def reset_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """Start the folder's warehouse anew: returns it empty, and the next job loads every landed delivery into it.
+
+    No reader goes back to an earlier build. Its files stay, for whoever runs the storage to remove:
+    ``superseded_builds`` names them.
+    """
+    base = _base(spark, folder, root)
+    # Named by the time, so that no leftover of a build that never finished is taken up again.
+    build = max(_latest_build(spark, base) + 1, int(time.time()))
+    _log_build(spark, base, build, "", False)
+    return Warehouse(spark, f"{base}/build-{build}")
+
+
+def superseded_builds(spark: SparkSession, folder: str, root: str | None = None) -> list[str]:
+    """Folders of earlier finished builds, which no job reads any more."""
+    base = _base(spark, folder, root)
+    if not _exists(spark, f"{base}/log"):
+        return []
+    log = spark.read.parquet(f"{base}/log").where("files <> ''").select("build").distinct()
+    latest = _latest_build(spark, base)
+    return sorted(f"{base}/build-{r.build}" for r in log.collect() if r.build < latest)
+
+
+def withdraw(spark: SparkSession, folder: str, feed: str, arrived_at: dt.datetime, root: str | None = None) -> Warehouse:
+    """Take a delivery out of the folder's warehouse, as if it had never landed.
+
+    Rows were accepted or set aside by what the delivery left behind, so all others are loaded anew. Later loads
+    leave the delivery out, too.
+    """
+    base = _base(spark, folder, root)
+    spark.createDataFrame([(feed, arrived_at)], "feed STRING, arrived_at TIMESTAMP").write.mode("append").parquet(f"{base}/withdrawn")
+    reset_warehouse(spark, folder, root)
+    return built_warehouse(spark, folder, root)
+
+
+def _not_withdrawn(rows: DataFrame, base: str, feed: str) -> DataFrame:
+    if not _exists(rows.sparkSession, f"{base}/withdrawn"):
+        return rows
+    # One row per withdrawn delivery.
+    withdrawn = rows.sparkSession.read.parquet(f"{base}/withdrawn").where(F.col("feed") == feed).select("arrived_at")
+    return rows.join(F.broadcast(withdrawn), "arrived_at", "left_anti").select(*rows.columns)
+
+
 def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -> Warehouse:
     """The folder's warehouse, brought up to date with its landed files.
 
@@ -616,14 +703,12 @@ def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -
     files each finished update covered, so jobs over unchanged files start
     with a file listing only.
     """
-    key = hashlib.sha256(f"{RULES_VERSION}|{folder.rstrip('/')}".encode()).hexdigest()[:24]
-    base = f"{(root or warehouse_root(spark)).rstrip('/')}/campuslake/{key}"
+    base = _base(spark, folder, root)
     files = landed_files(spark, folder)
     identity = _identity(files)
-    latest = 1
+    latest = _latest_build(spark, base)
     if _exists(spark, f"{base}/log"):
         log = spark.read.parquet(f"{base}/log")
-        latest = log.agg(F.max("build")).first()[0]
         known = log.where((F.col("build") == latest) & (F.col("files") == identity))
         if not (known.where("loaded") if loaded else known).isEmpty():
             return Warehouse(spark, f"{base}/build-{latest}")
@@ -642,7 +727,7 @@ def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -
             extract, lines = extract.where(is_new), lines.where(is_new)
         try:
             if complete or not new_files.isEmpty():
-                stage(wh, extract, lines, complete)
+                stage(wh, _not_withdrawn(extract, base, "scorecard"), _not_withdrawn(lines, base, "ipeds"), complete)
                 # Written after staging: files of a staging that was stopped count as new again.
                 new_files.write.mode("append").parquet(wh.p("landed"))
         except ChangedDeliveries:
@@ -650,8 +735,7 @@ def _current(spark: SparkSession, folder: str, root: str | None, loaded: bool) -
         if loaded:
             with session_settings(spark, LOAD_SETTINGS):
                 _apply_pending(wh, _listed(wh))
-        spark.createDataFrame([(build, identity, loaded)], "build INT, files STRING, loaded BOOLEAN") \
-            .write.mode("append").parquet(f"{base}/log")
+        _log_build(spark, base, build, identity, loaded)
         return wh
 
 

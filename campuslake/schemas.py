@@ -157,6 +157,7 @@ REGION_LABELS = {
 _SIMPLE_TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
     "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(), "array<int>": T.ArrayType(T.IntegerType()),
 }
 
 

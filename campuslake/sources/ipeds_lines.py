@@ -104,13 +104,14 @@ def header_drift(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS) -> DataF
 
 
 def parse_lines(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS,
-                complete_files_only: bool = False) -> DataFrame:
+                complete_files_only: bool = False, carry: list[str] = []) -> DataFrame:
     """Data lines split and bound to the wanted columns by header name, as text.
 
     Columns: source_file, arrived_at, line_no, then one STRING per wanted
     column. Empty fields stay empty strings; a column absent from the file's
     header is null for all its rows; extra columns are dropped. With
     ``complete_files_only``, files that lack a wanted column give no rows.
+    ``carry`` names further columns of ``lines`` to keep.
     """
     profiles = file_profiles(lines)
     if complete_files_only:
@@ -121,15 +122,16 @@ def parse_lines(lines: DataFrame, wanted: list[str] = S.IPEDS_COLUMNS,
         "encoding",
         *[F.array_position(F.col("header"), c.upper()).cast("int").alias(f"_pos_{c}") for c in wanted],
     )
-    data = lines.where(F.col("line_no") > 1).select("source_file", "arrived_at", "line_no", "line")
+    data = lines.where(F.col("line_no") > 1).select("source_file", "arrived_at", "line_no", "line", *carry)
     joined = data.join(profiles, "source_file")
     fields = split_fields(decode_line(F.col("line"), F.col("encoding")))
-    staged = joined.select("source_file", "arrived_at", "line_no", fields.alias("_fields"),
+    staged = joined.select("source_file", "arrived_at", "line_no", *carry, fields.alias("_fields"),
                            *[f"_pos_{c}" for c in wanted])
     return staged.select(
         "source_file",
         "arrived_at",
         "line_no",
+        *carry,
         *[
             F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))).alias(c)
             for c in wanted

@@ -29,13 +29,14 @@ def test_null_tokens_keep_other_text_verbatim(spark):
 
 
 def test_numeric_rules(spark):
+    assert _one(spark, C.clean_double, ["12d", "0.5F", "0x1p3", "1e2", " .5 ", "+3."]) == [None, None, None, 100.0, 0.5, 3.0]
     values = ["-999", "-999.0", "-2", "inf", "-inf", "abc", "1e19", "0.25", "00123400", None]
     got = _one(spark, lambda c: C.clean_double(C.clean_text(c)), values)
     assert got == [None, None, -2.0, None, None, None, None, 0.25, 123400.0, None]
 
 
 def test_null_causes(spark):
-    values = ["", "PrivacySuppressed", "NA", "-999", "inf", "abc", "1e19", "12"]
+    values = ["", "PrivacySuppressed", "NA", "-999", "inf", "12d", "1e19", "12"]
     causes = _one(spark, lambda c: F.coalesce(C.text_null_cause(c, True), C.numeric_null_cause(c)), values)
     assert causes == ["blank", "suppressed", "token", "sentinel", "non_finite", "unparseable", "out_of_range", None]
 

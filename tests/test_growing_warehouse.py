@@ -110,3 +110,42 @@ def test_dashboard_views_are_published_together(spark, folder, tmp_path):
     D.refresh(wh, watch.limit(0))
     assert D.published(wh) != before
     assert D.stored_view(wh, "institution_overview").count() == 0
+
+
+def test_readers_keep_the_last_finished_delivery_while_the_next_is_written(spark, folder, tmp_path, monkeypatch):
+    def state(wh):
+        tables = [wh.institution(), wh.quarantine(), wh.history(), *[wh.fact(t) for t in S.FACT_NAMES]]
+        return [sorted(map(repr, t.collect())) for t in tables]
+
+    def tables():
+        return T.scorecard_extract(spark, folder), T.ipeds_lines(spark, folder)
+
+    wh = WH.Warehouse(spark, str(tmp_path / "stopped"))
+    WH.run_pending(wh, *tables())
+    before = state(wh)
+    _land(spark, folder, 2, [(1, 100), (3, 300), (4, 300)])
+    write = WH._write
+
+    def stopped(df, path, *rest):
+        if path.endswith("facts/loan"):
+            raise OSError("stopped for the test")
+        write(df, path, *rest)
+
+    monkeypatch.setattr(WH, "_write", stopped)
+    with pytest.raises(OSError):
+        WH.run_pending(wh, *tables())
+    assert spark.read.parquet(wh.p("facts", "tuition")).count() == 5
+    assert state(wh) == before
+    monkeypatch.setattr(WH, "_write", write)
+    assert WH.run_pending(wh, *tables()) == 1
+    assert wh.fact("tuition").count() == wh.fact("loan").count() == 5
+
+
+def test_a_delivery_rewrites_only_buckets_that_hold_its_campuses(spark, folder, tmp_path):
+    _land(spark, folder, 1, [(u, 100 * u) for u in range(3, 200)], first_line=10)
+    _land(spark, folder, 2, [(7, 700)])
+    wh = WH.built_warehouse(spark, folder, str(tmp_path / "root"))
+    first, second = (r.buckets for r in wh.progress().orderBy("delivery").collect())
+    assert set(first) == {1} and sorted(second) == [1] * (WH.BUCKETS - 1) + [2]
+    assert wh.institution().count() == 199
+    assert spark.read.parquet(wh.p("institution", "v=2")).count() < 30

@@ -4,6 +4,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from campuslake import schemas as S
+from campuslake.operators import id_sets as IDS
 from campuslake.operators import merge as M
 from campuslake.operators.dedupe import keep_first
 from campuslake.operators.surrogate import dense_positions, global_rank
@@ -88,6 +89,18 @@ def test_upsert_by_opeid_first_sets_id_last_wins(spark):
     assert rejected.count() == 0
 
 
+def test_a_long_chain_of_id_changes_settles_like_row_by_row(spark):
+    chain = [(c, c + step) for c in range(2000) for step in (0, 1)]
+    pairs = spark.createDataFrame([(c, o, ("f", i)) for i, (c, o) in enumerate(reversed(chain))],
+                                  "unitid BIGINT, opeid BIGINT, _pos STRUCT<source_file: STRING, line_no: BIGINT>")
+    campuses, ids = {}, set()
+    for c, o in reversed(chain):
+        if c not in campuses and o not in ids:
+            campuses[c] = o
+            ids.add(o)
+    assert {r.unitid: r.opeid for r in M._inserting_pairs(pairs).collect()} == campuses
+
+
 def test_keep_first_does_not_depend_on_partitioning(spark):
     # One hot key holding most rows, plus odd rows with a null key.
     data = [(7 if i % 4 else i, i, f"n{i}") for i in range(2000)] + [(None, 5000, "x"), (None, 5001, "y")]
@@ -149,3 +162,11 @@ def test_upsert_by_opeid_equals_applying_row_by_row(spark):
     assert held[106][0] == 7  # the end of the chain
     assert {r.opeid: (r.unitid, r.instnm) for r in new.collect()} == held
     assert {r.line_no for r in rejected.collect()} == lost
+
+
+def test_id_bitmaps_hold_exactly_the_ids_added(spark):
+    first = spark.createDataFrame([(i,) for i in (0, 7, 8, 32767, 32768, -2, 7)] + [(None,)], "id BIGINT")
+    second = spark.createDataFrame([(i,) for i in (9, 10 ** 12)], "id BIGINT")
+    ids = IDS.united(IDS.id_bitmaps(first, "id").unionByName(IDS.id_bitmaps(second, "id")))
+    asked = spark.createDataFrame([(i, "x") for i in (-3, -2, -1, 0, 1, 7, 8, 9, 10, 32766, 32767, 32768, 32769, 10 ** 12, None)], "id BIGINT, v STRING")
+    assert sorted(r.id for r in IDS.held_in(asked, "id", ids).collect()) == [-2, 0, 7, 8, 9, 32767, 32768, 10 ** 12]
