@@ -26,7 +26,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.llm.buckets import comparison_groups, linked_rows, whole_groups
+from campuslake.llm.buckets import comparison_groups, in_company, linked_rows, whole_groups
 from campuslake.operators.components import connected_components
 
 SLOTS = 128
@@ -37,6 +37,8 @@ BLOCK = 4096
 BATCH_CHARS = 6_000_000
 #: Walks that near copies are sought with. Each takes the coins of other character classes.
 WALKS = 3
+#: Bits that hold the number of a walk.
+WALK_BITS = 2
 #: Share of equal slots from which two texts are near copies, the bands of all walks together, and the sampled slots of each band.
 LIKENESS = 0.8
 BANDS, BAND_SLOTS = 21, 6
@@ -203,15 +205,14 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
     ``walks`` of a row holds its fingerprints by so many walks, packed. Two nodes are compared by a walk when they
     agree in one of its bands, and linked when ``least`` of its slots or more are equal.
     """
-    prints = prints.distinct()
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for walk in range(walks) if len(batch) else ():
                 keys = _bands(_digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS], BANDS // walks)
                 nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), keys.shape[1])))
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(np.full(keys.size, walk, np.int32)), pa.array(keys.ravel().view(np.int64))],
-                                                 ["node", "walk", "band"])
+                # The last bits of a key tell its walk.
+                keys = keys.ravel() >> np.uint64(WALK_BITS) << np.uint64(WALK_BITS) | np.uint64(walk)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), nodes], ["key", "node"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 50_000):
@@ -232,11 +233,14 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
             child = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["src", "dst"])
 
-    # Most bands hold one fingerprint only: slots are fetched for those that meet another, and of the band's walk alone.
-    bands = prints.select("node", "walks").mapInArrow(cut, "node long, walk int, band long")
-    met = comparison_groups(bands.withColumn("of", F.col("walk")), ["walk", "band"], "node").select("group", "node", "of")
+    # Most bands hold one fingerprint only and end here. Slots are fetched for the rest, and of the band's walk alone.
+    shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long").repartition("key") \
+        .sortWithinPartitions("key", "node").mapInArrow(in_company, "key long, node long").checkpoint()
+    walk = F.col("key").bitwiseAND(F.lit((1 << WALK_BITS) - 1))
+    met = comparison_groups(shared.withColumn("of", walk), ["key"], "node").select("group", "node", "of")
+    slots = prints.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     size = SLOTS // 2
-    links = met.join(prints, "node").select("group", "node", F.col("walks").substr(F.col("of") * size + 1, F.lit(size)).alias("slots")) \
+    links = met.join(slots, "node").select("group", "node", F.col("walks").substr(F.col("of") * size + 1, F.lit(size)).alias("slots")) \
         .repartition("group").sortWithinPartitions("group").mapInArrow(compare, "src long, dst long").distinct()
     return connected_components(links)
 

@@ -35,7 +35,6 @@ from campuslake.operators.running import running_total
 ROWS, MOST_COUNTERS = 2, 1 << 27
 #: Turns, or identifiers, that one task takes of a conversation or node at a time.
 SLICE = 1 << 16
-NO_TURNS = F.lit(0).cast("decimal(38,0)")
 
 
 def _along(turns: DataFrame, values: dict[str, Column], from_end: bool = False) -> DataFrame:
@@ -67,7 +66,7 @@ def beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     turned = summed.select("conv_id", "depth", "key", (F.col("key") - F.col("own")).cast("decimal(38,0)").alias("above"), "words")
     length = turned.groupBy("conv_id").agg(F.max("depth").alias("length"))
     empty = conversations.select("conv_id").distinct().select(
-        "conv_id", F.lit(0).cast("long").alias("depth"), NO_TURNS.alias("key"), F.lit(None).cast("decimal(38,0)").alias("above"), F.lit(0).cast("long").alias("words"))
+        "conv_id", F.lit(0).cast("long").alias("depth"), F.lit(0).cast("decimal(38,0)").alias("key"), F.lit(None).cast("decimal(38,0)").alias("above"), F.lit(0).cast("long").alias("words"))
     return turned.unionByName(empty).join(length, "conv_id", "left").withColumn(
         "last", F.col("depth") == F.coalesce("length", F.lit(0))).drop("length")
 
