@@ -237,7 +237,10 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
     shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long").repartition("key") \
         .sortWithinPartitions("key", "node").mapInArrow(in_company, "key long, node long").checkpoint()
     walk = F.col("key").bitwiseAND(F.lit((1 << WALK_BITS) - 1))
-    met = comparison_groups(shared.withColumn("of", walk), ["key"], "node").select("group", "node", "of")
+    # Near copies often share several bands of a walk, and one of them tells all that the others do.
+    members = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"m{i}") for i in range(2)])
+    once = members.groupBy(walk.alias("of"), "n", "m0", "m1").agg(F.min("key").alias("key")).select("key", "of")
+    met = comparison_groups(shared.join(once, "key"), ["key"], "node").select("group", "node", "of")
     slots = prints.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     size = SLOTS // 2
     links = met.join(slots, "node").select("group", "node", F.col("walks").substr(F.col("of") * size + 1, F.lit(size)).alias("slots")) \
