@@ -8,7 +8,9 @@ below, keeps the blocks of the article.
 
 Forms and containers with names like ``sidebar`` are mostly furniture, but some
 wrap the whole article. The tree judges their blocks by words and links alone;
-they count where they hold more text than the rest of the page.
+they count where they enclose the page's heading with its text, or nearly all
+long blocks of a page without one. Comments, notices and adverts never do,
+however long they are.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page, and comments.
-UNSEEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>|"""
-                    r"<(script|style|title|template|textarea|select|svg|iframe|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSEEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<option(?=[\s/>])[^>]*>[^<]*|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>|"""
+                    r"<(script|style|title|template|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Elements that hide their content only where they are closed: the element, and its end.
+CLOSED = [(re.compile(rf"<{tag}(?=[\s/>]).*?</{tag}\s*>", re.S | re.I), re.compile(rf"</{tag}\s*>", re.I)) for tag in ("svg", "select", "object")]
 TAG = re.compile(r"""<(?:(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|[!?/][^>]*>)""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -37,14 +41,18 @@ CONTENT_TAGS = {"article", "main"}
 FURNITURE_TAGS = set("nav header footer aside menu button dialog noscript".split())
 FORM_TAGS = {"form", "fieldset"}
 CONTENT_WORDS = set("article content post entry story main maintext articlebody".split())
-FURNITURE_WORDS = set("ad ads advert advertisement adsense banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
-                      "cookies dialog disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-                      "popup promo promoted related reply respond search share sharing sidebar signup social sponsor sponsored "
-                      "subscribe subscription toolbar widget complementary".split())
-#: Names that start so tell what is around or missing, not what the element is: ``has-sidebar``.
+#: Names of what is never the article, and of page furniture that may wrap it.
+ASIDE_WORDS = set("ad ads advert advertisement adsense alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+                  "dialog disqus gdpr login modal newsletter notice popup promo promoted related reply respond share sharing signup "
+                  "social sponsor sponsored subscribe subscription".split())
+FURNITURE_WORDS = set("contentinfo footer form header masthead menu nav navbar navigation search sidebar toolbar widget complementary".split())
+#: Names that tell what is around or missing, not what the element is, by their first word or by any: ``has-sidebar``, ``ad-free``.
 ABOUT_OTHERS = {"has", "with", "no", "without"}
+ABOUT_STATE = set("less free open closed enabled disabled layout".split())
 #: Words from which a block is long, and the link density up to which it has few links.
 LONG_WORDS, FEW_LINKS = 25, 0.3
+#: Share of a page's long text from which a furniture-like container without a heading is the article.
+NEARLY_ALL = 0.8
 
 #: Labelled blocks: place (1 in content, -1 in page furniture, 0 neither), then words and link density of the block,
 #: of the one before and of the one after, then 1 for text of the article.
@@ -68,16 +76,18 @@ BLOCKS = (
 )
 
 
-def _furniture_name(attributes: str) -> tuple[str, bool]:
-    """The furniture words among an element's names, and whether other names stand for content.
+def _named(attributes: str) -> tuple[str, bool, bool]:
+    """The furniture words among an element's names, whether one is never the article, and whether a name stands for content.
 
-    A name of one word says more than a word within a longer name: ``post comments-open`` is a post.
+    A name of one word says more than a word within a longer name: ``post sidebar-right`` is a post. In a longer
+    name, what is never the article outweighs content: ``comment-content`` is a comment.
     """
-    names = [re.findall("[a-z]+", n) for m in NAMES.findall(attributes) for n in "".join(m).lower().split()]
-    names = [n for n in names if n and n[0] not in ABOUT_OTHERS]
-    alone, every = {n[0] for n in names if len(n) == 1}, {w for n in names for w in n}
-    furniture = (alone if alone & CONTENT_WORDS else every) & FURNITURE_WORDS
-    return " ".join(sorted(furniture)), bool(every & CONTENT_WORDS)
+    names = [set(w) for m in NAMES.findall(attributes) for n in "".join(m).lower().split()
+             if (w := re.findall("[a-z]+", n)) and w[0] not in ABOUT_OTHERS and not ABOUT_STATE & set(w)]
+    content = [n for n in names if n & CONTENT_WORDS and not n & ASIDE_WORDS]
+    telling = [n for n in names if len(n) == 1] if any(len(n) == 1 for n in content) else names
+    words = {w for n in telling for w in n}
+    return " ".join(sorted(words & (ASIDE_WORDS | FURNITURE_WORDS))), bool(words & ASIDE_WORDS), bool(content)
 
 
 def _place(tag: str, attributes: str, around: tuple[int, str]) -> tuple[int, str]:
@@ -92,15 +102,18 @@ def _place(tag: str, attributes: str, around: tuple[int, str]) -> tuple[int, str
         return around
     if tag in FURNITURE_TAGS:
         return -1, container
-    name, content = _furniture_name(attributes)
+    name, never, content = _named(attributes)
+    if never and not content:
+        return -1, container
     if name or tag in FORM_TAGS:
         return int(tag in CONTENT_TAGS), name or "form"
     return (1 if content or tag in CONTENT_TAGS else place), container
 
 
-def text_blocks(page: str) -> list[tuple[str, int, float, int, str]]:
-    """Blocks of a page in order: text, words, share of words in links, place, and name of a furniture-like container."""
-    blocks: list[tuple[str, int, float, int, str]] = []
+def text_blocks(page: str) -> list[tuple[str, int, float, int, str, bool]]:
+    """Blocks of a page in order: text, words, share of words in links, place, name of a furniture-like container,
+    and whether the block is a main heading."""
+    blocks: list[tuple[str, int, float, int, str, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     around: list[tuple[str, tuple[int, str]]] = [("", (0, ""))]
@@ -110,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, str]]:
         words = html.unescape("".join(parts)).split()
         if words:
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), *around[-1][1]))
+            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), *around[-1][1], around[-1][0] == "h1"))
         parts.clear()
         linked.clear()
 
@@ -121,6 +134,9 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, str]]:
 
     at = 0
     page = UNSEEN.sub(" ", page)
+    for element, close in CLOSED:
+        last = max((m.end() for m in close.finditer(page)), default=0)
+        page = element.sub(" ", page[:last]) + page[last:]
     for m in TAG.finditer(page):
         add(page[at:m.start()])
         at = m.end()
@@ -174,25 +190,31 @@ def block_tree() -> Tree:
     return Tree(table[:, :-1], table[:, -1])
 
 
+def _article_container(blocks: list[tuple[str, int, float, int, str, bool]]) -> str:
+    """Name of the furniture-like containers that hold the article; empty if it stands outside all of them."""
+    held: Counter[str] = Counter()
+    for _, words, links, place, container, _ in blocks:
+        if words >= LONG_WORDS and links <= FEW_LINKS:
+            if place > 0 and not container:
+                return ""
+            held[container] += words
+    headed = next((b[4] for b in blocks if b[5] and held[b[4]]), None)
+    if headed is not None:
+        return headed if held[headed] > held[""] else ""
+    most = max(held, key=held.get, default="")
+    return most if held[most] >= NEARLY_ALL * held.total() else ""
+
+
 def main_text(page: str | None) -> str:
     """Article text of a page: kept blocks in page order, one to a line; empty if there is none.
 
-    Blocks in forms and furniture-like containers are left out, unless no content element outside holds a long
-    block and the containers of one name hold more text than all that is kept outside.
+    Blocks in forms and furniture-like containers are left out, unless the article stands in one.
     """
     blocks = text_blocks(page or "")
     sizes = [(0, 0.0), *(b[1:3] for b in blocks), (0, 0.0)]
     tree = block_tree()
     kept = [b for i, b in enumerate(blocks) if tree.keeps((b[3], *sizes[i + 1], *sizes[i], *sizes[i + 2]))]
-    held: Counter[str] = Counter()
-    settled = False
-    for _, words, links, place, container in kept:
-        long = words >= LONG_WORDS and links <= FEW_LINKS
-        settled |= long and place > 0 and not container
-        if long or place > 0 or not container:
-            held[container] += words
-    most = max(held, key=held.get, default="")
-    article_in = {""} if settled or held[most] <= held[""] else {"", most}
+    article_in = {"", _article_container(kept)}
     return "\n".join(b[0] for b in kept if b[4] in article_in)
 
 

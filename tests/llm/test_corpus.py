@@ -277,8 +277,20 @@ def test_articles_in_forms_and_furniture_like_containers_are_kept():
     assert html_text.main_text(widgets + around) == want
 
 
+def test_long_comments_notices_and_adverts_never_are_the_article():
+    long, short, talk = prose(1, 300), prose(2, 30), prose(3, 450)
+    for name in ("comments", "comment-content", "cookie-notice", "ad", "related-posts", "sidebar"):
+        for page in (f"<div><p>{long}</p></div><div class='{name}'><p>{talk}</p></div>",
+                     f"<div class='{name}'><p>{talk}</p></div><h1>{short}</h1><p>{long}</p>"):
+            assert html_text.main_text(page) in (long, f"{short}\n{long}"), name
+    assert html_text.main_text(f"<div><p>{short}</p></div><div id=cookie-notice>{prose(4, 60)}</div>") == short
+    for name in ("l-header-less", "ad-free", "comments-closed"):
+        assert html_text.main_text(f"<div class='{name}'><p>{short}</p></div>") == short
+
+
 def test_unseen_elements_end_where_they_end():
     one, two = prose(1, 30), prose(2, 30)
     for between in ("<svg-icon></svg-icon>", "<title-bar></title-bar>", "<svg class='a>b' />", "<svg/>", "<svg><path d=''/><text>no</text></svg>",
-                    "<script src='a/'>no</script>"):
+                    "<script src='a/'>no</script>", "<!-->", "<!--->", "<!-- no --!>", "<object data=x>", "<select><option>no<option selected>no",
+                    "<select><option>no</option></select>", "<object><p>no</p></object>"):
         assert html_text.main_text(f"<article><p>{one}</p>{between}<p>{two}</p></article>") == f"{one}\n{two}", between
