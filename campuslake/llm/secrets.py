@@ -9,11 +9,14 @@ passes ``MIN_RATIO``. The models are trained on labelled tokens.
 
 Everything is DataFrame code. Where a pattern matches, one expression cuts the
 text into matches and the gaps before them (``\G`` ties each match to the end of
-the last, so a text is scanned once), and running sums give the places.
+the last, so a text is scanned once), and running sums give the places. Long
+lists of matches are folded piece by piece, so that a text of checksums alone
+takes little longer than other texts of its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -23,8 +26,8 @@ from pyspark.sql import functions as F
 #: Pattern, the group that holds the secret, and the characters that group must have.
 FORMATS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 3, 6),
-    "access": (r"AKIA[A-Z0-9]+", 2, 20),
-    "hex": (r"[0-9a-f]+", 2, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 2, 20),
+    "hex": (r"[0-9a-f]{24,}", 2, 24),
 }
 #: Patterns found in every text with a match of sufficient length, cheapest first: most texts fail one.
 HINTS = {
@@ -35,8 +38,9 @@ HINTS = {
 
 #: Characters that the models tell apart, whatever their case.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-TOKEN = r"[A-Za-z0-9+/_=-]+"
-TOKEN_CHARS = 20
+TOKEN = r"[A-Za-z0-9+/_=-]"
+#: Characters from which a token can differ enough from ordinary names for ``MIN_RATIO``.
+TOKEN_CHARS = 12
 #: Natural log of how much likelier a token must be as a random string than as an ordinary name.
 MIN_RATIO = 10.0
 #: Bounds of the training sample: documents that lend ordinary words, and secrets of known format.
@@ -44,22 +48,70 @@ SAMPLE_DOCS = 500
 SAMPLE_SECRETS = 20_000
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(items: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """Spans (start, end, value) that ``step`` finds along ``items``.
+
+    ``step(at, item)`` returns the next ``at`` (0 at first), whether to add a span, and the span. Each span added
+    copies the list before it, so items are folded in about as many pieces as a piece has items.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+
+    def state(at: Column, found: Column, done: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"), done.alias("done"))
+
+    def one(s: Column, item: Column) -> Column:
+        at, adds, span = step(s["at"], item)
+        return state(at, F.when(adds, F.concat(s["found"], F.array(span))).otherwise(s["found"]), s["done"])
+
+    def piece(s: Column, part: Column) -> Column:
+        return F.aggregate(part, s, one, lambda e: state(e["at"], none, F.concat(e["done"], F.array(e["found"]))))
+
+    def pieces(every: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(every))).cast("int"), F.lit(1))
+        parts = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.slice(every, i * size + 1, size))
+        return F.aggregate(parts, state(F.lit(0), none, F.array(none)), piece, lambda s: F.flatten(s["done"]))
+
+    return _with(items, pieces)
+
+
+def _span(start: Column, end: Column, value: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
+
 def _matches(pattern: str, hints: tuple[str, ...], group: int, least: int) -> Column:
-    """Array of (start, end, value) of the matches whose ``group`` has ``least`` characters or more."""
+    """Spans of the matches whose ``group`` has ``least`` characters or more; ``value`` is that group."""
     cut = F.lit(rf"\G(?s:(.*?))({pattern})")
     parts = F.arrays_zip(*[F.regexp_extract_all("text", cut, F.lit(i)).alias(f"g{i}") for i in sorted({1, 2, group})])
-    value = f"g{group}"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["g1"])
+    def step(at: Column, part: Column) -> tuple[Column, Column, Column]:
+        start, value = at + F.length(part["g1"]), part[f"g{group}"]
         end = start + F.length(part["g2"])
-        match = F.array(F.struct(start.alias("start"), end.alias("end"), part[value].alias("value")))
-        found = F.when(F.length(part[value]) >= least, F.concat(state["found"], match)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, F.length(value) >= least, _span(start, end, value)
 
     likely = reduce(and_, [F.col("text").rlike(h) for h in hints])
-    return F.when(likely, F.aggregate(parts, empty, step, lambda s: s["found"])).otherwise(empty["found"])
+    return F.when(likely, _scan(parts, step)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+
+def _apart(tokens: Column, known: Column) -> Column:
+    """Those ``tokens`` that overlap no ``known`` span. Tokens never overlap each other."""
+    def ranked(spans: Column, rank: int) -> Column:
+        return F.transform(spans, lambda t: F.struct(t["start"].alias("start"), F.lit(rank).alias("rank"), t["end"].alias("end"), t["value"].alias("value")))
+
+    def beside_next(spans: Column) -> Column:
+        return F.zip_with(spans, F.slice(spans, F.lit(2), F.size(spans)), lambda t, after: F.struct(
+            t.alias("span"), F.coalesce((after["rank"] == 0) & (after["start"] < t["end"]), F.lit(False)).alias("meets_next")))
+
+    def step(reach: Column, item: Column) -> tuple[Column, Column, Column]:
+        t = item["span"]
+        free = (t["rank"] == 1) & (reach <= t["start"]) & ~item["meets_next"]
+        return F.when(t["rank"] == 0, F.greatest(reach, t["end"])).otherwise(reach), free, _span(t["start"], t["end"], t["value"])
+
+    return _scan(_with(F.array_sort(F.concat(ranked(known, 0), ranked(tokens, 1))), beside_next), step)
 
 
 def _code(char: Column) -> Column:
@@ -94,18 +146,23 @@ def log_ratio(token: Column, model: list[float]) -> Column:
     """Natural log of the likelihood of ``token`` as a random string over that as an ordinary name."""
     n = len(ALPHABET) + 1
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in model)), ",").cast("array<double>")
-    low = F.lower(token)
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-        lambda total, i: total + F.get(table, _code(F.substring(low, i, F.lit(1))) * n + _code(F.substring(low, i + 1, F.lit(1)))))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("last"))
+
+    def step(s: Column, char: Column) -> Column:
+        code = _code(char)
+        return F.struct((s["total"] + F.coalesce(F.get(table, s["last"] * n + code), F.lit(0.0))).alias("total"), code.alias("last"))
+
+    return F.aggregate(F.split(F.lower(token), ""), start, step, lambda s: s["total"])
 
 
 def _samples(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Labelled tokens: secrets of known format, and the other words of a bounded number of documents."""
     secrets = found.select(F.explode(F.concat(*FORMATS)).alias("m")).select(F.col("m.value").alias("token")) \
         .orderBy(F.xxhash64("token")).limit(SAMPLE_SECRETS)
-    chosen = docs.select("text", F.xxhash64("doc_id", "text").alias("key")).orderBy("key").limit(SAMPLE_DOCS)
-    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
+    # Chosen by key first, so that only the chosen texts are moved.
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    chosen = keyed.join(F.broadcast(keyed.select("key").distinct().orderBy("key").limit(SAMPLE_DOCS)), "key", "left_semi").dropDuplicates(["key"])
+    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN + "+"), F.lit(0))).alias("token"))
     plain = words.where(~F.col("token").rlike("|".join(HINTS["access"] + HINTS["hex"])))
     return secrets.withColumn("secret", F.lit(True)).unionByName(plain.withColumn("secret", F.lit(False)))
 
@@ -122,12 +179,10 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     A null text counts as empty. Every row gives one row, repeated ones too.
     """
     kinds = {k: _matches(p, HINTS[k], group, least).alias(k) for k, (p, group, least) in FORMATS.items()}
-    tokens = _matches(TOKEN, (TOKEN[:-1] + f"{{{TOKEN_CHARS}}}",), 2, TOKEN_CHARS).alias("tokens")
+    tokens = _matches(TOKEN + f"{{{TOKEN_CHARS},}}", (TOKEN + f"{{{TOKEN_CHARS}}}",), 2, TOKEN_CHARS).alias("tokens")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", *kinds.values(), tokens).checkpoint()
     model = train(samples if samples is not None else _samples(docs, found))
-    known = F.concat(*FORMATS)
-    new = F.filter("tokens", lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-                   & (log_ratio(t["value"], model) > MIN_RATIO))
+    new = F.filter(_apart(F.col("tokens"), F.concat(*FORMATS)), lambda t: log_ratio(t["value"], model) > MIN_RATIO)
     return found.select("doc_id", *FORMATS, new.alias("random"))
 
 

@@ -125,8 +125,10 @@ def test_secrets_equal_plain_patterns_and_random_tokens_are_added(spark):
     rng = random.Random(8)
     # All credentials here are made up for the test.
     token = "".join(rng.choice("ABCDEFGHJKMNPQRSTUVWXYZ0123456789") for _ in range(32))
+    key = token[:14]
     texts = ["é🙂 Password = 'abcdef12' secret:token:abcdefg api_key=xy", "AKIA" + "Q7" * 9 + " AKIAX", "0f" * 12 + "g" + "0f" * 11, f"see {token} there",
-             "internationalisation_of_everything", "token=" * 50, None, "", prose(1)]
+             "internationalisation_of_everything", "token=" * 50, None, "", prose(1), f"{key} {'0f' * 12} {key}/{'0f' * 12} token=abcdef.{key} {key}",
+             "\n".join(f"{rng.getrandbits(256):064x}  {token}" for _ in range(3000))]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     sample = spark.createDataFrame([(w, False) for w in WORDS * 100 + ["internationalisation_of_names", "everything_else"] * 20]
                                    + [("0a9b8c7d6e5f4a3b2c1d" * 2, True)], "token string, secret boolean")
@@ -137,7 +139,7 @@ def test_secrets_equal_plain_patterns_and_random_tokens_are_added(spark):
         for kind, (pattern, group, least) in patterns.items():
             want = [m.span() for m in re.finditer(pattern, text or "", re.A) if len(m[group]) >= least]
             assert [(s.start, s.end) for s in found[i][kind]] == want
-    assert {i: [s.value for s in r["random"]] for i, r in found.items() if r["random"]} == {3: [token]}
+    assert {i: [s.value for s in r["random"]] for i, r in found.items() if r["random"]} == {3: [token], 9: [key, key], 10: [token] * 3000}
 
 
 def test_shards_are_gapless_consistent_and_keep_every_record(spark, scratch):
