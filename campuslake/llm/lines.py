@@ -22,21 +22,30 @@ from campuslake.llm.buckets import comparison_groups, linked_rows, whole_groups
 from campuslake.operators.components import connected_components
 
 EDITS = 2
-#: Characters from which a line has near copies; a shorter one repeats only where it is equal.
-LEAST_CHARS = 20
+#: Characters from which a line has near copies within one edit, and from which within ``EDITS``; a shorter one
+#: repeats only where it is equal. Of two lines, the shorter one counts.
+LEAST_CHARS, FULL_CHARS = 8, 20
+
+
+def edits_for(length: int, edits: int = EDITS) -> int:
+    """Edits within which another line of ``length`` characters or more is a near copy of one of that length."""
+    return edits if length >= FULL_CHARS else min(edits, 1) if length >= LEAST_CHARS else 0
 
 
 def substrings(length: int, edits: int = EDITS) -> list[tuple[int, int, int, int]]:
     """Where segments of lines of equal or shorter length can stand in a line of ``length`` characters.
 
-    Returns (length of the other line, segment, start, end). Within ``edits`` edits, some segment i stands no
-    further from its place than i edits before it and ``edits - i`` after it can move it.
+    Returns (length of the other line, segment, start, end). Within the edits allowed for the other line, some
+    segment i stands no further from its place than i edits before it and the other edits after it can move it.
     """
     found = []
-    for other in range(max(length - edits, edits + 1), length + 1):
-        cuts = [other * i // (edits + 1) for i in range(edits + 2)]
+    for other in range(max(length - edits, LEAST_CHARS), length + 1):
+        allowed = edits_for(other, edits)
+        if length - other > allowed:
+            continue
+        cuts = [other * i // (allowed + 1) for i in range(allowed + 2)]
         for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            more, after = length - other, edits - i
+            more, after = length - other, allowed - i
             for at in range(max(0, start - i, start + more - after), min(length - end + start, start + i, start + more + after) + 1):
                 found.append((other, i, at, at + end - start))
     return found
@@ -124,7 +133,7 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Groups of lines within ``edits`` edits of each other: (line, class), hashes of a line and of its group.
+    """Groups of lines within the edits that their length allows: (line, class), hashes of a line and of its group.
 
     Covers every line of ``LEAST_CHARS`` characters or more that has a near copy with another text.
     """
@@ -149,7 +158,8 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                     a, b = a[met], b[met]
                     # An edit changes the letter counts by two at most, which rules out most pairs at once.
                     likely = np.abs(letters[a] - letters[b]).sum(1) <= 2 * edits
-                    pairs += [(i, j) for i, j in zip(a[likely].tolist(), b[likely].tolist()) if within_edits(values[i], values[j], edits)]
+                    pairs += [(i, j) for i, j in zip(a[likely].tolist(), b[likely].tolist())
+                              if within_edits(values[i], values[j], edits_for(min(len(values[i]), len(values[j])), edits))]
                 return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
             root = linked_rows(groups, find)
@@ -180,8 +190,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Keep the first of all lines that are equal or within ``edits`` edits, over all documents.
 
     ``docs`` has doc_id and text. Adds ``n_lines`` and ``n_repeats``, replacing columns of these names, and
-    takes the repeated lines out of ``text``. Lines under ``LEAST_CHARS`` characters repeat only where they are
-    equal. A null text stays null and has no lines; rows repeated in id and text count as one and stay alike.
+    takes the repeated lines out of ``text``. Lines under ``FULL_CHARS`` characters
+    repeat within one edit, and those under ``LEAST_CHARS`` only where they are equal. A null text stays null
+    and has no lines; rows repeated in id and text count as one and stay alike.
     """
     docs = docs.drop("n_lines", "n_repeats")
     whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))

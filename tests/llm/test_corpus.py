@@ -218,13 +218,13 @@ def test_edit_report_puts_near_copies_in_one_class(spark):
 
 def test_repeated_lines_equal_all_pairs(spark):
     rng = random.Random(6)
-    pool = [prose(i, 8) for i in range(12)] + ["short", ""]
+    pool = [prose(i, 8) for i in range(12)] + ["short", "", "All rights reserved", "All rights reserved.", "eight ch", "Read more >>"]
 
     def typo(line):
         at = rng.randrange(len(line) + 1)
         return rng.choice([line[:at] + "q" + line[at:], line[:at] + line[at + 1:], line])
 
-    docs = [(i, "\n".join(typo(typo(rng.choice(pool))) for _ in range(6))) for i in range(25)]
+    docs = [(i, "\n".join(typo(typo(rng.choice(pool))) for _ in range(6))) for i in range(40)]
     got = {r.doc_id: r for r in lines.line_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
 
     def distance(a, b):
@@ -237,7 +237,7 @@ def test_repeated_lines_equal_all_pairs(spark):
         return row[-1]
 
     def near(a, b):
-        return a == b or min(len(a), len(b)) >= lines.LEAST_CHARS and distance(a, b) <= lines.EDITS
+        return a == b or distance(a, b) <= (0 if min(len(a), len(b)) < 8 else 1 if min(len(a), len(b)) < 20 else 2)
 
     every = sorted({line for _, t in docs for line in t.split("\n") if line.strip()})
     group = {x: x for x in every}
