@@ -148,6 +148,10 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Documents that score ``ACCEPT`` or more, with their columns; trees are grown on ``source``, by default ``docs``."""
+    """Documents that score ``ACCEPT`` or more, with their columns; trees are grown on ``source``, by default ``docs``.
+
+    A null text is scored like an empty one, and repeated rows stay or go together. Without a usable label every
+    document stays; an empty table gives an empty result.
+    """
     found = scored(docs.select(F.struct("*").alias("row"), "text"), train(docs if source is None else source, labels))
     return found.where(F.col("score") >= ACCEPT).select("row.*")
