@@ -10,8 +10,8 @@ passes ``MIN_RATIO``. The models are trained on labelled tokens.
 Everything is DataFrame code. Where a pattern matches, one expression cuts the
 text into matches and the gaps before them (``\G`` ties each match to the end of
 the last, so a text is scanned once), and running sums give the places. Long
-lists of matches are folded piece by piece, so that a text of checksums alone
-takes little longer than other texts of its length.
+lists of matches are folded piece by piece, which copies less than folding them
+at once; time still grows faster than length in a text of megabytes of secrets.
 """
 
 from __future__ import annotations
