@@ -19,6 +19,7 @@ from campuslake.operators import dedupe, quality
 from campuslake.plans import analytics as A
 from campuslake.plans import catalog as K
 from campuslake.plans import dashboard as D
+from campuslake.plans import origins as O
 from campuslake.plans import profiling as P
 from campuslake.plans import reports as R
 from campuslake.plans import warehouse as WH
@@ -243,6 +244,11 @@ def institution_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.change_history(_wh(spark, folder).history())
 
 
+def institution_value_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered line behind each stored institution value."""
+    return O.institution_value_origins(_wh(spark, folder))
+
+
 def upsert_by_opeid(spark: SparkSession, folder: str) -> DataFrame:
     from campuslake.plans import alternate
     return alternate.upsert_by_opeid(spark, _kept(spark, folder)[1])
@@ -422,6 +428,11 @@ def peer_group_standing(spark: SparkSession, folder: str) -> DataFrame:
                                  wh.fact("loan", False))
 
 
+def similar_institutions(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return A.similar_institutions(wh.institution(), *[wh.fact(t, False) for t in ("tuition", "graduation", "faculty")])
+
+
 def dashboard_year_views(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored dashboard views of all years; returns the rows stored per view and year."""
     return D.refresh(_wh(spark, folder), T.watch_list(spark, folder))

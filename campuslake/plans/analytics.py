@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from campuslake import schemas as S
 from campuslake.functions import cleaning as C
+from campuslake.operators.nearest import nearest_points
 from campuslake.operators.running import running_total
 from campuslake.operators.surrogate import global_rank
 from campuslake.plans import reports as R
@@ -336,3 +337,23 @@ def watch_list_resolution(inst: DataFrame, watch_list: DataFrame) -> DataFrame:
     held = inst.where(F.col("opeid").isNotNull()).select(F.col("opeid").alias("_o"), "unitid", "instnm")
     return w.join(held, w["opeid_value"] == held["_o"], "left").select(
         "list_position", "opeid_value", "unitid", "instnm", F.col("unitid").isNotNull().alias("matched"))
+
+
+def similar_institutions(inst: DataFrame, tuition: DataFrame, graduation: DataFrame, faculty: DataFrame, k: int = 10) -> DataFrame:
+    """The k ids most like each id in a year, by mean in-state fee, undergraduates and faculty salary.
+
+    Values above 0 count, and only ids with all three measures take part. Measures are scaled to mean 0 and
+    deviation 1 within the year, and ids compared by Euclidean distance.
+    """
+    measures = {"tuitionfee_in": tuition, "ugnonds": graduation, "avgfacsal": faculty}
+    means = [fact.where(F.col(m) > 0).groupBy("year", "opeid").agg(F.avg(m).alias(m)) for m, fact in measures.items()]
+    ids = reduce(lambda a, b: a.join(b, ["year", "opeid"]), means)
+    # One row per year.
+    years = ids.groupBy("year").agg(*[F.struct(F.avg(m).alias("mean"), F.stddev_pop(m).alias("spread"), (F.min(m) == F.max(m)).alias("equal"))
+                                      .alias(f"{m}_all") for m in measures])
+    scaled = F.array(*[F.when(F.col(f"{m}_all.equal"), 0.0).otherwise((F.col(m) - F.col(f"{m}_all.mean")) / F.col(f"{m}_all.spread"))
+                       for m in measures])
+    points = ids.join(F.broadcast(years), "year").select(F.col("year").alias("within"), F.col("opeid").alias("id"), scaled.alias("at")).checkpoint()
+    names = R._names(inst).select(F.col("opeid").alias("other"), F.col("institution_name").alias("similar_name"))
+    return nearest_points(points, k).join(names, "other", "left").select(
+        F.col("within").alias("year"), F.col("id").alias("opeid"), "rank", F.col("other").alias("similar_opeid"), "similar_name", "distance")
