@@ -33,6 +33,8 @@ SLOTS = 128
 SEED = 7
 #: Steps whose coins are drawn together.
 BLOCK = 4096
+#: Codec of texts on their way to their neighbours.
+PACKING = "zstd"
 #: Characters walked at the same time.
 BATCH_CHARS = 6_000_000
 #: Walks that near copies are sought with. Each takes the coins of other character classes.
@@ -92,7 +94,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
     The last piece ends with the very first document. Null ids come last. Pieces follow quantiles of the ids;
     there are a few per shuffle partition, which also bounds the broadcast table of their first ids.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64("text").alias("tie"))
     pieces = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.stat.approxQuantile("place", [i / pieces for i in range(1, pieces)], 1 / (4 * pieces))
@@ -102,16 +104,25 @@ def _in_order(docs: DataFrame) -> DataFrame:
     copies = [(first, before) for (_, first), (before, _) in zip(firsts, [firsts[-1], *firsts[:-1]])] if firsts else []
     heads = docs.sparkSession.createDataFrame(copies, "place long, piece double")
     again = placed.drop("piece").join(F.broadcast(heads), "place")
-    columns = ["piece", "place", "tie", "doc_id", "text"]
+    columns = ["piece", "place", "tie", "doc_id", F.octet_length("text").alias("size"), "text"]
     both = placed.select(F.lit(False).alias("copy"), *columns).unionByName(again.select(F.lit(True).alias("copy"), *columns))
-    return both.repartition("piece").sortWithinPartitions("piece", "copy", "place", "tie").select("piece", "copy", "doc_id", "text")
+    packed = both.mapInArrow(_packed, "copy boolean, piece double, place long, tie long, doc_id long, size int, text binary")
+    return packed.repartition("piece").sortWithinPartitions("piece", "copy", "place", "tie").select("piece", "copy", "doc_id", "size", "text")
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which make up most of what is shuffled."""
+    for batch in batches:
+        texts = pa.array([pa.compress(t.as_buffer(), PACKING, asbytes=True) for t in batch.column("text").cast(pa.binary())], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, str, str]]:
     """(id, text, next text) of each document; a piece's rows are followed by its copies, of which the first counts."""
     last = None
     for batch in batches:
-        for piece, copy, doc_id, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
+        for piece, copy, doc_id, size, packed in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            text = pa.decompress(packed, size, PACKING, asbytes=True).decode("utf-8", "surrogatepass")
             if last and last[0] == piece and not last[1]:
                 yield last[2], last[3], text
             last = (piece, copy, doc_id, text)
