@@ -38,24 +38,6 @@ def comparison_groups(rows: DataFrame, keys: list[str], member: str, size: int =
     )
 
 
-def in_company(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (key, node) sorted by both, those whose key several nodes have, each once. Only the last row is held back."""
-    keys = nodes = np.zeros(0, np.int64)
-    met = False
-    for batch in batches:
-        keys, nodes = np.r_[keys, batch.column("key").to_numpy()], np.r_[nodes, batch.column("node").to_numpy()]
-        if not len(keys):
-            continue
-        new = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]
-        keys, nodes = keys[new], nodes[new]
-        equal = keys[1:] == keys[:-1]
-        kept = np.r_[met, equal] | np.r_[equal, False]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][kept[:-1]]), pa.array(nodes[:-1][kept[:-1]])], ["key", "node"])
-        keys, nodes, met = keys[-1:], nodes[-1:], bool(kept[-1])
-    if met:
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows, cut only where ``group`` changes; the input is sorted by ``group``."""
     held: list[pa.RecordBatch] = []

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.llm.buckets import comparison_groups, in_company, linked_rows, whole_groups
+from campuslake.llm.buckets import comparison_groups, linked_rows, whole_groups
 from campuslake.operators.components import connected_components
 
 SLOTS = 128
@@ -44,6 +45,11 @@ WALK_BITS = 2
 #: Share of equal slots from which two texts are near copies, the bands of all walks together, and the sampled slots of each band.
 LIKENESS = 0.8
 BANDS, BAND_SLOTS = 21, 6
+#: First slots of a walk that travel with its bands, and how many of them may differ between near copies. Of all slots,
+#: near copies differ in a fifth at most: in 16 of them they differ more than ten times in about one band of 30,000.
+MARK_SLOTS, MARK_DIFFERENCES = 16, 10
+#: Fingerprints that share a band up to which their marks are compared; where more share it, all are verified.
+CROWD = 64
 
 #: The digit 1 to 15 that stands for each character class in a fingerprint; 0 marks an empty slot.
 _DIGITS = np.random.default_rng(SEED).integers(1, 16, 256, np.uint8)
@@ -210,6 +216,51 @@ def _digits(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.stack([packed_slots >> 4, packed_slots & 15], -1).reshape(len(values), -1)
 
 
+def _mark_differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the hexadecimal digits of two marks differ."""
+    bits = a ^ b
+    bits |= bits >> np.uint64(2)
+    bits |= bits >> np.uint64(1)
+    return np.bitwise_count(bits & np.uint64(0x1111111111111111))
+
+
+def _likely_met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, node, mark) sorted by key and node, those that may be a near copy of another with their key, each once.
+
+    Most fingerprints agree in a band by chance and end here. Few rows are held back, however many share a key.
+    """
+    held = np.zeros(0, [("key", np.int64), ("node", np.int64), ("mark", np.uint64)])
+    crowded = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.empty(len(batch), held.dtype)
+            for column in held.dtype.names:
+                rows[column] = batch.column(column).to_numpy().view(held.dtype[column])
+            held = np.concatenate([held, rows])
+        if not len(held):
+            continue
+        held = held[np.r_[True, (held["key"][1:] != held["key"][:-1]) | (held["node"][1:] != held["node"][:-1])]]
+        # The last key may go on in the next batch.
+        end = len(held) if batch is None else int(np.searchsorted(held["key"], held["key"][-1]))
+        cut = len(held) - end > CROWD + 1
+        if cut:
+            end = len(held) - 1
+        ready, held = held[:end], held[end:]
+        if not len(ready):
+            continue
+        keys, marks = ready["key"], ready["mark"]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        stays = np.repeat((sizes > CROWD) | (keys[starts] == crowded if crowded is not None else False), sizes)
+        for step in range(1, min(CROWD, int(sizes.max()))):
+            first = np.flatnonzero(keys[step:] == keys[:-step])
+            first = first[_mark_differences(marks[first], marks[first + step]) <= MARK_DIFFERENCES]
+            stays[first] = stays[first + step] = True
+        if cut:
+            crowded = keys[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[stays]), pa.array(ready["node"][stays])], ["key", "node"])
+
+
 def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> DataFrame:
     """Map each ``node`` with a near copy to its class: returns (node, component), the smallest node within reach.
 
@@ -219,11 +270,14 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for walk in range(walks) if len(batch) else ():
-                keys = _bands(_digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS], BANDS // walks)
+                digits = _digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS]
+                keys = _bands(digits, BANDS // walks)
+                marks = np.ascontiguousarray(digits[:, :MARK_SLOTS:2] << 4 | digits[:, 1:MARK_SLOTS:2]).view(np.int64).ravel()
                 nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), keys.shape[1])))
                 # The last bits of a key tell its walk.
                 keys = keys.ravel() >> np.uint64(WALK_BITS) << np.uint64(WALK_BITS) | np.uint64(walk)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), nodes], ["key", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), nodes, pa.array(np.repeat(marks, BANDS // walks))],
+                                                 ["key", "node", "mark"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 50_000):
@@ -244,9 +298,9 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
             child = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["src", "dst"])
 
-    # Most bands hold one fingerprint only and end here. Slots are fetched for the rest, and of the band's walk alone.
-    shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long").repartition("key") \
-        .sortWithinPartitions("key", "node").mapInArrow(in_company, "key long, node long").checkpoint()
+    # Slots are fetched only for fingerprints that met a likely near copy, and of the band's walk alone.
+    shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long, mark long").repartition("key") \
+        .sortWithinPartitions("key", "node").mapInArrow(_likely_met, "key long, node long").checkpoint()
     walk = F.col("key").bitwiseAND(F.lit((1 << WALK_BITS) - 1))
     met = comparison_groups(shared.withColumn("of", walk), ["key"], "node").select("group", "node", "of")
     slots = prints.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])

@@ -1,0 +1,29 @@
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from campuslake.llm import editprint as E
+
+
+@pytest.mark.parametrize("size", [1, 50, 10_000])
+def test_rows_without_a_likely_near_copy_under_their_key_go(size):
+    rng = np.random.default_rng(1)
+    keys = np.r_[rng.integers(0, 300, 1_500), np.full(900, 500), np.full(E.CROWD, 501), np.full(E.CROWD + 2, 502)]
+    nodes = rng.integers(0, 3_000, len(keys))
+    marks = rng.integers(0, 2**63, 3_000)
+    marks[rng.random(3_000) < 0.2] = marks[0]
+    order = np.lexsort((nodes, keys))
+    columns = [keys[order], nodes[order], marks[nodes[order]]]
+
+    def differences(a, b):
+        return sum(x != y for x, y in zip(f"{marks[a]:016x}", f"{marks[b]:016x}"))
+
+    expected = set()
+    for key in set(keys.tolist()):
+        group = set(nodes[keys == key].tolist())
+        expected |= {(key, a) for a in group if len(group) > E.CROWD
+                     or any(a != b and differences(a, b) <= E.MARK_DIFFERENCES for b in group)}
+    batches = [pa.RecordBatch.from_arrays([pa.array(c[i:i + size]) for c in columns], ["key", "node", "mark"]) for i in range(0, len(keys), size)]
+    found = [pair for batch in E._likely_met(batches) for pair in zip(batch[0].to_pylist(), batch[1].to_pylist())]
+    assert len(found) == len(set(found))
+    assert set(found) == expected
