@@ -158,9 +158,11 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     local = tails.select(
         "conv_id", "depth", "above", F.col("above_shared").alias("look_up"), one.alias("n_convs"), F.when(F.col("last"), 0).otherwise(1).alias("n_children"),
         one.alias("n_leaves"), F.lit(0).cast("long").alias("saved_tokens"), F.when(F.col("last"), F.sha2(F.col("conv_id").cast("string"), 256)).otherwise(none).alias("ends_sha256"))
-    # The parent of a node that is not shared is its own conversation's, unless that one may be shared.
+    # A parent that was not grouped has one member: the node's own conversation. The sketch may also have had a node
+    # grouped that nobody shares, so grouped nodes can have such parents, too.
     parents = nodes.select(F.col("key").alias("above"), F.col("conv_id").alias("parent"))
-    found = grouped.unionByName(local.where("look_up")).join(parents, "above", "left")
-    return found.unionByName(local.where("NOT look_up").withColumn("parent", F.when(F.col("depth") > 0, F.col("conv_id")))).select(
+    own = F.when(F.col("depth") > 0, F.col("conv_id"))
+    found = grouped.unionByName(local.where("look_up")).join(parents, "above", "left").withColumn("parent", F.coalesce("parent", own))
+    return found.unionByName(local.where("NOT look_up").withColumn("parent", own)).select(
         F.col("conv_id").cast("long"), F.col("depth").cast("long"), F.col("parent").cast("long").alias("parent_conv_id"), "n_convs",
         F.col("n_children").cast("long"), "n_leaves", "saved_tokens", "ends_sha256")

@@ -90,3 +90,12 @@ def test_conversation_trie_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in turn_trie.conversation_trie(table.repartition(5)).collect()} == _trie(plain)
     assert {tuple(r) for r in turn_trie.conversation_trie(table, ids).collect()} == _trie({**plain, 1000: []})
     assert turn_trie.conversation_trie(table.limit(0)).count() == 0
+
+
+def test_beginnings_that_only_seem_shared_keep_their_parents(spark, monkeypatch):
+    # So few counters stand above one for many beginnings that a single conversation has.
+    monkeypatch.setattr(turn_trie, "MOST_COUNTERS", 1 << 14)
+    conversations = {c: [("user", "hi"), *[("bot", f"{c} {i}") for i in range(12)]] for c in range(400)}
+    rows = [(c, i, role, text) for c, ts in conversations.items() for i, (role, text) in enumerate(ts)]
+    table = spark.createDataFrame(rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+    assert {tuple(r) for r in turn_trie.conversation_trie(table).collect()} == _trie(conversations)
