@@ -135,3 +135,9 @@ def test_row_hashes_notice_a_value_moved_to_an_empty_column(spark):
     df = spark.createDataFrame([(None, "5"), ("5", None)], "a string, b string")
     first, second = df.select(*C.row_hashes("a", "b")).collect()
     assert first[0] != second[0] and first[1] != second[1]
+
+
+def test_entries_keep_values_whose_condition_holds(spark):
+    conditions = [(F.col("a") > 1, F.lit("large")), (F.col("a").isNull(), F.lit("missing")), (F.lit(True), F.lit("always"))]
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "a INT").select(C.entries(conditions, "string").alias("found"))
+    assert [r.found for r in rows.collect()] == [["always"], ["large", "always"], ["missing", "always"]]
