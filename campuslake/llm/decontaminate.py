@@ -17,6 +17,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from campuslake.llm.fmindex import FMIndex
 WINDOW = 10
 #: Words of training text in one index.
 SHARD_WORDS = 500_000
+#: Bytes of training text that a task holds as words and results at a time.
+PIECE_BYTES = 3 << 20
 #: Characters of benchmark text searched in one pass; a larger benchmark takes several passes.
 PASS_CHARS = 20_000_000
 
@@ -129,9 +132,18 @@ def _found(docs: DataFrame, benchmark: DataFrame, window: int, cut: bool) -> Dat
     return docs
 
 
+def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of ``text``; a longer text has a slice of its own or ends one."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def _search(phrases: Phrases, cut: bool):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             items = [set(x) for x in batch.column("items").to_pylist()]
             spans = [[(s["start"], s["end"]) for s in x] for x in batch.column("spans").to_pylist()]
@@ -169,7 +181,9 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     Columns stay as they are; ``n_chars``, where present, follows the new text. Documents without a
     passage, null and blank texts included, are returned unchanged.
     """
-    found = _found(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, cut=True)
+    # The text travels once, beside the other columns.
+    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
+    found = _found(docs.select(rest.alias("row"), "text"), benchmark, window, cut=True)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     left = found.where((F.size("spans") == 0) | (hit < F.col("n_words")))
     row = F.col("row").withField("text", F.col("text"))

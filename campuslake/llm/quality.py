@@ -153,5 +153,7 @@ def of_good_quality(docs: DataFrame, labels: DataFrame, source: DataFrame | None
     A null text is scored like an empty one, and repeated rows stay or go together. Without a usable label every
     document stays; an empty table gives an empty result.
     """
-    found = scored(docs.select(F.struct("*").alias("row"), "text"), train(docs if source is None else source, labels))
-    return found.where(F.col("score") >= ACCEPT).select("row.*")
+    # The text travels once, beside the other columns.
+    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
+    found = scored(docs.select(rest.alias("row"), "text"), train(docs if source is None else source, labels))
+    return found.where(F.col("score") >= ACCEPT).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

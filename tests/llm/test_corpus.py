@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +195,18 @@ def test_quality_and_language_are_learned(spark):
     assert all(0 <= r.score <= 1 for r in held)
 
 
+def test_passages_are_searched_in_pieces_of_bounded_size():
+    texts = [None, "", *(f"{i} " + "many words " * 200_000 for i in range(4)), "to be or not"]
+    n = len(texts)
+    batch = pa.record_batch({"text": pa.array(texts), "n_words": pa.array([0] * n), "items": pa.array([[]] * n, pa.list_(pa.string())),
+                             "spans": pa.array([[]] * n, pa.list_(decontaminate.SPAN))})
+    found = list(decontaminate._search(decontaminate.Phrases([("a", b"or not")]), False)([batch, batch.slice(0, 0)]))
+    assert [t for b in found for t in b["text"].to_pylist()] == texts
+    assert [w for b in found for w in b["n_words"].to_pylist()] == [0, 0, *[400_001] * 4, 4]
+    assert [i for b in found for i in b["items"].to_pylist()] == [[]] * 6 + [["a"]]
+    assert max(b["text"].nbytes for b in found) < 2 * decontaminate.PIECE_BYTES
+
+
 def test_edit_fingerprints_tell_edited_from_unrelated_texts(spark):
     docs = spark.createDataFrame([(i, prose(i, 200)) for i in range(30)], "doc_id long, text string")
     report = editprint.edit_report(docs).collect()
