@@ -44,6 +44,10 @@ WALK_BITS = 2
 #: Share of equal slots from which two texts are near copies, the bands of all walks together, and the sampled slots of each band.
 LIKENESS = 0.8
 BANDS, BAND_SLOTS = 21, 6
+#: Slots that go along with each band, to tell apart texts that share it by chance.
+SKETCH_SLOTS = 40
+#: Rows of a band up to which all pairs of sketches are compared.
+SKETCHED_ROWS = 64
 
 #: The digit 1 to 15 that stands for each character class in a fingerprint; 0 marks an empty slot.
 _DIGITS = np.random.default_rng(SEED).integers(1, 16, 256, np.uint8)
@@ -210,6 +214,28 @@ def _digits(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.stack([packed_slots >> 4, packed_slots & 15], -1).reshape(len(values), -1)
 
 
+def promising(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, node, sketch) sorted by key, all that may have a near copy under their key.
+
+    Two fingerprints that differ in more than ``most`` slots are no near copies, so a row whose sketch differs that
+    much from all others of its key can go. Keys of many rows and those at the edges of a batch are kept whole.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, sketches = batch.column("key").to_numpy(), _digits(batch.column("sketch"))
+        groups = np.cumsum(np.r_[False, keys[1:] != keys[:-1]])
+        kept = (groups == 0) | (groups == groups[-1]) | (np.bincount(groups)[groups] > SKETCHED_ROWS)
+        rows, step = np.flatnonzero(~kept), 1
+        while len(rows):
+            rows = rows[groups[rows] == groups[rows + step]]
+            alike = rows[(sketches[rows] != sketches[rows + step]).sum(1) <= most]
+            kept[alike] = kept[alike + step] = True
+            step += 1
+            rows = rows[rows + step < len(groups)]
+        yield batch.select(["key", "node"]).filter(pa.array(kept))
+
+
 def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> DataFrame:
     """Map each ``node`` with a near copy to its class: returns (node, component), the smallest node within reach.
 
@@ -220,10 +246,13 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
         for batch in batches:
             for walk in range(walks) if len(batch) else ():
                 keys = _bands(_digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS], BANDS // walks)
-                nodes = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), keys.shape[1])))
+                each = pa.array(np.repeat(np.arange(len(batch)), keys.shape[1]))
                 # The last bits of a key tell its walk.
                 keys = keys.ravel() >> np.uint64(WALK_BITS) << np.uint64(WALK_BITS) | np.uint64(walk)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), nodes], ["key", "node"])
+                start = walk * SLOTS // 2
+                sketches = pa.array([w[start:start + SKETCH_SLOTS // 2] for w in batch.column(1).to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(each), sketches.take(each)],
+                                                 ["key", "node", "sketch"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 50_000):
@@ -244,9 +273,10 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
             child = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["src", "dst"])
 
-    # Most bands hold one fingerprint only and end here. Slots are fetched for the rest, and of the band's walk alone.
-    shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long").repartition("key") \
-        .sortWithinPartitions("key", "node").mapInArrow(in_company, "key long, node long").checkpoint()
+    # Most bands bring no near copies together and end here. Slots are fetched for the rest, and of the band's walk alone.
+    most = int((1 - least) * SLOTS + 1e-9)
+    shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long, sketch binary").repartition("key") \
+        .sortWithinPartitions("key", "node").mapInArrow(lambda batches: in_company(promising(batches, most)), "key long, node long").checkpoint()
     walk = F.col("key").bitwiseAND(F.lit((1 << WALK_BITS) - 1))
     met = comparison_groups(shared.withColumn("of", walk), ["key"], "node").select("group", "node", "of")
     slots = prints.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
