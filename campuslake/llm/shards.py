@@ -12,10 +12,11 @@ shard, documents move only into the new one.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,7 +27,10 @@ BUCKET_BYTES = 8 << 20
 
 
 def jump_hash(key: np.ndarray, shards: int) -> np.ndarray:
-    """Consistent hash of 64-bit keys to 0 .. shards - 1: each key jumps on to the next shard count at which it moves."""
+    """Consistent hash of 64-bit keys to 0 .. shards - 1: each key jumps on to the next shard count at which it moves.
+
+    For programs without Spark that look up a document's shard; ``shard_of`` is the same for columns.
+    """
     key = key.astype(np.uint64)
     shard, after = np.full(len(key), -1, np.int64), np.zeros(len(key), np.int64)
     moving = np.arange(len(key))
@@ -39,12 +43,25 @@ def jump_hash(key: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
-def _shard_of(shards: int):
-    @F.pandas_udf("int")
-    def of(key: pd.Series) -> pd.Series:
-        return pd.Series(jump_hash(key.to_numpy(), shards))
+def shard_of(key: Column, shards: int) -> Column:
+    """``jump_hash`` of a column of 64-bit keys as Spark expressions, so that rows need not pass through Python."""
+    def unsigned(number: Column) -> Column:
+        return F.pmod(number, F.lit(Decimal(2**64))).cast("decimal(20,0)")
+
+    def jump(last: Column, _: Column) -> Column:
+        # Decimals hold the whole product, which a long would not.
+        drawn = unsigned(last["key"] * F.lit(Decimal(2862933555777941757)) + F.lit(Decimal(1)))
+        draw = F.floor(drawn / F.lit(Decimal(2**33))).cast("double") + 1
+        after = F.floor((last["after"] + 1) * (F.lit(2.0**31) / draw)).cast("long")
+        return F.when(last["after"] < shards, F.struct(drawn.alias("key"), last["after"].alias("shard"), after.alias("after"))).otherwise(last)
+
+    start = F.struct(unsigned(key.cast("decimal(20,0)")).alias("key"), F.lit(-1).cast("long").alias("shard"), F.lit(0).cast("long").alias("after"))
+    # Each jump leads to a higher shard, so there are at most as many as shards.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump)["shard"].cast("int")
+
 
-    return of(F.xxhash64(F.lit(SEED), "doc_id"))
+def _document_shard(shards: int) -> Column:
+    return shard_of(F.xxhash64(F.lit(SEED), "doc_id"), shards)
 
 
 def _shuffle_bucket(bucket: pa.Table) -> pa.Table:
@@ -67,7 +84,7 @@ def shuffled(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCKET_B
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // (bucket_bytes * shards)) or 1
     key = F.xxhash64("doc_id", "text")
-    placed = docs.select(F.struct("*").alias("row"), key.alias("key"), _shard_of(shards).alias("shard"),
+    placed = docs.select(F.struct("*").alias("row"), key.alias("key"), _document_shard(shards).alias("shard"),
                          F.pmod(F.xxhash64(key, F.lit(SEED)), F.lit(buckets)).alias("bucket"))
     counts = placed.groupBy("shard", "bucket").count()
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,4 +105,4 @@ def shard_report(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return placed.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), F.lit("key").alias("law"),
-        "shard", "slot", _shard_of(shards + 1).alias("grown_shard"))
+        "shard", "slot", _document_shard(shards + 1).alias("grown_shard"))

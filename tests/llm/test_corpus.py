@@ -165,6 +165,16 @@ def test_jump_hash_moves_keys_only_to_new_shards():
         before = now
 
 
+def test_shards_are_found_without_python_and_equal_jump_hash(spark):
+    keys = np.r_[np.random.default_rng(2).integers(-2**63, 2**63, 2000), -2**63, -1, 0, 2**63 - 1]
+    rows = spark.createDataFrame([(int(k),) for k in keys], "key long")
+    for n in (1, 8, 9, 40):
+        assert [r[0] for r in rows.select(shards.shard_of(F.col("key"), n)).collect()] == shards.jump_hash(keys, n).tolist()
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    # A batch of rows sent to Python for its shards would hold their texts.
+    assert "ArrowEvalPython" not in shards.shuffled(docs)._jdf.queryExecution().toString()
+
+
 def test_mix_fills_capped_sources_and_shares_the_rest(spark):
     sizes = {"a": 3000, "b": 200, "c": 900, None: 50, "empty": 5}
     rows = [(f"{s}{i}".__hash__(), s, "" if s == "empty" else "word " * 4) for s, n in sizes.items() for i in range(n)]
