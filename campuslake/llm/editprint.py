@@ -39,13 +39,13 @@ PACKING = "zstd"
 BATCH_CHARS = 6_000_000
 #: Walks that near copies are sought with. Each takes the coins of other character classes.
 WALKS = 3
-#: Bits that hold the number of a walk.
-WALK_BITS = 2
+#: First bits of a band's key, which hold the number of its walk, and bits used in all. The rest are 0 and hardly take room when shuffled.
+WALK_BITS, KEY_BITS = 2, 40
 #: Share of equal slots from which two texts are near copies, the bands of all walks together, and the sampled slots of each band.
 LIKENESS = 0.8
 BANDS, BAND_SLOTS = 21, 6
-#: Slots that go along with each band, to tell apart texts that share it by chance.
-SKETCH_SLOTS = 40
+#: Slots that go along with each band, by one bit each, to tell apart texts that share it by chance.
+SKETCH_SLOTS = 96
 #: Rows of a band up to which all pairs of sketches are compared.
 SKETCHED_ROWS = 64
 
@@ -158,15 +158,14 @@ def _compared(docs: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
 
     walks = np.hstack([own, *(fingerprints(texts, walk) for walk in range(1, WALKS))])
 
-    def digits(prints: np.ndarray) -> pa.Array:
-        return pa.array([p.tobytes().hex()[1::2] for p in prints])
+    def packed(prints: np.ndarray) -> pa.Array:
+        return pa.array([p.tobytes() for p in prints[:, ::2] << 4 | prints[:, 1::2]], pa.binary())
 
     return pa.RecordBatch.from_arrays([
         pa.array(ids, pa.int64()), pa.array(map(len, texts), pa.int64()),
-        pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited]),
-        digits(own), digits(new), pa.array(likeness(own, new)), pa.array(likeness(own, after)),
-        pa.array([p.tobytes() for p in walks[:, ::2] << 4 | walks[:, 1::2]], pa.binary())],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "walks"])
+        pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in edited], pa.binary()),
+        packed(new), pa.array(likeness(own, new)), pa.array(likeness(own, after)), packed(walks)],
+        ["doc_id", "n_chars", "edited_sha256", "edited_fingerprint", "near_edited", "near_next", "walks"])
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
@@ -180,10 +179,13 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     report = _in_order(docs).mapInArrow(
         lambda batches: _walked(_neighbours(batches)),
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "doc_id long, n_chars long, edited_sha256 binary, edited_fingerprint binary, "
         "near_edited double, near_next double, walks binary").checkpoint().withColumn("node", F.xxhash64("walks"))
-    return report.join(_near_classes(report.select("node", "walks"), WALKS), "node", "left") \
-        .withColumn("near_class", F.coalesce("component", "node")).drop("node", "component", "walks")
+    # Hashes and fingerprints are stored and shuffled as bytes, half as long as their digits. The first walk is the fingerprint.
+    rows = report.withColumn("fingerprint", F.substring("walks", 1, SLOTS // 2)).drop("walks")
+    return rows.join(_near_classes(report.select("node", "walks"), WALKS), "node", "left").select(
+        "doc_id", "n_chars", *[F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")],
+        "near_edited", "near_next", F.coalesce("component", "node").alias("near_class"))
 
 
 def _bands(prints: np.ndarray, bands: int) -> np.ndarray:
@@ -207,23 +209,26 @@ def _bands(prints: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
-def _digits(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Slots of fingerprints packed two to a byte."""
+def _digits(packed: pa.ChunkedArray | pa.Array, bits: int = 4) -> np.ndarray:
+    """Slots of fingerprints packed two to a byte, or of sketches with 1 bit of each slot."""
     values = packed.to_pylist()
     packed_slots = np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
+    if bits == 1:
+        return np.unpackbits(packed_slots, axis=1)
     return np.stack([packed_slots >> 4, packed_slots & 15], -1).reshape(len(values), -1)
 
 
-def promising(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def promising(batches: Iterable[pa.RecordBatch], most: int, bits: int = 4) -> Iterator[pa.RecordBatch]:
     """Of rows (key, node, sketch) sorted by key, all that may have a near copy under their key.
 
     Two fingerprints that differ in more than ``most`` slots are no near copies, so a row whose sketch differs that
-    much from all others of its key can go. Keys of many rows and those at the edges of a batch are kept whole.
+    much from all others of its key can go. A sketch holds whole digits (4 ``bits``) or the last bit of each: slots
+    that differ in it differ. Keys of many rows and those at the edges of a batch are kept whole.
     """
     for batch in batches:
         if not len(batch):
             continue
-        keys, sketches = batch.column("key").to_numpy(), _digits(batch.column("sketch"))
+        keys, sketches = batch.column("key").to_numpy(), _digits(batch.column("sketch"), bits)
         groups = np.cumsum(np.r_[False, keys[1:] != keys[:-1]])
         kept = (groups == 0) | (groups == groups[-1]) | (np.bincount(groups)[groups] > SKETCHED_ROWS)
         rows, step = np.flatnonzero(~kept), 1
@@ -245,12 +250,11 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for walk in range(walks) if len(batch) else ():
-                keys = _bands(_digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS], BANDS // walks)
+                slots = _digits(batch.column(1))[:, walk * SLOTS:(walk + 1) * SLOTS]
+                keys = _bands(slots, BANDS // walks)
                 each = pa.array(np.repeat(np.arange(len(batch)), keys.shape[1]))
-                # The last bits of a key tell its walk.
-                keys = keys.ravel() >> np.uint64(WALK_BITS) << np.uint64(WALK_BITS) | np.uint64(walk)
-                start = walk * SLOTS // 2
-                sketches = pa.array([w[start:start + SKETCH_SLOTS // 2] for w in batch.column(1).to_pylist()], pa.binary())
+                keys = (keys.ravel() >> np.uint64(64 - KEY_BITS + WALK_BITS) << np.uint64(64 - KEY_BITS)) | np.uint64(walk << 64 - WALK_BITS)
+                sketches = pa.array([s.tobytes() for s in np.packbits(slots[:, :SKETCH_SLOTS] & 1, axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(each), sketches.take(each)],
                                                  ["key", "node", "sketch"])
 
@@ -276,8 +280,8 @@ def _near_classes(prints: DataFrame, walks: int, least: float = LIKENESS) -> Dat
     # Most bands bring no near copies together and end here. Slots are fetched for the rest, and of the band's walk alone.
     most = int((1 - least) * SLOTS + 1e-9)
     shared = prints.select("node", "walks").mapInArrow(cut, "key long, node long, sketch binary").repartition("key") \
-        .sortWithinPartitions("key", "node").mapInArrow(lambda batches: in_company(promising(batches, most)), "key long, node long").checkpoint()
-    walk = F.col("key").bitwiseAND(F.lit((1 << WALK_BITS) - 1))
+        .sortWithinPartitions("key", "node").mapInArrow(lambda batches: in_company(promising(batches, most, 1)), "key long, node long").checkpoint()
+    walk = F.shiftrightunsigned("key", 64 - WALK_BITS)
     met = comparison_groups(shared.withColumn("of", walk), ["key"], "node").select("group", "node", "of")
     slots = prints.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     size = SLOTS // 2

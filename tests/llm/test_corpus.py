@@ -228,6 +228,18 @@ def test_bands_shared_by_chance_are_dropped_and_near_copies_kept():
     assert [n for b in editprint.promising([batch], 25) for n in b["node"].to_pylist()] == [0, 1, 3, 5]
 
 
+def test_one_bit_of_each_slot_tells_chance_matches_from_near_copies():
+    rng = np.random.default_rng(5)
+    own = rng.integers(1, 16, (4, editprint.SKETCH_SLOTS), np.uint8)
+    near = own[1].copy()
+    near[:25] = near[:25] % 15 + 1
+    sketches = np.packbits(np.stack([own[0], own[1], own[2], near, own[3], own[0]]) & 1, axis=1)
+    assert sketches.shape[1] <= 12
+    batch = pa.record_batch({"key": pa.array([1, 2, 2, 2, 2, 3]), "node": pa.array(range(6), pa.int64()),
+                             "sketch": pa.array([s.tobytes() for s in sketches], pa.binary())})
+    assert [n for b in editprint.promising([batch], 25, 1) for n in b["node"].to_pylist()] == [0, 1, 3, 5]
+
+
 def test_edit_fingerprints_tell_edited_from_unrelated_texts(spark):
     docs = spark.createDataFrame([(i, prose(i, 200)) for i in range(30)], "doc_id long, text string")
     report = editprint.edit_report(docs).collect()
